@@ -160,3 +160,42 @@ def file_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_file.join(size, "file_path").select(
         "file_path", "rows", "deliveries", "null_lines", "blank_lines", "bytes", "max_chars"
     )
+
+
+def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(distinct_words)``: estimated number of distinct tokens.
+
+    HyperLogLog sketches (``lgConfigK=16``, about 0.4% relative standard
+    error) are built per task and merged, so no token list is shuffled.
+    """
+    tokens = explode_tokens(_text(spark, tables_dir), "line")
+    return tokens.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", 16)).cast("double").alias("distinct_words"))
+
+
+def approx_distinct_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_path, distinct_words)``: estimated distinct tokens per file.
+
+    Small files stay in the sketch's exact list mode, so only large files
+    carry a full sketch.
+    """
+    tokens = explode_tokens(_text(spark, tables_dir), "line", keep=["file_path"])
+    return tokens.groupBy("file_path").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", 16)).cast("double").alias("distinct_words")
+    )
+
+
+def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
+    """``(word, n)``: the heavy hitters, tokens holding at least ``share`` of
+    all token occurrences.
+
+    Each task summarizes its tokens with a Misra-Gries sketch of
+    ``k = ceil(10 / share)`` counters (counts under-estimated by at most a
+    ``share / 10`` fraction of the task's tokens); the summaries of all tasks
+    are merged per token and every token whose merged estimate reaches
+    ``0.7 * share`` of the total is reported.  Only ``k`` rows per task are
+    shuffled, whatever the number of distinct tokens.
+    """
+    from linework.operators.heavy_hitters import heavy_hitters
+
+    tokens = explode_tokens(_text(spark, tables_dir), "line")
+    return heavy_hitters(tokens, "word", share)
