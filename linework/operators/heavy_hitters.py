@@ -18,6 +18,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.session import ship_code
+
 _CHUNK = 200_000
 
 
@@ -65,6 +67,7 @@ def heavy_hitters(df: DataFrame, col: str, share: float, out: str = "n") -> Data
     ``share * T / 10`` of ``c(v)`` (never above it).
     """
     k = math.ceil(10 / share)
+    ship_code()
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInArrow(
         _summaries(col, k), f"`{col}` string, _est bigint"
     )

@@ -245,3 +245,11 @@ LINE_OFFSETS_SQL = f"WITH {_OFFSETS} SELECT line_id, byte_offset, line FROM ro"
 
 XML_RECORDS_SQL = f"""WITH {_OFFSETS}
 SELECT byte_offset AS key, split_part(line, ',', 1) AS content FROM ro WHERE contains(line, ' ')"""
+
+# ------------------------------------------------------------- streaming
+
+TOKEN_FIRST_ARRIVAL_SQL = f"WITH {_TOKENS} SELECT word, min(landed_at) AS first_seen FROM tok GROUP BY word"
+
+TOKEN_COUNTS_PER_HOUR_SQL = f"""WITH {_TOKENS}
+SELECT date_trunc('hour', landed_at) AS window_start, word, count(*) AS n
+FROM tok WHERE landed_at IS NOT NULL GROUP BY ALL"""

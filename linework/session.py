@@ -35,3 +35,18 @@ def min_partitions(spark: SparkSession) -> int:
     """The parallelism a scan should at least reach: the default parallelism
     of the cluster (total executor cores)."""
     return spark.sparkContext.defaultParallelism
+
+
+def ship_code() -> None:
+    """Make the library's Python code available to Python workers.
+
+    Functions and classes that run in Python workers (Arrow batch
+    functions, stateful stream functions, the binary-record writer) are
+    serialized by value rather than by module name, so executors need no
+    installed copy of this package.
+    """
+    from pyspark import cloudpickle
+
+    import linework
+
+    cloudpickle.register_pickle_by_value(linework)

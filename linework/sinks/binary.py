@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
+from linework.session import ship_code
+
 FORMAT_NAME = "linework_binary_records"
 
 
@@ -140,6 +142,7 @@ def write_binary_records(
     staging = f"{parent}/.{leaf}.staging-{uuid.uuid4().hex}"
     _, staging_local = _fs(staging)
     fs.create_dir(staging_local)
+    ship_code()
     spark.dataSource.register(BinaryRecordsDataSource)
     k, v = F.col(key), F.col(value)
     ok = k.isNotNull() & v.isNotNull() & (F.instr(k, "\t") == 0)
