@@ -63,5 +63,7 @@ def exact_median(
 
     return scanned.groupBy(*keys).agg(
         F.first("_n").alias("n"),
-        ((F.max(pick("_k1")) + F.max(pick("_k2"))) / 2.0).cast("double").alias(out),
+        # Two 32-bit values add exactly in double precision; in the input
+        # type their sum could overflow.
+        ((F.max(pick("_k1")).cast("double") + F.max(pick("_k2")).cast("double")) / 2.0).alias(out),
     )
