@@ -1,6 +1,7 @@
 """Column expressions shared by the operators and jobs."""
 
 from linework.functions.text import (
+    DELIMITER_PATTERN,
     TOKEN_PATTERN,
     base_name,
     first_field,
@@ -23,6 +24,7 @@ from linework.functions.email import (
 )
 
 __all__ = [
+    "DELIMITER_PATTERN",
     "TOKEN_PATTERN",
     "after_at_provider",
     "ascii_digits",

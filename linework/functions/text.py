@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 # Token delimiters of the classic whitespace tokenizer: space, TAB, LF, CR
 # and FF.  Vertical tab and no-break space are not delimiters, so they stay
-# inside tokens.  The pattern is a Java regular expression.
+# inside tokens.  The patterns are Java regular expressions.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
+DELIMITER_PATTERN = r"[ \t\n\r\f]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,8 +35,12 @@ def token_array(c: Column | str) -> Column:
     Case, punctuation and Unicode form are kept; a blank or null line gives
     an empty array (null for null).  A trailing CR is a delimiter, so the raw
     stored line and its CR-stripped text give the same tokens.
+
+    Splitting on delimiter runs and removing the empty strings left at the
+    ends gives the same tokens as extracting every match of
+    :data:`TOKEN_PATTERN`, and is cheaper.
     """
-    return F.regexp_extract_all(_col(c), F.lit(TOKEN_PATTERN), 0)
+    return F.array_remove(F.split(_col(c), DELIMITER_PATTERN, -1), "")
 
 
 def base_name(c: Column | str = "file_path") -> Column:

@@ -2,15 +2,20 @@
 
 A line's byte offset is the total size of the lines before it in its file.
 A window over the whole file would put one file into one task, so the sum
-is taken in two levels instead: lines are cut into blocks of at most
+is taken in two levels instead: positions are cut into blocks of at most
 ``2**block_bits`` positions, each block is summed locally in its own window
-partition, and the block totals (one row per block) are summed per file
-and added back.  No window partition ever holds more than one block.
+partition, and the block totals (one row per block, measured and broadcast
+by adaptive execution) are summed per file and added back.  No window
+partition ever holds more than one block.
+
+For landing rows, the running sum runs over a narrow table of one row per
+``(file, position)`` and the offsets are joined back to the rows once, so
+the full rows cross the network a single time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import utf8_length
@@ -34,34 +39,32 @@ def exclusive_running_sum(
     tie on every order column count each other (use a unique order).
     """
     part = group_cols + [block_col]
-    w_local = (
-        Window.partitionBy(*part)
-        .orderBy(*order_cols)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = df.repartition(*part).withColumn(
-        "_local", F.coalesce(F.sum(value_col).over(w_local), F.lit(0))
-    )
+    w_local = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    local = df.repartition(*part).withColumn("_local", F.coalesce(F.sum(value_col).over(w_local), F.lit(0)))
+    # Block totals come from a partial aggregation of the input, which
+    # shrinks each block to one row before any shuffle.
     bases = (
-        local.groupBy(*part)
+        df.groupBy(*part)
         .agg(F.sum(value_col).alias("_block_total"))
         .withColumn(
             "_base",
             F.coalesce(
                 F.sum("_block_total").over(
-                    Window.partitionBy(*group_cols)
-                    .orderBy(block_col)
-                    .rowsBetween(Window.unboundedPreceding, -1)
+                    Window.partitionBy(*group_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
                 ),
                 F.lit(0),
             ),
         )
-        .drop("_block_total")
+        .select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(part)], "_base")
     )
+    cond = None
+    for i, c in enumerate(part):
+        eq = F.col(c).eqNullSafe(F.col(f"_k{i}"))
+        cond = eq if cond is None else cond & eq
     return (
-        local.join(bases, part, "left")
+        local.join(bases, cond, "left")
         .withColumn(out_col, (F.col("_local") + F.coalesce(F.col("_base"), F.lit(0))).cast("bigint"))
-        .drop("_local", "_base")
+        .drop("_local", "_base", *[f"_k{i}" for i in range(len(part))])
     )
 
 
@@ -83,40 +86,13 @@ def line_byte_offsets(
     line counts as empty.  Every row keeps its own columns and gets the
     offset of its position.
     """
-    block = "_block"
-    d = df.withColumn(block, F.shiftright(F.col(pos_col), block_bits)).repartition(file_col, block)
-    same_pos = Window.partitionBy(file_col, block, pos_col).orderBy(id_col)
-    size: Column = F.first(utf8_length(F.coalesce(F.col(line_col), F.lit(""))) + 1).over(
-        same_pos.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    d = d.withColumn("_size", size).withColumn(
-        "_first", (F.row_number().over(same_pos) == 1)
-    )
-    counted = F.when(F.col("_first"), F.col("_size")).otherwise(F.lit(0))
-    # Range frame: every row with a position up to and including its own;
-    # subtracting its own size leaves the sum over earlier positions.
-    upto = Window.partitionBy(file_col, block).orderBy(pos_col).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    d = d.withColumn("_counted", counted).withColumn(
-        "_local", F.sum("_counted").over(upto) - F.col("_size")
-    )
-    bases = (
-        d.groupBy(file_col, block)
-        .agg(F.sum("_counted").alias("_block_total"))
-        .withColumn(
-            "_base",
-            F.coalesce(
-                F.sum("_block_total").over(
-                    Window.partitionBy(file_col).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .drop("_block_total")
+    size = utf8_length(F.coalesce(F.col(line_col), F.lit(""))) + 1
+    positions = (
+        df.groupBy(file_col, pos_col)
+        .agg(F.min(F.struct(F.col(id_col), size.alias("s")))["s"].alias("_size"))
+        .withColumn("_block", F.shiftright(F.col(pos_col), block_bits))
     )
-    return (
-        d.join(bases, [file_col, block], "left")
-        .withColumn(out_col, (F.col("_local") + F.coalesce(F.col("_base"), F.lit(0))).cast("bigint"))
-        .drop(block, "_size", "_first", "_counted", "_local", "_base")
+    offsets = exclusive_running_sum(positions, [file_col], "_block", [pos_col], "_size", out_col).select(
+        file_col, pos_col, out_col
     )
+    return df.join(offsets, [file_col, pos_col], "left")

@@ -120,24 +120,56 @@ def word_count_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFram
 
 def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: lines, null_lines, blank_lines, tokens, distinct_tokens,
-    files and bytes of the whole table."""
-    df = _text(spark, tables_dir).withColumn("_ntok", F.size(token_array("line")))
+    files and bytes of the whole table.
+
+    One scan feeds one two-level aggregation: every row contributes a
+    line-statistics fact, a file fact and one fact per token, grouped by
+    ``(kind, key)``; the second level counts the distinct tokens and files
+    and adds up the line statistics.  The single line-statistics group is
+    combined inside each task before the shuffle.
+    """
+    df = _text(spark, tables_dir)
+    toks = token_array("line")
     present = F.col("line").isNotNull()
-    totals = df.agg(
-        F.count("line").alias("lines"),
-        F.count(F.when(~present, 1)).alias("null_lines"),
-        F.count(F.when(present & (F.col("_ntok") == 0), 1)).alias("blank_lines"),
-        F.coalesce(F.sum(F.when(present, F.col("_ntok"))), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.sum(F.when(present, utf8_length("line") + 1)), F.lit(0)).cast("bigint").alias("bytes"),
+    zero = F.lit(0).cast("bigint")
+
+    def fact(kind: int, key, lines=zero, nulls=zero, blanks=zero, tokens=zero, size=zero):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            key.cast("string").alias("key"),
+            lines.cast("bigint").alias("lines"),
+            nulls.cast("bigint").alias("null_lines"),
+            blanks.cast("bigint").alias("blank_lines"),
+            tokens.cast("bigint").alias("tokens"),
+            size.cast("bigint").alias("bytes"),
+        )
+
+    line_fact = fact(
+        0,
+        F.lit(None),
+        present.cast("int"),
+        (~present).cast("int"),
+        (present & (F.size(toks) == 0)).cast("int"),
+        F.when(present, F.size(toks)).otherwise(0),
+        F.when(present, utf8_length("line") + 1).otherwise(0),
+    )
+    facts = F.concat(
+        F.array(line_fact, fact(2, F.col("file_path"))),
+        F.transform(F.coalesce(toks, F.array().cast("array<string>")), lambda t: fact(1, t)),
+    )
+    stats = ["lines", "null_lines", "blank_lines", "tokens", "bytes"]
+    grouped = (
+        df.select(F.explode(facts).alias("f"))
+        .select("f.*")
+        .groupBy("kind", "key")
+        .agg(*[F.sum(c).alias(c) for c in stats])
     )
-    distinct_tokens = distinct_words(df, "line").agg(F.count(F.lit(1)).alias("distinct_tokens"))
-    files = df.select("file_path").distinct().agg(F.count(F.lit(1)).alias("files"))
-    # Three one-row aggregates stacked and folded into one row.
-    stacked = totals.unionByName(distinct_tokens, allowMissingColumns=True).unionByName(
-        files, allowMissingColumns=True
+    totals = grouped.agg(
+        *[F.coalesce(F.sum(F.when(F.col("kind") == 0, F.col(c))), zero).alias(c) for c in stats],
+        F.count(F.when(F.col("kind") == 1, 1)).alias("distinct_tokens"),
+        F.count(F.when(F.col("kind") == 2, 1)).alias("files"),
     )
-    cols = ["lines", "null_lines", "blank_lines", "tokens", "distinct_tokens", "files", "bytes"]
-    return stacked.agg(*[F.max(c).cast("bigint").alias(c) for c in cols])
+    return totals.select("lines", "null_lines", "blank_lines", "tokens", "distinct_tokens", "files", "bytes")
 
 
 def file_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linework.operators.joins import join_with_aggregate
 from linework.operators.parse import score_fields, valid_scores
 from linework.operators.relational import group_average
 from linework.operators.stats import exact_median
@@ -109,12 +110,12 @@ def latest_delivery_rows(df: DataFrame) -> DataFrame:
     """The rows of each file's latest delivery, one per ``(file_path, line_no)``.
 
     The latest arrival per file is a small aggregate (one row per file)
-    joined back on ``file_path`` with null-safe equality; adaptive execution
-    broadcasts it when its measured size is small and otherwise splits a
-    skewed file over several tasks.
+    joined back on ``file_path``: broadcast when its measured size allows,
+    so a hot file is never gathered into one task, and otherwise a shuffle
+    join that adaptive execution splits.
     """
     latest = df.groupBy("file_path").agg(F.max("landed_at").alias("_latest"))
-    kept = df.join(latest, "file_path").where(F.col("landed_at").eqNullSafe(F.col("_latest")))
+    kept = join_with_aggregate(df, latest, ["file_path"]).where(F.col("landed_at").eqNullSafe(F.col("_latest")))
     first = F.min(F.struct("line_id", "line", "landed_at"))
     return kept.groupBy("file_path", "line_no").agg(first.alias("_r")).select(
         "file_path", "line_no", F.col("_r.line_id").alias("line_id"), "_r.line", "_r.landed_at"

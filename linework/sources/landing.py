@@ -38,9 +38,10 @@ ADDRESS_SCHEMA = StructType([f for f in LANDING_SCHEMA.fields if f.name != "line
 
 def _spread(spark: SparkSession, df: DataFrame, spread: bool) -> DataFrame:
     # A landing table is normally many files and row groups, so the scan is
-    # already wide.  A table stored as one unsplittable row group would run
-    # every later narrow step in a single task; spread it over the cluster
-    # once.  On big inputs the branch is never taken.
+    # already wide.  A table stored as one unsplittable row group runs every
+    # later narrow step in a single task; ``spread=True`` deals it over the
+    # cluster first, which pays only when the per-row work is heavy.  On big
+    # inputs the branch is never taken.
     if spread:
         want = min_partitions(spark)
         if df.rdd.getNumPartitions() < want:
@@ -49,18 +50,18 @@ def _spread(spark: SparkSession, df: DataFrame, spread: bool) -> DataFrame:
 
 
 def read_landing(
-    spark: SparkSession, path: str, schema: StructType = LANDING_SCHEMA, spread: bool = True
+    spark: SparkSession, path: str, schema: StructType = LANDING_SCHEMA, spread: bool = False
 ) -> DataFrame:
     """Read a landing table stored as Parquet with an explicit schema."""
     return _spread(spark, spark.read.schema(schema).parquet(path), spread)
 
 
-def read_address_lines(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_address_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
     """Read the address landing table, which carries no ``line_id``."""
     return read_landing(spark, path, ADDRESS_SCHEMA, spread)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read landing table ``name`` from a folder holding ``<name>.parquet``."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
     if name == "address_lines":
