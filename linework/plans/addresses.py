@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from linework.functions.email import after_at_provider, first_dot_provider
 from linework.plans.common import non_null_lines, output_dir
-from linework.sinks.text import read_text_fields, write_routed
+from linework.plans.pipelines import emails_by_provider
+from linework.sinks.text import read_text_fields
 
 TABLE = "address_lines"
 RULES = {"first_dot": first_dot_provider, "after_at": after_at_provider}
@@ -63,8 +64,7 @@ def email_provider_after_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _emails_by_provider(spark: SparkSession, tables_dir: str, out_dir: str | None, rule: str) -> DataFrame:
     out = output_dir(spark, out_dir, f"emails_by_provider_{rule}")
-    counts = routed_counts(spark, tables_dir, rule)
-    write_routed(counts, out, "provider", ["address", "n"], mode="overwrite", order_by=["address"])
+    emails_by_provider(addresses(spark, tables_dir), "address", out, rule)
     return read_text_fields(spark, out, "address string, n bigint, provider string", route="provider")
 
 

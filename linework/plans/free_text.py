@@ -17,12 +17,12 @@ from linework.operators.tokens import (
     distinct_count_by,
     distinct_words,
     explode_tokens,
-    token_occurrences,
     top_words as rank_top_words,
     word_count,
 )
 from linework.plans.common import lines, output_dir
-from linework.sinks.binary import read_binary_records, write_binary_records
+from linework.plans.pipelines import tokens_to_binary
+from linework.sinks.binary import read_binary_records
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "text_lines"
@@ -65,15 +65,14 @@ def tokens_to_binary_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     replaced.
     """
     out = output_dir(spark, out_dir, "tokens_to_binary")
-    occ = token_occurrences(_text(spark, tables_dir), "line", 0)
-    write_binary_records(occ, out, mode="overwrite", order_by=["word"])
+    tokens_to_binary(_text(spark, tables_dir), "line", out, aggregate=False)
     return read_binary_records(spark, out).select("word", "n")
 
 
 def tokens_to_binary_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each token's occurrence count as a binary record."""
     out = output_dir(spark, out_dir, "tokens_to_binary_counts")
-    write_binary_records(word_counts(spark, tables_dir), out, mode="overwrite", order_by=["word"])
+    tokens_to_binary(_text(spark, tables_dir), "line", out, aggregate=True)
     return read_binary_records(spark, out).select("word", "n")
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from linework.functions.text import first_field, line_text
 from linework.operators.offsets import line_byte_offsets
 from linework.plans.common import output_dir
-from linework.sinks.xml import read_xml, write_xml
+from linework.plans.pipelines import text_to_xml
+from linework.sinks.xml import read_xml
 from linework.sources.landing import read_table
 
 TABLE = "record_lines"
@@ -39,6 +40,12 @@ def xml_records(df: DataFrame) -> DataFrame:
     )
 
 
+def xml_export(df: DataFrame, out: str, mode: str = "error") -> None:
+    """Compute the byte offsets of landing rows and export the lines that
+    contain a space as XML records."""
+    text_to_xml(line_byte_offsets(df), "byte_offset", "line", out, mode=mode)
+
+
 def text_to_xml_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export lines containing a space as XML records ``<data><key/>
     <content/></data>`` under root ``<xml>``, ascending by byte offset.
@@ -47,5 +54,7 @@ def text_to_xml_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Refuses to write into an existing folder.
     """
     out = output_dir(spark, out_dir, "text_to_xml")
-    write_xml(xml_records(read_table(spark, tables_dir, TABLE)), out, "xml", "data", order_by=["key"])
+    # Every file has a line at offset 0: keys repeat once per file, so the
+    # export sorts with a tie-break that spreads equal keys.
+    xml_export(read_table(spark, tables_dir, TABLE), out)
     return read_xml(spark, out, "key bigint, content string", "data")

@@ -124,9 +124,14 @@ def write_binary_records(
     value: str = "n",
     mode: str = "error",
     order_by: list[str] | None = None,
+    ties: bool = False,
 ) -> None:
     """Write ``(key, value)`` rows as binary records under folder ``path``.
 
+    With ``order_by`` the records are globally sorted; ``ties=True`` adds a
+    unique tie-break so that rows sharing a hot key are spread over several
+    range partitions instead of one.
+
     ``mode='error'`` refuses an existing folder; ``'overwrite'`` replaces it
     only once the new records are completely staged.  A NULL key or value,
     or a key containing TAB (which would make the records undecodable),
@@ -148,7 +153,7 @@ def write_binary_records(
     ok = k.isNotNull() & v.isNotNull() & (F.instr(k, "\t") == 0)
     checked = df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("binary record key must be non-null without TAB, value non-null"))))
     if order_by:
-        checked = checked.orderBy(*order_by)
+        checked = checked.orderBy(*order_by, *([F.monotonically_increasing_id()] if ties else []))
     records = checked.select(record_bytes(k, v).alias("record"))
     (
         records.write.format(FORMAT_NAME)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -21,14 +22,17 @@ def write_xml(
     row_tag: str = "data",
     mode: str = "error",
     order_by: Sequence[str] | None = None,
+    ties: bool = False,
 ) -> None:
     """Write rows as XML elements named after their columns.
 
     With ``order_by`` the rows are globally sorted first, so documents read
-    in part-file name order list the records in key order.
+    in part-file name order list the records in key order; ``ties=True``
+    adds a unique tie-break so that rows sharing one key value are spread
+    over several range partitions instead of one.
     """
     if order_by:
-        df = df.orderBy(*order_by)
+        df = df.orderBy(*order_by, *([F.monotonically_increasing_id()] if ties else []))
     (
         df.write.mode(mode)
         .format("xml")

@@ -19,9 +19,8 @@ from linework.functions.email import first_dot_provider
 from linework.functions.text import base_name, line_text
 from linework.operators.parse import reading_fields, score_fields
 from linework.operators.tokens import explode_tokens, word_count
-from linework.plans.records import xml_records
+from linework.plans.records import xml_export
 from linework.session import ship_code
-from linework.sinks.xml import write_xml
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -232,7 +231,7 @@ def record_xml_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     its own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_xml(xml_records(batch), f"{out}/batch={batch_id}", "xml", "data", mode="overwrite", order_by=["key"])
+        xml_export(batch, f"{out}/batch={batch_id}", mode="overwrite")
 
     return (
         stream.writeStream.foreachBatch(write)
