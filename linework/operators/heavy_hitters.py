@@ -72,11 +72,12 @@ def heavy_hitters(df: DataFrame, col: str, share: float, out: str = "n") -> Data
         _summaries(col, k), f"`{col}` string, _est bigint"
     )
     merged = summaries.groupBy(col).agg(F.sum("_est").alias("_est"))
-    # At most 1 / (0.7 * share) values can pass, so the k largest estimates
-    # and the total row are all that is kept: a set of bounded size.
-    top = merged.where(F.col(col).isNotNull()).orderBy(F.col("_est").desc()).limit(k)
-    total_row = merged.where(F.col(col).isNull())
-    both = top.unionByName(total_row).withColumn(
+    # At most 1 / (0.7 * share) values can pass, so the total row (null key,
+    # sorted first) and the k largest estimates are all that is kept: one
+    # bounded top-(k + 1) over the merged summaries, then a window over at
+    # most k + 1 rows.
+    kept = merged.orderBy(F.col(col).isNull().desc(), F.col("_est").desc()).limit(k + 1)
+    both = kept.withColumn(
         "_total", F.max(F.when(F.col(col).isNull(), F.col("_est"))).over(Window.partitionBy())
     )
     return both.where(F.col(col).isNotNull() & (F.col("_est") >= 0.7 * share * F.col("_total"))).select(

@@ -27,12 +27,20 @@ def exact_median(
     middle values for even ``n``, as a double; repeats are kept.
     """
     keys = list(keys)
-    values = (
-        df.where(F.col(col).isNotNull())
+    # Null keys are excluded up front; the same filter is then implied on
+    # both uses of the value counts, which share one shuffle.
+    not_null = F.col(col).isNotNull()
+    for k in keys:
+        not_null = not_null & F.col(k).isNotNull()
+    counted = (
+        df.where(not_null)
         .groupBy(*keys, col)
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", F.shiftright(F.col(col).cast("bigint"), block_bits))
     )
+    # The value counts feed two branches; a reliable checkpoint computes
+    # them once from the input and survives the loss of an executor.
+    values = counted.checkpoint(eager=True)
     per_key = Window.partitionBy(*keys)
     blocks = (
         values.groupBy(*keys, "_b")

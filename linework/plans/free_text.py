@@ -173,23 +173,62 @@ def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def file_line_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file landing report: rows, deliveries, null and blank lines,
-    bytes of the file (each line_no once) and the longest line in characters."""
+    bytes of the file (each line_no once) and the longest line in characters.
+
+    One scan feeds two aggregation levels.  Each row yields a line fact
+    keyed by ``(file_path, line_no)`` and a delivery fact keyed by
+    ``(file_path, landed_at)``; the second level adds up the line facts and
+    counts the delivery facts per file.  A null arrival is one delivery
+    value of its own, as grouping keeps NULL as a group.
+    """
     df = _text(spark, tables_dir)
-    blank = F.col("line").isNotNull() & F.col("text").rlike(r"\A[ \t\f]*\z")
-    per_file = df.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("rows"),
-        (F.count_distinct("landed_at") + F.max(F.col("landed_at").isNull().cast("int"))).alias("deliveries"),
-        F.count(F.when(F.col("line").isNull(), 1)).alias("null_lines"),
-        F.count(F.when(blank, 1)).alias("blank_lines"),
-        F.max(F.length("text")).cast("int").alias("max_chars"),
+    present = F.col("line").isNotNull()
+    blank = present & F.col("text").rlike(r"\A[ \t\f]*\z")
+    size = F.coalesce(utf8_length("line"), F.lit(0))
+    facts = F.array(
+        F.struct(
+            F.lit(0).alias("kind"),
+            F.col("line_no").alias("line_no"),
+            F.lit(None).cast("timestamp_ntz").alias("landed_at"),
+            F.col("line_id").alias("line_id"),
+            present.cast("int").alias("present"),
+            blank.cast("int").alias("blank"),
+            size.alias("size"),
+            F.length("text").alias("chars"),
+        ),
+        F.struct(
+            F.lit(1).alias("kind"),
+            F.lit(None).cast("bigint").alias("line_no"),
+            F.col("landed_at").alias("landed_at"),
+            F.lit(None).cast("bigint").alias("line_id"),
+            F.lit(0).alias("present"),
+            F.lit(0).alias("blank"),
+            F.lit(0).alias("size"),
+            F.lit(None).cast("int").alias("chars"),
+        ),
     )
-    first_copy = df.groupBy("file_path", "line_no").agg(
-        F.min(F.struct("line_id", F.coalesce(utf8_length("line"), F.lit(0)).alias("b")))["b"].alias("b")
+    per_key = (
+        df.select("file_path", F.explode(facts).alias("f"))
+        .select("file_path", "f.*")
+        .groupBy("file_path", "kind", "line_no", "landed_at")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("present").alias("present"),
+            F.sum("blank").alias("blank"),
+            F.max("chars").alias("chars"),
+            # The size of the copy with the smallest line_id: a null line as
+            # 0 bytes of text, plus 1 for its LF.
+            F.min(F.struct("line_id", "size"))["size"].alias("first_size"),
+        )
     )
-    # A null line still ends with its LF: 0 bytes of text plus 1.
-    size = first_copy.groupBy("file_path").agg(F.sum(F.col("b") + 1).cast("bigint").alias("bytes"))
-    return per_file.join(size, "file_path").select(
-        "file_path", "rows", "deliveries", "null_lines", "blank_lines", "bytes", "max_chars"
+    line = F.col("kind") == 0
+    return per_key.groupBy("file_path").agg(
+        F.sum(F.when(line, F.col("rows"))).cast("bigint").alias("rows"),
+        F.count(F.when(~line, 1)).alias("deliveries"),
+        F.sum(F.when(line, F.col("rows") - F.col("present"))).cast("bigint").alias("null_lines"),
+        F.sum(F.when(line, F.col("blank"))).cast("bigint").alias("blank_lines"),
+        F.sum(F.when(line, F.col("first_size") + 1)).cast("bigint").alias("bytes"),
+        F.max(F.when(line, F.col("chars"))).cast("int").alias("max_chars"),
     )
 
 
