@@ -27,7 +27,7 @@ def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_scores(lines(spark, tables_dir, TABLE))
 
 
-def parse_score_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def typed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(line_id, name, score)`` for every valid line."""
     return scores(spark, tables_dir).select("line_id", "name", "score")
 
@@ -39,11 +39,13 @@ def score_line_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_path", "line_no", "reason")
 
 
-def load_score_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the typed rows as Parquet and the rejected rows (with their
-    reasons) next to them in ``<out>_errors``; return the typed rows."""
+def parse_score_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load score lines into a typed table: write ``(line_id, name, score)``
+    of the valid lines as Parquet and the rejected lines with their reasons
+    next to it in ``<out>_errors``; return the typed rows.  Together the two
+    tables hold every line_id of the input once."""
     out = output_dir(spark, out_dir, "score_lines_typed")
-    parse_score_lines(spark, tables_dir).write.mode("error").parquet(out)
+    typed_scores(spark, tables_dir).write.mode("error").parquet(out)
     write_rejects(score_line_errors(spark, tables_dir), out + "_errors", "score lines")
     return spark.read.parquet(out)
 
