@@ -104,21 +104,37 @@ def distinct_lines_stream(stream: DataFrame, out: str, checkpoint: str, trigger:
     return _append(lines.dropDuplicates(["line"]), out, checkpoint, trigger, "distinct_lines_stream")
 
 
-def _local_counts(col: str):
-    """Per-task combiner: count repeats of each value within an Arrow batch
-    group so only one row per value and task reaches the state store."""
+def _local_counts(col: str, chunk: int = 200_000):
+    """Per-task combiner: count repeats of each value within the task's
+    Arrow batches, so only one row per value and task reaches the state
+    store.  Values are folded into the running counts a chunk at a time, so
+    memory follows the distinct values, not the rows."""
 
     def run(batches: Iterator):
+        import pandas as pd
         import pyarrow as pa
-        import pyarrow.compute as pc
 
-        values = [b.column(0) for b in batches if b.num_rows]
-        if not values:
-            return
-        vc = pc.value_counts(pa.chunked_array(values))
-        yield pa.RecordBatch.from_arrays(
-            [vc.field("values"), pc.cast(vc.field("counts"), pa.int64())], names=[col, "k"]
-        )
+        counts = pd.Series(dtype="int64")
+        pending: list = []
+        rows = 0
+
+        def fold(counts):
+            vc = pa.chunked_array(pending).to_pandas().value_counts(dropna=True)
+            return counts.add(vc, fill_value=0).astype("int64")
+
+        for b in batches:
+            if b.num_rows:
+                pending.append(b.column(0))
+                rows += b.num_rows
+            if rows >= chunk:
+                counts, pending, rows = fold(counts), [], 0
+        if pending:
+            counts = fold(counts)
+        if len(counts):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(counts.index), type=pa.string()), pa.array(counts.to_numpy(), type=pa.int64())],
+                names=[col, "k"],
+            )
 
     return run
 
@@ -211,8 +227,13 @@ def late_reading_max_stream(
     stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, lateness: str = "2 days"
 ) -> StreamingQuery:
     """Daily maximum reading keyed by the reading's own date, with a
-    watermark of ``lateness``: a day's row is appended once the watermark
-    passes it, and readings arriving after that are dropped as late."""
+    watermark of ``lateness`` behind the latest day seen.
+
+    ``(day, max_reading, n)`` is appended once the watermark passes the day;
+    a reading that arrives after its day was emitted is dropped as late
+    (Spark judges lateness against the watermark of the previous batch).
+    Only exact ``yyyyMMddTT`` lines count.
+    """
     f = reading_fields(stream.where(F.col("line").isNotNull())).where(F.col("exact"))
     days = f.select(F.to_timestamp(F.substring("text", 1, 8), "yyyyMMdd").alias("day"), "reading")
     agg = (

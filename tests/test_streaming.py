@@ -63,3 +63,18 @@ def test_distinct_lines_stream_appends_each_line_once(spark):
     _land(spark, src, 1, [(4, "/B.txt", 0, "x", 2), (5, "/B.txt", 1, "y", 2)])
     _wait(jobs.distinct_lines_stream(_stream(spark, src), out, ck))
     assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["", "x", "y"]
+
+
+def test_late_readings_beyond_the_watermark_are_dropped(spark):
+    src, out, ck = fresh_dir(spark, "w_src"), fresh_dir(spark, "w_out"), fresh_dir(spark, "w_ck")
+    # Readings (made up for the test) keyed by their own day, yyyyMMddTT.
+    _land(spark, src, 0, [(1, "/st/2026.txt", 0, "2026010110", 1), (2, "/st/2026.txt", 1, "2026010512", 2)])
+    _land(spark, src, 1, [(4, "/st/2026.txt", 3, "2026010920", 4)])
+    _land(spark, src, 2, [(3, "/st/2026.txt", 2, "2026010199", 5), (5, "/st/2026.txt", 4, "2026011530", 5)])
+    _wait(jobs.late_reading_max_stream(_stream(spark, src), out, ck))
+    got = {r.day.strftime("%Y%m%d"): (r.max_reading, r.n) for r in spark.read.parquet(out).collect()}
+    # After the first batch the watermark is Jan 3 (latest day Jan 5 minus
+    # 2 days): Jan 1 is closed and emitted, and the reading of 99 for Jan 1
+    # that arrives later is dropped as late.
+    assert got["20260101"] == (10, 1)
+    assert got["20260105"] == (12, 1)
