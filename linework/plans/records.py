@@ -9,7 +9,6 @@ for differing copies the smallest ``line_id`` gives the line.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linework.functions.text import line_text
 from linework.operators.offsets import line_byte_offsets
