@@ -68,3 +68,21 @@ def commit_version(spark: SparkSession, table: str, parts: dict[str, DataFrame])
     fs, p = _fs(spark, f"{d}/{MARKER}")
     fs.create(p, True).close()
     return n
+
+
+def publish(spark: SparkSession, table: str, n: int) -> None:
+    """Make version ``n`` visible: write its marker after all its parts."""
+    fs, p = _fs(spark, f"{version_dir(table, n)}/{MARKER}")
+    fs.create(p, True).close()
+
+
+def remove_version(spark: SparkSession, table: str, n: int) -> None:
+    """Remove version ``n``; only for versions the caller wrote itself."""
+    fs, p = _fs(spark, version_dir(table, n))
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+def read_latest(spark: SparkSession, table: str, part: str, schema: StructType | str) -> DataFrame:
+    """Part ``part`` of the latest committed version (see :func:`read_part`)."""
+    return read_part(spark, table, part, schema)

@@ -19,21 +19,37 @@ from linework.functions.email import first_dot_provider
 from linework.functions.text import base_name, line_text
 from linework.operators.parse import reading_fields, score_fields
 from linework.operators.tokens import explode_tokens, word_count
+from linework.plans import tables
 from linework.plans.records import xml_export
 from linework.session import ship_code
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _snapshot_writer(path: str, partition_by: str | None = None):
-    """foreachBatch function replacing the result table with the batch's
-    complete result; replaying a batch writes the same table again."""
+def _snapshot_writer(path: str, partition_by: str | None = None, keep=None):
+    """foreachBatch function publishing the batch's complete result as a new
+    committed version ``v=<batch id>`` of the result table (see
+    :mod:`linework.plans.tables`), so readers always see a whole result.
+
+    A replayed batch rewrites its own version.  Versions written earlier by
+    this same query run are removed, except the previous one, which readers
+    may still be reading.
+    """
+    made: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        w = batch.write.mode("overwrite")
+        spark = batch.sparkSession
+        rows = batch if keep is None else keep(batch)
+        w = rows.write.mode("overwrite")
         if partition_by:
             w = w.partitionBy(partition_by)
-        w.parquet(path)
+        w.parquet(f"{tables.version_dir(path, batch_id)}/data")
+        tables.publish(spark, path, batch_id)
+        for old in made[:-1]:
+            tables.remove_version(spark, path, old)
+        del made[:-1]
+        if batch_id not in made:
+            made.append(batch_id)
 
     return write
 
@@ -178,10 +194,7 @@ def minus_b_file_stream(
         line_text("line").alias("line"), (base_name("file_path") == excluded).alias("in_b")
     )
     flags = rel.groupBy("line").agg(F.max("in_b").alias("in_b"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.where(~F.col("in_b")).select("line").write.mode("overwrite").parquet(result)
-
+    write = _snapshot_writer(result, keep=lambda b: b.where(~F.col("in_b")).select("line"))
     return (
         flags.writeStream.outputMode("complete")
         .foreachBatch(write)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from linework.plans.tables import latest_version, read_latest
 from linework.session import fresh_dir
 from linework.sources.landing import LANDING_SCHEMA
 from linework.streaming import jobs
@@ -30,11 +31,13 @@ def test_word_count_stream_survives_restart(spark):
     src, out, ck = fresh_dir(spark, "s_src"), fresh_dir(spark, "s_out"), fresh_dir(spark, "s_ck")
     _land(spark, src, 0, [(1, "/j", 0, "a b a\r", 1), (2, "/j", 1, None, 1)])
     _land(spark, src, 1, [(3, "/j", 2, "b\tc", 2)])
+    schema = "word string, n bigint"
     _wait(jobs.word_count_stream(_stream(spark, src), out, ck))
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 2), ("b", 2), ("c", 1)]
+    assert sorted(tuple(r) for r in read_latest(spark, out, "data", schema).collect()) == [("a", 2), ("b", 2), ("c", 1)]
     _land(spark, src, 2, [(4, "/j", 3, "c a", None)])
     _wait(jobs.word_count_stream(_stream(spark, src), out, ck))
-    assert sorted(tuple(r) for r in spark.read.parquet(out).collect()) == [("a", 3), ("b", 2), ("c", 2)]
+    assert sorted(tuple(r) for r in read_latest(spark, out, "data", schema).collect()) == [("a", 3), ("b", 2), ("c", 2)]
+    assert latest_version(spark, out) == 2
 
 
 def test_repeated_lines_emitted_once_when_second_copy_arrives(spark):
@@ -51,10 +54,10 @@ def test_minus_b_file_stream_withdraws_lines(spark):
     src, out, ck = fresh_dir(spark, "m_src"), fresh_dir(spark, "m_out"), fresh_dir(spark, "m_ck")
     _land(spark, src, 0, [(1, "/d/A.txt", 0, "1\tx", 1), (2, "/d/A.txt", 1, "2\ty", 1)])
     _wait(jobs.minus_b_file_stream(_stream(spark, src), out, ck))
-    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["1\tx", "2\ty"]
+    assert sorted(r.line for r in read_latest(spark, out, "data", "line string").collect()) == ["1\tx", "2\ty"]
     _land(spark, src, 1, [(3, "/d/B.txt", 0, "2\ty", 2), (4, "/d/b.txt", 0, "1\tx", 2)])
     _wait(jobs.minus_b_file_stream(_stream(spark, src), out, ck))
-    assert sorted(r.line for r in spark.read.parquet(out).collect()) == ["1\tx"]
+    assert sorted(r.line for r in read_latest(spark, out, "data", "line string").collect()) == ["1\tx"]
 
 
 def test_distinct_lines_stream_appends_each_line_once(spark):
