@@ -248,7 +248,9 @@ def late_reading_max_stream(
     Only exact ``yyyyMMddTT`` lines count.
     """
     f = reading_fields(stream.where(F.col("line").isNotNull())).where(F.col("exact"))
-    days = f.select(F.to_timestamp(F.substring("text", 1, 8), "yyyyMMdd").alias("day"), "reading")
+    # An impossible date such as 20261345 gives null instead of an error.
+    day = F.try_to_timestamp(F.substring("text", 1, 8), F.lit("yyyyMMdd"))
+    days = f.select(day.alias("day"), "reading").where(F.col("day").isNotNull())
     agg = (
         days.withWatermark("day", lateness)
         .groupBy("day")

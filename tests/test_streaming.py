@@ -72,7 +72,7 @@ def test_late_readings_beyond_the_watermark_are_dropped(spark):
     src, out, ck = fresh_dir(spark, "w_src"), fresh_dir(spark, "w_out"), fresh_dir(spark, "w_ck")
     # Readings (made up for the test) keyed by their own day, yyyyMMddTT.
     _land(spark, src, 0, [(1, "/st/2026.txt", 0, "2026010110", 1), (2, "/st/2026.txt", 1, "2026010512", 2)])
-    _land(spark, src, 1, [(4, "/st/2026.txt", 3, "2026010920", 4)])
+    _land(spark, src, 1, [(4, "/st/2026.txt", 3, "2026010920", 4), (6, "/st/2026.txt", 5, "2026134512", 4)])
     _land(spark, src, 2, [(3, "/st/2026.txt", 2, "2026010199", 5), (5, "/st/2026.txt", 4, "2026011530", 5)])
     _wait(jobs.late_reading_max_stream(_stream(spark, src), out, ck))
     got = {r.day.strftime("%Y%m%d"): (r.max_reading, r.n) for r in spark.read.parquet(out).collect()}
