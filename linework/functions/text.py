@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Token delimiters of the classic whitespace tokenizer: space, TAB, LF, CR
-# and FF.  Vertical tab and no-break space are not delimiters, so they stay
+# Token delimiters: space, TAB, LF, CR and FF (the whitespace set of a
+# Java StringTokenizer).  Vertical tab and no-break space are not delimiters, so they stay
 # inside tokens.  The patterns are Java regular expressions.
 TOKEN_PATTERN = r"[^ \t\n\r\f]+"
 DELIMITER_PATTERN = r"[ \t\n\r\f]+"

@@ -38,8 +38,8 @@ def group_average(
 
     With ``divisor=None`` this is the true mean as a double.  With a fixed
     divisor the 64-bit sum is converted to a 32-bit float and divided by the
-    divisor in 32-bit float arithmetic, whatever the group size; that is how
-    a classic score job computes its "average" with ``divisor=3``.
+    divisor in 32-bit float arithmetic, whatever the group size (a
+    fixed-divisor "average", e.g. ``divisor=3``).
     """
     if divisor is None:
         return df.groupBy(*keys).agg(F.avg(col).alias(out))

@@ -25,7 +25,8 @@ def email_provider(df: DataFrame, col: str, rule: str = "after_at", out: str = "
     """Rows whose address the ``rule`` routes, with their provider in ``out``.
 
     ``rule='after_at'`` (the default) takes the host label right after the
-    single ``@``; ``rule='first_dot'`` reproduces the classic routing job.
+    single ``@``; ``rule='first_dot'`` routes by the first ``@`` and the first
+    ``.`` of the whole address.
     """
     provider = PROVIDER_RULES[rule](col)
     return df.withColumn(out, provider).where(F.col(out).isNotNull())

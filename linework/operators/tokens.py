@@ -2,7 +2,7 @@
 
 Tokens are maximal runs of characters other than space, TAB, LF, CR and FF
 (:data:`linework.functions.text.TOKEN_PATTERN`).  Counting plans are the
-classic ``explode -> partial aggregate -> shuffle -> final aggregate``:
+usual ``explode -> partial aggregate -> shuffle -> final aggregate``:
 the partial aggregate combines a hot token inside each task, so a token
 holding a third of all occurrences still ships one row per task.
 """

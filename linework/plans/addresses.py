@@ -70,7 +70,7 @@ def _emails_by_provider(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def emails_by_provider_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count each address and write ``address TAB n`` lines into one folder
-    per provider under the first-dot rule (the classic routing job's rule),
+    per provider under the first-dot rule,
     the empty provider included; previous output is replaced."""
     return _emails_by_provider(spark, tables_dir, out_dir, "first_dot")
 

@@ -59,9 +59,8 @@ def distinct_words_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 def tokens_to_binary_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export one binary record per token occurrence, each with value 0.
 
-    This is what the classic token-export job produces: its mapper never set
-    the value and its reducer never ran, so every occurrence is exported
-    separately with 0.  Records ascend by token bytes; previous output is
+    Occurrences are not summed: a token seen k times gives k identical
+    records, each with the value 0.  Records ascend by token bytes; previous output is
     replaced.
     """
     out = output_dir(spark, out_dir, "tokens_to_binary")

@@ -1,4 +1,4 @@
-"""The classic export pipelines as functions of any DataFrame and a path.
+"""The export pipelines as functions of any DataFrame and a path.
 
 The table jobs in this package call these; they work just as well on lines
 read from raw files with :mod:`linework.sources.text`.
@@ -51,8 +51,8 @@ def tokens_to_binary(df: DataFrame, col: str, path: str, aggregate: bool = True,
     """Tokenize ``col`` and export binary records sorted by token bytes.
 
     With ``aggregate=True`` each token is written once with its count; with
-    ``aggregate=False`` every occurrence is written with the value 0, as the
-    classic export job does.  Returns the exported ``(word, n)`` rows.
+    ``aggregate=False`` every occurrence is written with the value 0 (the
+    occurrence export).  Returns the exported ``(word, n)`` rows.
     """
     if aggregate:
         rows = word_count(df, col)

@@ -47,8 +47,8 @@ def union_files_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def repeated_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The folder "intersection" of the classic job: lines occurring in at
-    least two rows anywhere, even twice in one file."""
+    """Lines occurring in at least two rows anywhere in the folder, even
+    twice in one file (a repeat count, not a per-file intersection)."""
     out = output_dir(spark, out_dir, "repeated_lines")
     rep = repeated_rows(relation_lines(spark, tables_dir).select(F.col("text").alias("line")), ["line"], 2)
     return _write_lines(spark, rep, out)

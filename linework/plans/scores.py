@@ -53,8 +53,8 @@ def parse_score_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
 def score_average_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per name, the 64-bit sum of its scores as a 32-bit float divided by 3.
 
-    This reproduces the classic score job, which divides by the constant 3
-    whatever the number of scores (85 and 85 give 56.666668).  Malformed
+    The divisor is the constant 3 whatever the number of scores (85 and 85
+    give 56.666668); :func:`score_mean` gives the true mean.  Malformed
     lines are set aside in ``<out>_rejects`` and counted instead of stopping
     the job.  Writes ``name TAB average`` lines sorted by name.
     """

@@ -224,7 +224,7 @@ def score_totals_stream(
 def yearly_max_reading_stream(
     stream: DataFrame, result: str, rejects: str, checkpoint: str, trigger: dict | None = None
 ) -> list[StreamingQuery]:
-    """Running ``(yr, max_value)`` of whole reading lines (the classic yearly
+    """Running ``(yr, max_value)`` of whole reading lines (the yearly whole-line
     job), and an append-only folder of the invalid lines."""
     f = reading_fields(stream.where(F.col("line").isNotNull()))
     valid = (F.length("text") >= 4) & F.col("whole").isNotNull()

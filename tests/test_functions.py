@@ -71,6 +71,7 @@ def test_score_reasons(spark):
 
 
 def test_provider_rules(spark):
+    # Addresses made up for the test, on reserved example domains.
     addrs = ["ann@mail.example", "cy@Mail.example", "j@007.example", "d.e@mail.example",
              "www.example", "g@.example", "f@localhost", "plain", "a@b@c.example"]
     assert _one(spark, addrs, first_dot_provider) == ["mail", "Mail", "007", None, "www", "", None, None, "b@c"]

@@ -31,7 +31,7 @@ def _lines(spark, text: str):
     return spark.createDataFrame([(t,) for t in text.split("\n")], "line string")
 
 
-def test_binary_records_as_the_classic_job_writes_them(spark):
+def test_binary_occurrence_records_have_value_zero(spark):
     out = fresh_dir(spark, "bin_raw")
     write_binary_records(token_occurrences(_lines(spark, "b a b"), "line", 0), out, order_by=["word"])
     assert _bytes(out).hex() == "6109" + "00" * 8 + "6209" + "00" * 8 + "6209" + "00" * 8
@@ -83,6 +83,7 @@ def test_text_lines_keep_empty_fields_and_refuse_existing_output(spark):
 
 def test_routed_output_one_folder_per_provider_sorted(spark):
     out = fresh_dir(spark, "routed")
+    # Addresses made up for the test, on reserved example domains.
     rows = [("ann@mail.example", 2, "mail"), ("cy@Mail.example", 1, "Mail"), ("j@007.example", 1, "007"),
             ("www.example", 1, "www"), ("g@.example", 1, ""), ("aa@mail.example", 3, "mail")]
     df = spark.createDataFrame(rows, "address string, n long, provider string")
