@@ -56,6 +56,11 @@ def provider_counts(spark: SparkSession, tables_dir: str, rule: str = "first_dot
     )
 
 
+def provider_counts_after_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(provider, addresses, n)`` under the after-at rule."""
+    return provider_counts(spark, tables_dir, "after_at")
+
+
 def email_provider_after_at(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(address, provider)`` for every row kept by the after-at rule."""
     a = addresses(spark, tables_dir).withColumn("provider", after_at_provider("address"))

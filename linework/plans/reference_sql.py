@@ -99,6 +99,12 @@ SELECT line_id, file_path, line_no,
        CASE WHEN line IS NULL THEN 'null_line' WHEN NOT has2 THEN 'missing_field' ELSE 'bad_integer' END AS reason
 FROM v WHERE score IS NULL"""
 
+SCORE_ERRORS_PER_FILE_SQL = f"""WITH {_SCORES}
+SELECT file_path,
+       CASE WHEN line IS NULL THEN 'null_line' WHEN NOT has2 THEN 'missing_field' ELSE 'bad_integer' END AS reason,
+       count(*) AS n
+FROM v WHERE score IS NULL GROUP BY ALL"""
+
 SCORE_STATS_SQL = f"""WITH {_SCORES}
 SELECT name, count(*) AS n, CAST(sum(score) AS BIGINT) AS total, min(score) AS min_score,
        max(score) AS max_score, CAST(sum(score) AS DOUBLE) / count(*) AS mean
@@ -224,6 +230,10 @@ AFTER_AT_ROUTED_COUNTS_SQL = f"""WITH {_ADDRESSES}
 SELECT address, n, regexp_extract(address, {_AFTER_AT}, 1) AS provider FROM cnt
 WHERE regexp_matches(address, {_AFTER_AT})"""
 
+AFTER_AT_PROVIDER_COUNTS_SQL = f"""WITH {_ADDRESSES}
+SELECT regexp_extract(address, {_AFTER_AT}, 1) AS provider, count(*) AS addresses, CAST(sum(n) AS BIGINT) AS n
+FROM cnt WHERE regexp_matches(address, {_AFTER_AT}) GROUP BY provider"""
+
 AFTER_AT_PROVIDERS_SQL = f"""WITH {_ADDRESSES}
 SELECT address, regexp_extract(address, {_AFTER_AT}, 1) AS provider FROM adr
 WHERE regexp_matches(address, {_AFTER_AT})"""

@@ -134,3 +134,10 @@ def approx_score_quantiles(
     approx = s.agg(F.percentile_approx("score", list(qs), 10000).alias("_v"))
     zipped = approx.select(F.explode(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("score"))).alias("_z"))
     return zipped.select(F.col("_z.q").cast("double").alias("q"), F.col("_z.score").cast("int").alias("score"))
+
+
+def score_errors_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_path, reason, n)``: null and malformed score lines per file
+    and reason, to find bad deliveries."""
+    errors = score_line_errors(spark, tables_dir)
+    return errors.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("n"))
