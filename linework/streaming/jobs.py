@@ -113,11 +113,41 @@ def address_counts_stream(stream: DataFrame, result: str, checkpoint: str, trigg
     return _complete(agg, result, checkpoint, trigger, "address_counts_stream", partition_by="provider")
 
 
+def _local_distinct(col: str):
+    """Per-task combiner: each value once per task, so a line repeated
+    throughout a micro-batch adds one row per task to the shuffle."""
+
+    def run(batches: Iterator):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        parts: list = []
+        size = 0
+        for b in batches:
+            if not b.num_rows:
+                continue
+            u = pc.unique(b.column(0))
+            parts.append(u)
+            size += len(u)
+            if size > 1_000_000:
+                # Compact: memory follows the distinct values of the task.
+                parts = [pc.unique(pa.concat_arrays(parts))]
+                size = len(parts[0])
+        if parts:
+            seen = pc.unique(pa.concat_arrays(parts))
+            yield pa.RecordBatch.from_arrays([seen.cast(pa.string())], names=[col])
+
+    return run
+
+
 def distinct_lines_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append each distinct relation line once, in the batch where it first
-    arrives."""
+    arrives.  Each task drops its own repeats before the shuffle to the
+    deduplication state."""
+    ship_code()
     lines = stream.where(F.col("line").isNotNull()).select(line_text("line").alias("line"))
-    return _append(lines.dropDuplicates(["line"]), out, checkpoint, trigger, "distinct_lines_stream")
+    local = lines.mapInArrow(_local_distinct("line"), "line string")
+    return _append(local.dropDuplicates(["line"]), out, checkpoint, trigger, "distinct_lines_stream")
 
 
 def _local_counts(col: str, chunk: int = 200_000):
