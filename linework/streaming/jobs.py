@@ -122,17 +122,19 @@ def _local_distinct(col: str):
         import pyarrow.compute as pc
 
         parts: list = []
-        size = 0
+        size, limit = 0, 1_000_000
         for b in batches:
             if not b.num_rows:
                 continue
             u = pc.unique(b.column(0))
             parts.append(u)
             size += len(u)
-            if size > 1_000_000:
-                # Compact: memory follows the distinct values of the task.
+            if size > limit:
+                # Compact: memory follows the distinct values of the task;
+                # the limit doubles with them, so compaction stays linear.
                 parts = [pc.unique(pa.concat_arrays(parts))]
                 size = len(parts[0])
+                limit = max(limit, 2 * size)
         if parts:
             seen = pc.unique(pa.concat_arrays(parts))
             yield pa.RecordBatch.from_arrays([seen.cast(pa.string())], names=[col])
