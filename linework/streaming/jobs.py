@@ -155,30 +155,38 @@ def distinct_lines_stream(stream: DataFrame, out: str, checkpoint: str, trigger:
 def _local_counts(col: str, chunk: int = 200_000):
     """Per-task combiner: count repeats of each value within the task's
     Arrow batches, so only one row per value and task reaches the state
-    store.  Values are folded into the running counts a chunk at a time, so
-    memory follows the distinct values, not the rows."""
+    store.  Chunks of values are counted as they come; partial counts are
+    merged when they outgrow a limit that doubles with the distinct values,
+    so memory follows the distinct values and the work stays linear."""
 
     def run(batches: Iterator):
         import pandas as pd
         import pyarrow as pa
 
-        counts = pd.Series(dtype="int64")
+        partial: list = []
         pending: list = []
-        rows = 0
+        rows, size, limit = 0, 0, 1_000_000
 
-        def fold(counts):
-            vc = pa.chunked_array(pending).to_pandas().value_counts(dropna=True)
-            return counts.add(vc, fill_value=0).astype("int64")
+        def count(arrays):
+            return pa.chunked_array(arrays).to_pandas().value_counts(dropna=True)
 
         for b in batches:
             if b.num_rows:
                 pending.append(b.column(0))
                 rows += b.num_rows
             if rows >= chunk:
-                counts, pending, rows = fold(counts), [], 0
+                vc = count(pending)
+                partial.append(vc)
+                size += len(vc)
+                pending, rows = [], 0
+                if size > limit:
+                    merged = pd.concat(partial).groupby(level=0).sum()
+                    partial, size = [merged], len(merged)
+                    limit = max(limit, 2 * size)
         if pending:
-            counts = fold(counts)
-        if len(counts):
+            partial.append(count(pending))
+        if partial:
+            counts = pd.concat(partial).groupby(level=0).sum()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(counts.index), type=pa.string()), pa.array(counts.to_numpy(), type=pa.int64())],
                 names=[col, "k"],
