@@ -79,10 +79,17 @@ class _RecordWriter(DataSourceArrowWriter):
         return _Staged(part, path if out is not None else None)
 
     def commit(self, messages):
+        import pyarrow.fs as pafs
+
         fs, staging = _fs(self.staging)
         for m in messages:
             if m is not None and m.path is not None:
                 fs.move(m.path, f"{staging}/part-{m.partition:05d}.bin")
+        # Attempts that failed or were superseded (speculation, lost
+        # executors) left their own files behind; only committed parts stay.
+        for info in fs.get_file_info(pafs.FileSelector(staging)):
+            if info.base_name.startswith("attempt-"):
+                fs.delete_file(info.path)
         with fs.open_output_stream(f"{staging}/_SUCCESS"):
             pass
         _, target = _fs(self.target)

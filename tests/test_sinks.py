@@ -105,3 +105,20 @@ def test_xml_records_escape_text_and_round_trip(spark):
     recs = [(int(e.find("key").text), e.find("content").text or "") for d in docs for e in d.findall("data")]
     assert recs == rows
     assert sorted(tuple(r) for r in read_xml(spark, out, "key bigint, content string").collect()) == rows
+
+
+def test_binary_commit_publishes_only_committed_attempts(spark):
+    from linework.sinks.binary import _RecordWriter, _Staged
+
+    target = fresh_dir(spark, "bin_attempts")
+    staging = target + ".staging"
+    d = _local(staging)
+    os.makedirs(d)
+    with open(os.path.join(d, "attempt-00000-7.bin"), "wb") as f:
+        f.write(b"partial output of a lost attempt")
+    with open(os.path.join(d, "attempt-00000-8.bin"), "wb") as f:
+        f.write(b"a\t" + (1).to_bytes(8, "big"))
+    writer = _RecordWriter({"path": target, "staging": staging}, overwrite=False)
+    writer.commit([_Staged(0, os.path.join(d, "attempt-00000-8.bin"))])
+    assert sorted(os.listdir(_local(target))) == ["_SUCCESS", "part-00000.bin"]
+    assert _bytes(target) == b"a\t" + (1).to_bytes(8, "big")
