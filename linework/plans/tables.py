@@ -30,21 +30,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def latest_version(spark: SparkSession, table: str) -> int | None:
-    """Number of the highest committed version, or None for a new table."""
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of all committed versions, ascending."""
     fs, root = _fs(spark, table)
     if not fs.exists(root):
-        return None
-    best = None
+        return []
+    found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("v="):
-            n = int(name[2:])
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)) and (
-                best is None or n > best
-            ):
-                best = n
-    return best
+            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, table: str) -> int | None:
+    """Number of the highest committed version, or None for a new table."""
+    versions = committed_versions(spark, table)
+    return versions[-1] if versions else None
 
 
 def version_dir(table: str, n: int) -> str:
@@ -59,6 +62,15 @@ def read_part(spark: SparkSession, table: str, part: str, schema: StructType | s
     return spark.read.schema(schema).parquet(f"{version_dir(table, n)}/{part}")
 
 
+def read_all_versions(spark: SparkSession, table: str, part: str, schema: StructType | str) -> DataFrame:
+    """Part ``part`` of every committed version together: for insert-only
+    tables, whose versions each hold only the rows they added."""
+    versions = committed_versions(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{version_dir(table, n)}/{part}" for n in versions])
+
+
 def commit_version(spark: SparkSession, table: str, parts: dict[str, DataFrame]) -> int:
     """Write every part as the next version, then publish it."""
     n = (latest_version(spark, table) or 0) + 1
