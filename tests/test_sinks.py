@@ -122,3 +122,14 @@ def test_binary_commit_publishes_only_committed_attempts(spark):
     writer.commit([_Staged(0, os.path.join(d, "attempt-00000-8.bin"))])
     assert sorted(os.listdir(_local(target))) == ["_SUCCESS", "part-00000.bin"]
     assert _bytes(target) == b"a\t" + (1).to_bytes(8, "big")
+
+
+def test_text_fields_read_back_when_the_key_holds_the_separator(spark):
+    out = fresh_dir(spark, "tabkey")
+    rows = [("a\tb", 2), ("", 1), ("x", 10)]
+    write_text(spark.createDataFrame(rows, "k string, n long"), out, ["k", "n"], order_by=["k"])
+    back = read_text_fields(spark, out, "k string, n bigint")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+    out3 = fresh_dir(spark, "three")
+    write_text(spark.createDataFrame([("a", "b", 1), ("", "", 2)], "x string, y string, n long"), out3, ["x", "y", "n"])
+    assert sorted(tuple(r) for r in read_text_fields(spark, out3, "x string, y string, n bigint").collect()) == [("", "", 2), ("a", "b", 1)]
