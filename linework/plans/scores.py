@@ -16,10 +16,12 @@ from linework.operators.joins import join_with_aggregate
 from linework.operators.parse import score_fields, valid_scores
 from linework.operators.relational import group_average
 from linework.operators.stats import exact_median
+from linework.plans import tables
 from linework.plans.common import lines, output_dir, write_rejects
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "score_lines"
+LATEST_DELIVERY_SCHEMA = "file_path string, line_no bigint, line string, landed_at timestamp_ntz"
 
 
 def scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,12 +102,14 @@ def latest_file_delivery(spark: SparkSession, tables_dir: str, out_dir: str | No
     A delivery is the set of a file's rows sharing one ``landed_at``; a null
     arrival is older than any timestamp.  One row per kept
     ``(file_path, line_no)``, the smallest ``line_id`` winning among copies.
-    The resolved rows replace the previous version of the output table.
+    The resolved rows are published as the next committed version of the
+    output table (see :mod:`linework.plans.tables`), replacing the previous
+    version for readers at once.
     """
     out = output_dir(spark, out_dir, "latest_file_delivery")
     resolved = latest_delivery_rows(lines(spark, tables_dir, TABLE))
-    resolved.select("file_path", "line_no", "line", "landed_at").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    tables.commit_version(spark, out, {"data": resolved.select("file_path", "line_no", "line", "landed_at")})
+    return tables.read_latest(spark, out, "data", LATEST_DELIVERY_SCHEMA)
 
 
 def latest_delivery_rows(df: DataFrame) -> DataFrame:
