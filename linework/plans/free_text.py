@@ -23,6 +23,7 @@ from linework.operators.tokens import (
 from linework.plans.common import lines, output_dir
 from linework.plans.pipelines import tokens_to_binary
 from linework.sinks.binary import read_binary_records
+from linework.sources.landing import read_table
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "text_lines"
@@ -64,7 +65,11 @@ def tokens_to_binary_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     replaced.
     """
     out = output_dir(spark, out_dir, "tokens_to_binary")
-    tokens_to_binary(_text(spark, tables_dir), "line", out, aggregate=False)
+    # No aggregation shrinks the occurrences, and the range sort reads its
+    # input twice (sample, then shuffle): a scan narrower than the cluster
+    # is spread once, so tokenizing runs on every core both times.
+    text = read_table(spark, tables_dir, TABLE, spread=True)
+    tokens_to_binary(text, "line", out, aggregate=False)
     return read_binary_records(spark, out).select("word", "n")
 
 
