@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.email import after_at_provider, first_dot_provider
 from linework.plans.common import non_null_lines, output_dir
-from linework.plans.pipelines import emails_by_provider
+from linework.plans.exports import emails_by_provider
 from linework.sinks.text import read_text_fields
 
 TABLE = "address_lines"

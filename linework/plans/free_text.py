@@ -21,7 +21,7 @@ from linework.operators.tokens import (
     word_count,
 )
 from linework.plans.common import lines, output_dir
-from linework.plans.pipelines import tokens_to_binary
+from linework.plans.exports import tokens_to_binary
 from linework.sinks.binary import read_binary_records
 from linework.sources.landing import read_table
 from linework.sinks.text import read_text_fields, write_text

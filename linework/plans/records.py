@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linework.functions.text import line_text
 from linework.operators.offsets import line_byte_offsets
 from linework.plans.common import output_dir
-from linework.plans.pipelines import text_to_xml
+from linework.plans.exports import text_to_xml
 from linework.sinks.xml import read_xml
 from linework.sources.landing import read_table
 

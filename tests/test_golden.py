@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from linework.operators.relational import group_average, group_max, project_distinct, repeated_rows
 from linework.operators.sets import intersect, minus, minus_by_source, union_distinct
 from linework.operators.tokens import distinct_words, word_count
-from linework.plans.pipelines import text_to_xml
+from linework.plans.exports import text_to_xml
 from linework.session import fresh_dir
 from linework.sinks.text import write_text
 from linework.sinks.xml import read_xml
