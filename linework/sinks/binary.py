@@ -173,9 +173,12 @@ def write_binary_records(
 def read_binary_records(spark: SparkSession, path: str, key: str = "word", value: str = "n") -> DataFrame:
     """Decode binary records written by :func:`write_binary_records`.
 
-    Each part file is read whole, decoded byte-for-character as ISO-8859-1
-    and cut into ``[^TAB]* TAB 8-bytes`` records; ``_file`` and ``_pos`` give
-    the record's part file and position for order checks.
+    Each part file is read whole (one task per file), decoded
+    byte-for-character as ISO-8859-1 and cut into ``[^TAB]* TAB 8-bytes``
+    records; ``_file`` and ``_pos`` give the record's part file and position
+    for order checks.  Meant for checking an export: a part file must fit in
+    a task's memory, which holds for part files cut from shuffle partitions
+    of the usual size.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.bin").load(path)
     recs = files.select(
