@@ -65,7 +65,13 @@ def read_part(spark: SparkSession, table: str, part: str, schema: StructType | s
 def read_all_versions(spark: SparkSession, table: str, part: str, schema: StructType | str) -> DataFrame:
     """Part ``part`` of every committed version together: for insert-only
     tables, whose versions each hold only the rows they added."""
-    versions = committed_versions(spark, table)
+    return read_versions(spark, table, part, schema, committed_versions(spark, table))
+
+
+def read_versions(
+    spark: SparkSession, table: str, part: str, schema: StructType | str, versions: list[int]
+) -> DataFrame:
+    """Part ``part`` of the given versions together."""
     if not versions:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[f"{version_dir(table, n)}/{part}" for n in versions])

@@ -20,8 +20,9 @@ from linework.functions.text import base_name, line_text
 from linework.operators.parse import reading_fields, score_fields
 from linework.operators.tokens import explode_tokens, word_count
 from linework.plans import tables
-from linework.plans.records import xml_export
-from linework.session import ship_code
+from linework.operators.offsets import exclusive_running_sum
+from linework.plans.exports import text_to_xml
+from linework.session import fresh_dir, ship_code
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -299,15 +300,52 @@ def late_reading_max_stream(
     return _append(agg, out, checkpoint, trigger, "late_reading_max_stream")
 
 
-def record_xml_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+_POSITIONS_SCHEMA = "file_path string, line_no bigint, line_id bigint, size bigint"
+
+
+def record_xml_stream(
+    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, positions: str | None = None
+) -> StreamingQuery:
     """Export each micro-batch of newly landed comma-separated files to XML,
     one document folder per batch (``batch=<id>``), with the records of the
-    batch XML export.  A delivery's rows must arrive in one batch, so that
-    byte offsets are computed over whole files; a replayed batch rewrites
-    its own folder."""
+    batch XML export.
+
+    Byte offsets need every earlier line of a file.  The sizes of the lines
+    seen so far are kept per ``(file_path, line_no)`` in an insert-only
+    table (``positions``, by default ``<out>/_positions``), one committed
+    version per batch, so a batch holding later lines of a file, or a
+    redelivery, is placed after the lines that arrived before it; of several
+    copies of a position the earliest (smallest ``line_id``) counts.  A line
+    arriving after later lines of its file were exported cannot move them:
+    exports are append-only.  A replayed batch rewrites its own folder and
+    its own positions version.
+    """
+    positions = positions or f"{out.rstrip('/')}/_positions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        xml_export(batch, f"{out}/batch={batch_id}", mode="overwrite")
+        spark = batch.sparkSession
+        # Only versions of earlier batches: a replayed batch sees exactly
+        # what its first attempt saw.
+        earlier = [v for v in tables.committed_versions(spark, positions) if v < batch_id]
+        known = tables.read_versions(spark, positions, "data", _POSITIONS_SCHEMA, earlier)
+        size = F.octet_length(F.coalesce(F.col("line"), F.lit(""))) + 1
+        incoming = batch.groupBy("file_path", "line_no").agg(
+            F.min(F.struct("line_id", size.alias("size"))).alias("_p")
+        ).select("file_path", "line_no", "_p.line_id", "_p.size")
+        new = incoming.join(known.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
+        touched = incoming.select("file_path").distinct()
+        file_positions = known.join(touched, "file_path", "left_semi").unionByName(new)
+        # Materialized once: the running sum reads it twice.
+        staged = fresh_dir(spark, "record_positions")
+        file_positions.write.parquet(staged)
+        placed = spark.read.schema(_POSITIONS_SCHEMA).parquet(staged).withColumn(
+            "_block", F.shiftright(F.col("line_no"), 16)
+        )
+        offsets = exclusive_running_sum(placed, ["file_path"], "_block", ["line_no"], "size", "byte_offset")
+        rows = batch.join(offsets.select("file_path", "line_no", "byte_offset"), ["file_path", "line_no"])
+        text_to_xml(rows, "byte_offset", "line", f"{out}/batch={batch_id}", mode="overwrite")
+        new.write.mode("overwrite").parquet(f"{tables.version_dir(positions, batch_id)}/data")
+        tables.publish(spark, positions, batch_id)
 
     return (
         stream.writeStream.foreachBatch(write)

@@ -81,3 +81,19 @@ def test_late_readings_beyond_the_watermark_are_dropped(spark):
     # that arrives later is dropped as late.
     assert got["20260101"] == (10, 1)
     assert got["20260105"] == (12, 1)
+
+
+def test_record_xml_stream_places_later_lines_after_earlier_batches(spark):
+    from linework.sinks.xml import read_xml
+
+    src, out, ck = fresh_dir(spark, "x_src"), fresh_dir(spark, "x_out"), fresh_dir(spark, "x_ck")
+    # Comma-separated lines made up for the test; the file grows over two
+    # batches, then is delivered again whole.
+    _land(spark, src, 0, [(1, "/r/e.csv", 0, "a b,1", 1), (2, "/r/e.csv", 1, "nospace,2", 1)])
+    _land(spark, src, 1, [(3, "/r/e.csv", 2, "c,d e\r", 2), (4, "/r/e.csv", 3, ", x", 2)])
+    _land(spark, src, 2, [(5, "/r/e.csv", 0, "a b,1", 3), (6, "/r/e.csv", 1, "nospace,2", 3),
+                          (7, "/r/e.csv", 2, "c,d e\r", 3), (8, "/r/e.csv", 3, ", x", 3)])
+    _wait(jobs.record_xml_stream(_stream(spark, src), out, ck))
+    got = sorted(tuple(r) for r in read_xml(spark, out, "key bigint, content string").select("key", "content").collect())
+    # Offsets 0, 6, 16 (the CR counts) and 23, once per delivered copy.
+    assert got == sorted([(0, "a b"), (16, "c"), (23, ""), (0, "a b"), (16, "c"), (23, "")])
