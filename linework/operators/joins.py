@@ -2,10 +2,10 @@
 
 The per-file or per-block aggregates that several jobs join back to their
 rows are small, but only measurably so: the number of files grows with the
-data.  :func:`join_with_aggregate` materializes the aggregate once with a
-reliable checkpoint (in ``spark.checkpoint.dir``, so it survives executor
-loss and is not recomputed), counts it, and broadcasts it only when the
-count is under a bound.  Beyond the bound it is a shuffle join, where
+data.  :func:`join_with_aggregate` materializes the aggregate once as a
+table in ``spark.checkpoint.dir`` (so it survives executor loss and is not
+recomputed), counts it from the table's metadata, and broadcasts it only
+when the count is under a bound.  Beyond the bound it is a shuffle join, where
 adaptive execution splits the partitions of a hot key.
 """
 
@@ -16,14 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 # Rows of a small side that are broadcast without further thought: one
 # million short rows (a path and a few numbers) stay well under 200 MB.
 BROADCAST_MAX_ROWS = 1_000_000
 
 
-def materialize(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint ``df`` and return it with its row count."""
-    kept = df.checkpoint(eager=True)
+def materialize_counted(df: DataFrame, name: str = "aggregate") -> tuple[DataFrame, int]:
+    """Write ``df`` once under the checkpoint folder; return it with its
+    row count."""
+    kept = materialize(df, name)
     return kept, kept.count()
 
 
@@ -36,6 +39,6 @@ def join_with_aggregate(
 ) -> DataFrame:
     """``big JOIN small USING (on)``, broadcasting ``small`` only when its
     measured row count is at most ``max_rows``."""
-    kept, n = materialize(small)
+    kept, n = materialize_counted(small)
     side = F.broadcast(kept) if n <= max_rows else kept
     return big.join(side, list(on), how)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 
 def exact_median(
     df: DataFrame, keys: Sequence[str], col: str, block_bits: int = 16, out: str = "median"
@@ -38,9 +40,9 @@ def exact_median(
         .agg(F.count(F.lit(1)).alias("_c"))
         .withColumn("_b", F.shiftright(F.col(col).cast("bigint"), block_bits))
     )
-    # The value counts feed two branches; a reliable checkpoint computes
-    # them once from the input and survives the loss of an executor.
-    values = counted.checkpoint(eager=True)
+    # The value counts feed two branches; a table written once in the
+    # checkpoint folder computes them once and survives a lost executor.
+    values = materialize(counted, "median_value_counts")
     per_key = Window.partitionBy(*keys)
     blocks = (
         values.groupBy(*keys, "_b")

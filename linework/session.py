@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,3 +50,16 @@ def ship_code() -> None:
     import linework
 
     cloudpickle.register_pickle_by_value(linework)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the
+    checkpoint folder and return it read back.
+
+    Cuts the lineage (later steps read the table instead of recomputing its
+    plan, and a lost executor costs no recomputation of it) and stores the
+    rows columnar and compressed.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
