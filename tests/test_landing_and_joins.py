@@ -1,0 +1,32 @@
+"""Landing-table reads and joins with small aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from linework.operators.joins import join_with_aggregate
+from linework.sources.landing import LANDING_SCHEMA, read_table
+
+
+def test_landing_tables_read_with_the_explicit_schema(spark, small):
+    df = read_table(spark, small, "text_lines")
+    assert df.schema == LANDING_SCHEMA
+    assert read_table(spark, small, "address_lines").columns == ["file_path", "line_no", "line", "landed_at"]
+
+
+def test_spread_reaches_the_default_parallelism_without_changing_rows(spark, small):
+    plain = read_table(spark, small, "score_lines")
+    spread = read_table(spark, small, "score_lines", spread=True)
+    assert spread.rdd.getNumPartitions() >= min(spark.sparkContext.defaultParallelism, plain.count())
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_join_with_aggregate_broadcast_or_not_gives_the_same_rows(spark, small):
+    rows = read_table(spark, small, "score_lines")
+    latest = rows.groupBy("file_path").agg(F.max("line_no").alias("last"))
+    both = [
+        sorted(map(tuple, join_with_aggregate(rows, latest, ["file_path"], max_rows=m)
+                   .select("line_id", "last").collect()))
+        for m in (0, 10**6)
+    ]
+    assert both[0] == both[1] and len(both[0]) == rows.count()
