@@ -133,3 +133,19 @@ def test_text_fields_read_back_when_the_key_holds_the_separator(spark):
     out3 = fresh_dir(spark, "three")
     write_text(spark.createDataFrame([("a", "b", 1), ("", "", 2)], "x string, y string, n long"), out3, ["x", "y", "n"])
     assert sorted(tuple(r) for r in read_text_fields(spark, out3, "x string, y string, n bigint").collect()) == [("", "", 2), ("a", "b", 1)]
+
+
+def test_writers_accept_empty_input(spark):
+    empty = spark.createDataFrame([], "word string, n long")
+    out = fresh_dir(spark, "empty_text")
+    write_text(empty, out, ["word", "n"], order_by=["word"])
+    assert read_text_fields(spark, out, "word string, n bigint").count() == 0
+    routed = fresh_dir(spark, "empty_routed")
+    write_routed(spark.createDataFrame([], "address string, n long, provider string"), routed, "provider", ["address", "n"])
+    assert not [f for f in os.listdir(_local(routed)) if f.startswith("provider=")]
+    binary = fresh_dir(spark, "empty_binary")
+    write_binary_records(empty, binary, order_by=["word"])
+    assert _bytes(binary) == b"" and read_binary_records(spark, binary).count() == 0
+    xml = fresh_dir(spark, "empty_xml")
+    write_xml(empty, xml, order_by=["word"])
+    assert read_xml(spark, xml, "word string, n bigint").count() == 0
