@@ -108,17 +108,28 @@ def daily_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return word_count(df, "line", by=["day"])
 
 
-def word_count_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token counts where every ``(file_path, line_no)`` counts once, from
-    its latest delivery (null arrival oldest, ties to the smallest line_id)."""
+def _latest_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per ``(file_path, line_no)``: the line of its latest delivery
+    (null arrival oldest, ties to the smallest line_id)."""
     df = _text(spark, tables_dir)
-    latest = df.groupBy("file_path", "line_no").agg(
+    return df.groupBy("file_path", "line_no").agg(
         arg_max(
             [F.col("landed_at").isNotNull(), F.col("landed_at"), -F.col("line_id")],
             F.col("line"),
         ).alias("line")
     )
-    return word_count(latest, "line")
+
+
+def word_count_latest_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts where every ``(file_path, line_no)`` counts once, from
+    its latest delivery (null arrival oldest, ties to the smallest line_id)."""
+    return word_count(_latest_copies(spark, tables_dir), "line")
+
+
+def word_count_latest_delivery_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_path, word, n)`` after redelivery resolution: a redelivered
+    file counts once, so each n is at most that of word_count_per_file."""
+    return word_count(_latest_copies(spark, tables_dir), "line", by=["file_path"])
 
 
 def corpus_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,13 @@ TOKEN_COUNTS_LATEST_DELIVERY_SQL = r"""WITH kept AS (
 tok AS (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM kept)
 SELECT word, count(*) AS n FROM tok GROUP BY word"""
 
+TOKEN_COUNTS_PER_FILE_LATEST_DELIVERY_SQL = r"""WITH kept AS (
+  SELECT * FROM text_lines
+  QUALIFY row_number() OVER (PARTITION BY file_path, line_no
+                             ORDER BY landed_at DESC NULLS LAST, line_id) = 1),
+tok AS (SELECT file_path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM kept)
+SELECT file_path, word, count(*) AS n FROM tok GROUP BY ALL"""
+
 CORPUS_TOTALS_SQL = r"""WITH t AS (
   SELECT *, len(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS ntok FROM text_lines)
 SELECT count(line) AS lines,
