@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from linework.functions.email import first_dot_provider
 from linework.functions.text import base_name, line_text
 from linework.operators.offsets import exclusive_running_sum
 from linework.operators.parse import reading_fields, score_fields
+from linework.operators.text import PROVIDER_RULES
 from linework.operators.tokens import explode_tokens, word_count
 from linework.plans import tables
 from linework.plans.exports import text_to_xml
@@ -105,13 +105,16 @@ def hourly_word_counts_stream(stream: DataFrame, result: str, checkpoint: str, t
     return _complete(agg, result, checkpoint, trigger, "hourly_word_counts_stream")
 
 
-def address_counts_stream(stream: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running ``(address, n, provider)`` of routed addresses (first-dot
-    rule), kept as a table partitioned by provider."""
+def address_counts_stream(
+    stream: DataFrame, result: str, checkpoint: str, trigger: dict | None = None, rule: str = "first_dot"
+) -> StreamingQuery:
+    """Running ``(address, n, provider)`` of routed addresses, kept as a
+    table partitioned by provider.  ``rule`` is ``'first_dot'`` or
+    ``'after_at'`` (see :mod:`linework.functions.email`)."""
     a = stream.where(F.col("line").isNotNull()).select(line_text("line").alias("address"))
-    routed = a.withColumn("provider", first_dot_provider("address")).where(F.col("provider").isNotNull())
+    routed = a.withColumn("provider", PROVIDER_RULES[rule]("address")).where(F.col("provider").isNotNull())
     agg = routed.groupBy("address", "provider").agg(F.count(F.lit(1)).alias("n")).select("address", "n", "provider")
-    return _complete(agg, result, checkpoint, trigger, "address_counts_stream", partition_by="provider")
+    return _complete(agg, result, checkpoint, trigger, f"address_counts_stream_{rule}", partition_by="provider")
 
 
 def _local_distinct(col: str):
