@@ -68,3 +68,17 @@ def test_partitioning_never_changes_results(spark, small):
         assert sorted(map(tuple, relations.line_sources(spark, small).collect())) == three
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.text(st.sampled_from(list("ab\t é,<&")), max_size=6), st.integers(-(2**40), 2**40)),
+                max_size=12))
+def test_text_output_round_trips(spark, rows):
+    """Random keys made up for the test, TABs included, with 64-bit counts."""
+    from linework.session import fresh_dir
+    from linework.sinks.text import read_text_fields, write_text
+
+    out = fresh_dir(spark, "roundtrip")
+    write_text(spark.createDataFrame(rows, "k string, n long"), out, ["k", "n"], order_by=["k"])
+    back = read_text_fields(spark, out, "k string, n bigint")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
