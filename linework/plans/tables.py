@@ -6,6 +6,10 @@ becomes visible only when its marker file ``_COMMITTED`` is written, after
 every part is in place.  Readers take the highest committed version, so a
 failed update leaves the previous version current.  One writer at a time.
 
+Superseded versions stay in place (an update never removes what an
+earlier run wrote); readers ignore them, and a retention rule of the
+storage, keeping the newest versions, reclaims the space.
+
 Where a table format such as Delta Lake or Iceberg is on the cluster's
 classpath, its ``MERGE INTO`` gives the same guarantees and should be used
 instead; this layout needs nothing but a file system.
