@@ -12,3 +12,12 @@ def test_every_exporting_job_is_listed():
 def test_runs_a_job(spark, small, capsys):
     assert main(["union_files_job", small]) == 0
     assert "union_files_job:" in capsys.readouterr().out
+
+
+def test_unknown_job_is_a_usage_error(capsys):
+    import pytest
+
+    with pytest.raises(SystemExit) as exit_info:
+        main(["no_such_job", "/nowhere"])
+    assert exit_info.value.code == 2
+    assert "unknown job" in capsys.readouterr().err
