@@ -18,6 +18,10 @@ Apache-2.0 | Licensed under the Apache License, Version 2.0
 Apache-2.0 | you may not use this file except in compliance with the License
 GPL-3.0 | This work is licensed under the GNU General Public License, version 3
 GPL-3.0 | it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License
+GPL-3.0 | GNU General Public License, version 3
+GPL-2.0 | GNU General Public License, version 2
+LGPL-3.0 | GNU Lesser General Public License, version 3
+AGPL-3.0 | GNU Affero General Public License, version 3
 GPL-2.0 | This program is licensed under the GNU General Public License, version 2
 LGPL-3.0 | licensed under the GNU Lesser General Public License, version 3
 AGPL-3.0 | licensed under the GNU Affero General Public License, version 3

@@ -46,6 +46,9 @@ EXAMPLES = """
   5 0.0   42 0.0   75 0.0   0  1
   7 0.0    2 1.0   64 0.0   0  1
  35 0.2   10 0.0    4 1.0   0  1
+ 55 0.0   60 0.0    0 0.0   0  1
+ 90 0.0    0 0.0    0 0.0   0  1
+ 30 0.0   25 0.0    0 0.0   0  1
   2 1.0    3 1.0    2 1.0   0  0
   4 0.0    2 1.0    3 1.0   0  0
   3 1.0   60 0.0    5 1.0   0  0
