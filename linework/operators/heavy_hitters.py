@@ -1,85 +1,26 @@
-"""Heavy hitters with a mergeable Misra-Gries summary.
-
-Each task folds its values into a summary of at most ``k`` counters: exact
-counts of each chunk of values are added to the running counters, and when
-more than ``k`` remain the ``(k+1)``-th largest count is subtracted from all
-of them and the non-positive ones are dropped.  Every estimate is then at
-most the true count and at least the true count minus ``T_task / (k + 1)``.
-Summing the task summaries per value keeps the bound with the overall
-total ``T``.  Only ``k`` rows per task, plus one row with the task's total,
-are shuffled, however many distinct values exist.
-"""
+"""Heavy hitters from Spark's mergeable frequent-items sketch."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.session import ship_code
-
-_CHUNK = 200_000
-
-
-def _summaries(col: str, k: int):
-    def run(batches: Iterator) -> Iterator:
-        import pandas as pd
-        import pyarrow as pa
-
-        counters = pd.Series(dtype="int64")
-        total = 0
-        pending: list = []
-        pending_rows = 0
-
-        def fold(values: list, counters: pd.Series) -> pd.Series:
-            chunk = pa.chunked_array(values).drop_null().to_pandas()
-            merged = counters.add(chunk.value_counts(), fill_value=0).astype("int64")
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            return merged
-
-        for batch in batches:
-            arr = batch.column(0)
-            total += len(arr) - arr.null_count
-            pending.append(arr)
-            pending_rows += len(arr)
-            if pending_rows >= _CHUNK:
-                counters = fold(pending, counters)
-                pending, pending_rows = [], 0
-        if pending:
-            counters = fold(pending, counters)
-        words = pa.array(list(counters.index) + [None], type=pa.string())
-        ests = pa.array(list(counters.to_numpy()) + [total], type=pa.int64())
-        yield pa.RecordBatch.from_arrays([words, ests], names=[col, "_est"])
-
-    return run
-
 
 def heavy_hitters(df: DataFrame, col: str, share: float, out: str = "n") -> DataFrame:
     """``(col, n)``: values holding at least ``share`` of all non-null values.
 
-    Guarantees, with ``T`` the number of non-null values and ``c(v)`` a
-    value's count: every value with ``c(v) >= share * T`` is reported, no
-    value with ``c(v) < share * T / 2`` is, and each ``n`` is within
-    ``share * T / 10`` of ``c(v)`` (never above it).
+    With ``T`` the number of non-null values and ``c(v)`` a value's count:
+    every value with ``c(v) >= share * T`` is reported, no value with
+    ``c(v) < share * T / 2`` is, and each ``n`` is within ``share * T / 10`` of
+    ``c(v)``.  The sketch tracks ``m`` values and errs by at most ``3.5 T / m``.
     """
-    k = math.ceil(10 / share)
-    ship_code()
-    summaries = df.select(F.col(col).cast("string").alias(col)).mapInArrow(
-        _summaries(col, k), f"`{col}` string, _est bigint"
-    )
-    merged = summaries.groupBy(col).agg(F.sum("_est").alias("_est"))
-    # At most 1 / (0.7 * share) values can pass, so the total row (null key,
-    # sorted first) and the k largest estimates are all that is kept: one
-    # bounded top-(k + 1) over the merged summaries, then a window over at
-    # most k + 1 rows.
-    kept = merged.orderBy(F.col(col).isNull().desc(), F.col("_est").desc()).limit(k + 1)
-    both = kept.withColumn(
-        "_total", F.max(F.when(F.col(col).isNull(), F.col("_est"))).over(Window.partitionBy())
-    )
-    return both.where(F.col(col).isNotNull() & (F.col("_est") >= 0.7 * share * F.col("_total"))).select(
-        col, F.col("_est").cast("double").alias(out)
+    tracked = 2 ** math.ceil(math.log2(35 / share))
+    most = math.ceil(2 / share)
+    top = F.expr(f"approx_top_k(`{col}`, {most}, {tracked})")
+    found = df.where(F.col(col).isNotNull()).agg(F.count(F.lit(1)).alias("_total"), top.alias("_top"))
+    rows = found.select("_total", F.explode("_top").alias("_v"))
+    return rows.where(F.col("_v.count") >= 0.7 * share * F.col("_total")).select(
+        F.col("_v.item").alias(col), F.col("_v.count").cast("double").alias(out)
     )

@@ -8,11 +8,13 @@ first-dot or the after-at rule of :mod:`linework.functions.email`.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.email import after_at_provider, first_dot_provider
-from linework.plans.common import non_null_lines, output_dir
+from linework.plans.common import non_null_lines, output_dir, require_absent, write_rejects
 from linework.plans.exports import emails_by_provider
 from linework.sinks.text import read_text_fields
 
@@ -96,3 +98,28 @@ def approx_distinct_addresses_per_provider(spark: SparkSession, tables_dir: str)
     return a.groupBy("provider").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("address", 16)).cast("double").alias("addresses")
     )
+
+
+def mailing_list_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(address, provider, n, first_seen, last_seen)``: each usable mailbox once.
+
+    Spaces around an address and the case of its host don't matter.  Writes one
+    folder per provider, and unusable lines to ``<out>_rejects``.
+    """
+    out = output_dir(spark, out_dir, "mailing_list")
+    require_absent(spark, out, out + "_rejects")
+    rows = non_null_lines(spark, tables_dir, TABLE).withColumn("text", F.trim("text"))
+    usable = F.col("text").rlike(r"(?s)\A[^@]+@[^@.]+(?:\.[^@.]+)+\z")
+    host = F.substring_index("text", "@", -1)
+    # Only the letters A-Z of the host change.
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    address = F.concat(F.substring_index("text", "@", 1), F.lit("@"), host)
+    found = rows.where(usable).groupBy(address.alias("address")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_seen"), F.max("landed_at").alias("last_seen")
+    )
+    provider = F.substring_index(F.substring_index("address", "@", -1), ".", 1)
+    result = found.select("address", provider.alias("provider"), "n", "first_seen", "last_seen")
+    folders = result.withColumn("list", F.col("provider")).repartitionByRange("list", "address")
+    folders.write.mode("error").partitionBy("list").parquet(out)
+    write_rejects(rows.where(~usable).select("file_path", "line_no"), out + "_rejects", "mailing list")
+    return spark.read.parquet(out).drop("list")

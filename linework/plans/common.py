@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import line_text
+from linework.plans.tables import path_exists
 from linework.session import fresh_dir
 from linework.sources.landing import read_table
 
@@ -19,6 +20,13 @@ def output_dir(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir if out_dir else fresh_dir(spark, name)
 
 
+def require_absent(spark: SparkSession, *paths: str) -> None:
+    """Fail if any output exists, before a job writes the first of them."""
+    for path in paths:
+        if path_exists(spark, path):
+            raise FileExistsError(f"output exists: {path}")
+
+
 def lines(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """A landing table with ``text``: the line without one trailing CR."""
     return read_table(spark, tables_dir, table).withColumn("text", line_text("line"))

@@ -22,8 +22,8 @@ from linework.operators.tokens import (
 )
 from linework.plans.common import lines, output_dir
 from linework.plans.exports import tokens_to_binary
+from linework.session import materialize
 from linework.sinks.binary import read_binary_records
-from linework.sources.landing import read_table
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "text_lines"
@@ -65,11 +65,7 @@ def tokens_to_binary_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     replaced.
     """
     out = output_dir(spark, out_dir, "tokens_to_binary")
-    # No aggregation shrinks the occurrences, and the range sort reads its
-    # input twice (sample, then shuffle): a scan narrower than the cluster
-    # is spread once, so tokenizing runs on every core both times.
-    text = read_table(spark, tables_dir, TABLE, spread=True)
-    tokens_to_binary(text, "line", out, aggregate=False)
+    tokens_to_binary(_text(spark, tables_dir), "line", out, aggregate=False)
     return read_binary_records(spark, out).select("word", "n")
 
 
@@ -273,14 +269,24 @@ def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 0.001)
     """``(word, n)``: the heavy hitters, tokens holding at least ``share`` of
     all token occurrences.
 
-    Each task summarizes its tokens with a Misra-Gries sketch of
-    ``k = ceil(10 / share)`` counters (counts under-estimated by at most a
-    ``share / 10`` fraction of the task's tokens); the summaries of all tasks
-    are merged per token and every token whose merged estimate reaches
-    ``0.7 * share`` of the total is reported.  Only ``k`` rows per task are
-    shuffled, whatever the number of distinct tokens.
+    Tasks keep frequent-items sketches, whose size doesn't depend on the number
+    of distinct tokens; see :func:`linework.operators.heavy_hitters.heavy_hitters`.
     """
     from linework.operators.heavy_hitters import heavy_hitters
 
     tokens = explode_tokens(_text(spark, tables_dir), "line")
     return heavy_hitters(tokens, "word", share)
+
+
+def token_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(file_path, word, weight)``: how characteristic each token is of each file.
+
+    The weight is the token's count in the file times the logarithm of the
+    number of files over those that hold it, so a token of every file has 0.
+    """
+    text = _text(spark, tables_dir)
+    counts = materialize(word_count(text, "line", by=["file_path"]), "file-word-counts")
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_f"))
+    files = text.agg(F.count_distinct("file_path").alias("_files"))
+    weight = F.col("n") * F.log(F.col("_files") / F.col("_f"))
+    return counts.join(holding, "word").join(F.broadcast(files)).select("file_path", "word", weight.alias("weight"))

@@ -270,3 +270,41 @@ TOKEN_FIRST_ARRIVAL_SQL = f"WITH {_TOKENS} SELECT word, min(landed_at) AS first_
 TOKEN_COUNTS_PER_HOUR_SQL = f"""WITH {_TOKENS}
 SELECT date_trunc('hour', landed_at) AS window_start, word, count(*) AS n
 FROM tok WHERE landed_at IS NOT NULL GROUP BY ALL"""
+
+
+# --------------------------------------------------- further daily reports
+
+FILE_DAY_MAX_READING_SQL = f"""WITH {_READINGS}
+SELECT file_path, left(text, 8) AS day, max(reading) AS max_reading, count(*) AS n FROM r WHERE exact GROUP BY ALL"""
+
+MONTHLY_NORMALS_SQL = f"""WITH t AS (
+  SELECT regexp_replace(file_path, '/[^/]*$', '') AS station, {_TEXT} AS text FROM reading_lines),
+v AS (SELECT station, left(text, 6) AS month, CAST(right(text, 2) AS INTEGER) AS x FROM t WHERE regexp_full_match(text, '[0-9]{{10}}')),
+normals AS (SELECT station, right(month, 2) AS m, avg(x) AS normal FROM v GROUP BY ALL)
+SELECT station, month, count(*) AS n, avg(x) AS mean, any_value(normal) AS normal
+FROM v JOIN normals USING (station) WHERE m = right(month, 2) GROUP BY station, month"""
+
+SECOND_FIELDS_OF_EVEN_IDS_SQL = f"""WITH {_SECOND},
+i AS (SELECT field, translate(split_part(text, chr(9), 1), '{_SRC_DIGITS}', '{_ASCII_DIGITS}') AS id FROM sf WHERE ok)
+SELECT DISTINCT field FROM i WHERE regexp_full_match(id, '[+-]?[0-9]+') AND try_cast(id AS INTEGER) % 2 = 0"""
+
+A_JOIN_B_SQL = f"""WITH {_SECOND}, p AS (SELECT DISTINCT file_name, split_part(text, chr(9), 1) AS id, field FROM sf WHERE ok)
+SELECT a.id, a.field AS a_value, b.field AS b_value FROM p a JOIN p b USING (id)
+WHERE a.file_name = 'A.txt' AND b.file_name = 'B.txt'"""
+
+CLASS_RANKING_SQL = f"""WITH {_SCORES}, kept AS (
+  SELECT *, rank() OVER (PARTITION BY file_path ORDER BY landed_at DESC NULLS LAST) AS delivery FROM v),
+one AS (SELECT * FROM kept WHERE delivery = 1 QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY line_id) = 1),
+t AS (SELECT file_path, name, CAST(sum(score) AS BIGINT) AS total FROM one WHERE score IS NOT NULL GROUP BY ALL)
+SELECT file_path, name, total, rank() OVER (PARTITION BY file_path ORDER BY total DESC) AS place FROM t"""
+
+MAILING_LIST_SQL = f"""WITH t AS (SELECT trim({_TEXT}, ' ') AS text, landed_at FROM address_lines WHERE line IS NOT NULL),
+p AS (SELECT split_part(text, '@', 1) AS box, string_split(translate(split_part(text, '@', 2), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+             'abcdefghijklmnopqrstuvwxyz'), '.') AS host, landed_at
+      FROM t WHERE len(string_split(text, '@')) = 2)
+SELECT box || '@' || array_to_string(host, '.') AS address, any_value(host[1]) AS provider, count(*) AS n,
+       min(landed_at) AS first_seen, max(landed_at) AS last_seen
+FROM p WHERE box <> '' AND len(host) >= 2 AND NOT list_contains(host, '') GROUP BY ALL"""
+
+TOKEN_WEIGHTS_SQL = f"""WITH {_TOKENS}, c AS (SELECT file_path, word, count(*) AS n FROM tok GROUP BY ALL)
+SELECT file_path, word, n * ln((SELECT count(DISTINCT file_path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight FROM c"""

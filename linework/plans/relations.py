@@ -11,13 +11,14 @@ Every set operation is one tagged aggregation (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.functions.numbers import strict_int
 from linework.functions.text import base_name, nth_tab_field, tab_field_count_at_least
 from linework.operators.relational import repeated_rows
 from linework.operators.sets import minus_by_source, source_flags
-from linework.plans.common import non_null_lines, output_dir, write_rejects
+from linework.plans.common import non_null_lines, output_dir, require_absent, write_rejects
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "relation_lines"
@@ -75,6 +76,7 @@ def select_second_field_job(spark: SparkSession, tables_dir: str, out_dir: str |
     no predicate).  Lines with fewer than two fields after dropping trailing
     empty ones are set aside in ``<out>_rejects``."""
     out = output_dir(spark, out_dir, "select_second_field")
+    require_absent(spark, out, out + "_rejects")
     fields = _second_field(spark, tables_dir)
     distinct = fields.where("_ok").select("field").distinct()
     write_text(distinct, out, ["field"], order_by=["field"])
@@ -148,3 +150,35 @@ def symmetric_difference_two_files(
     return flags.where(F.col("_l") != F.col("_r")).select(
         "line", F.when(F.col("_l"), F.lit(left)).otherwise(F.lit(right)).alias("file_name")
     )
+
+
+def second_field_where(spark: SparkSession, tables_dir: str, condition: Column) -> DataFrame:
+    """``field``: distinct second TAB fields of the lines that meet ``condition``,
+    which may use ``id``, the first field."""
+    fields = _second_field(spark, tables_dir).where("_ok").withColumn("id", nth_tab_field("text", 1))
+    return fields.where(condition).select("field").distinct()
+
+
+def second_field_of_even_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``field``: distinct second fields of the lines whose first is an even integer."""
+    return second_field_where(spark, tables_dir, strict_int("id") % 2 == 0)
+
+
+def join_files_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, left: str = "A.txt", right: str = "B.txt"
+) -> DataFrame:
+    """``(id, a_value, b_value)``: natural join of two relation files on their first field.
+
+    Repeated lines are removed before the join.  Lines with fewer than two
+    fields are set aside in ``<out>_rejects``.  Writes ``id TAB a_value TAB
+    b_value`` lines sorted by id.
+    """
+    out = output_dir(spark, out_dir, "join_files")
+    require_absent(spark, out, out + "_rejects")
+    rows = _second_field(spark, tables_dir).where(F.col("file_name").isin(left, right))
+    pairs = rows.where("_ok").select(nth_tab_field("text", 1).alias("id"), F.col("field"), "file_name").distinct()
+    of = lambda name, value: pairs.where(F.col("file_name") == name).select("id", F.col("field").alias(value))
+    joined = of(left, "a_value").join(of(right, "b_value"), "id")
+    write_text(joined, out, ["id", "a_value", "b_value"], order_by=["id", "a_value", "b_value"])
+    write_rejects(rows.where(~F.col("_ok")).select("line_id", "line"), out + "_rejects", "join files")
+    return read_text_fields(spark, out, "id string, a_value string, b_value string")

@@ -9,15 +9,15 @@ ordinary names.  Further fields are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linework.operators.joins import join_with_aggregate
 from linework.operators.parse import score_fields, valid_scores
 from linework.operators.relational import group_average
 from linework.operators.stats import exact_median
 from linework.plans import tables
-from linework.plans.common import lines, output_dir, write_rejects
+from linework.plans.common import lines, output_dir, require_absent, write_rejects
+from linework.session import materialize
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "score_lines"
@@ -47,6 +47,7 @@ def parse_score_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
     next to it in ``<out>_errors``; return the typed rows.  Together the two
     tables hold every line_id of the input once."""
     out = output_dir(spark, out_dir, "score_lines_typed")
+    require_absent(spark, out, out + "_errors")
     typed_scores(spark, tables_dir).write.mode("error").parquet(out)
     write_rejects(score_line_errors(spark, tables_dir), out + "_errors", "score lines")
     return spark.read.parquet(out)
@@ -61,6 +62,7 @@ def score_average_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     the job.  Writes ``name TAB average`` lines sorted by name.
     """
     out = output_dir(spark, out_dir, "score_average")
+    require_absent(spark, out, out + "_rejects")
     parsed = score_fields(lines(spark, tables_dir, TABLE))
     good = parsed.where(F.col("reason").isNull())
     averages = group_average(good, ["name"], "score", divisor=3)
@@ -116,12 +118,11 @@ def latest_delivery_rows(df: DataFrame) -> DataFrame:
     """The rows of each file's latest delivery, one per ``(file_path, line_no)``.
 
     The latest arrival per file is a small aggregate (one row per file)
-    joined back on ``file_path``: broadcast when its measured size allows,
-    so a hot file is never gathered into one task, and otherwise a shuffle
-    join that adaptive execution splits.
+    joined back on ``file_path``.  It is written once, so Spark knows its size
+    and chooses the join; a shuffle join splits the rows of a hot file.
     """
     latest = df.groupBy("file_path").agg(F.max("landed_at").alias("_latest"))
-    kept = join_with_aggregate(df, latest, ["file_path"]).where(F.col("landed_at").eqNullSafe(F.col("_latest")))
+    kept = df.join(materialize(latest, "latest-deliveries"), "file_path").where(F.col("landed_at").eqNullSafe(F.col("_latest")))
     first = F.min(F.struct("line_id", "line", "landed_at"))
     return kept.groupBy("file_path", "line_no").agg(first.alias("_r")).select(
         "file_path", "line_no", F.col("_r.line_id").alias("line_id"), "_r.line", "_r.landed_at"
@@ -145,3 +146,22 @@ def score_errors_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     and reason, to find bad deliveries."""
     errors = score_line_errors(spark, tables_dir)
     return errors.groupBy("file_path", "reason").agg(F.count(F.lit(1)).alias("n"))
+
+
+def class_ranking_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(file_path, name, total, place)``: names of each class file by total score.
+
+    A redelivered file counts once, in its latest delivery.  Equal totals share
+    a place.  Writes the ranking as Parquet and malformed lines to
+    ``<out>_rejects``.
+    """
+    out = output_dir(spark, out_dir, "class_ranking")
+    require_absent(spark, out, out + "_rejects")
+    parsed = score_fields(latest_delivery_rows(lines(spark, tables_dir, TABLE)).where(F.col("line").isNotNull()))
+    totals = parsed.where(F.col("reason").isNull()).groupBy("file_path", "name").agg(
+        F.sum(F.col("score").cast("bigint")).alias("total")
+    )
+    place = F.rank().over(Window.partitionBy("file_path").orderBy(F.col("total").desc()))
+    totals.withColumn("place", place.cast("bigint")).write.mode("error").parquet(out)
+    write_rejects(parsed.where(F.col("reason").isNotNull()).select("line_id", "reason"), out + "_rejects", "class ranking")
+    return spark.read.parquet(out)

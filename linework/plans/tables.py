@@ -92,6 +92,19 @@ def commit_version(spark: SparkSession, table: str, parts: dict[str, DataFrame])
     return n
 
 
+def unused_version(spark: SparkSession, table: str) -> int:
+    """A number above those of all versions, committed or not."""
+    fs, root = _fs(spark, table)
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    return 1 + max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
+
+
 def publish(spark: SparkSession, table: str, n: int) -> None:
     """Make version ``n`` visible: write its marker after all its parts."""
     fs, p = _fs(spark, f"{version_dir(table, n)}/{MARKER}")

@@ -31,12 +31,6 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/linework/{name}-{uuid.uuid4().hex}"
 
 
-def min_partitions(spark: SparkSession) -> int:
-    """The parallelism a scan should at least reach: the default parallelism
-    of the cluster (total executor cores)."""
-    return spark.sparkContext.defaultParallelism
-
-
 def ship_code() -> None:
     """Make the library's Python code available to Python workers.
 

@@ -3,7 +3,8 @@
 Uses Spark's built-in XML data source, which escapes text, so content such
 as ``p<q & é`` survives a round trip.  Each part file is a complete document
 ``<root><row><col>..</col>..</row>..</root>``.  An XML document cannot hold
-control characters such as U+0001; such text fails the write.
+control characters such as U+0001; each is written as U+FFFD, the
+replacement character, so one such line doesn't stop an export.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Everything outside XML 1.0's characters.  Lone surrogates can't occur in UTF-8.
+_NOT_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\uFFFE\uFFFF]"
+
+
 def write_xml(
     df: DataFrame,
     path: str,
@@ -31,6 +36,8 @@ def write_xml(
     adds a unique tie-break so that rows sharing one key value are spread
     over several range partitions instead of one.
     """
+    texts = {name: F.regexp_replace(name, _NOT_XML, "\ufffd") for name, kind in df.dtypes if kind == "string"}
+    df = df.withColumns(texts)
     if order_by:
         df = df.orderBy(*order_by, *([F.monotonically_increasing_id()] if ties else []))
     (

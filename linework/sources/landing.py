@@ -21,8 +21,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from linework.session import min_partitions
-
 LANDING_SCHEMA = StructType(
     [
         StructField("line_id", LongType()),
@@ -36,34 +34,17 @@ LANDING_SCHEMA = StructType(
 ADDRESS_SCHEMA = StructType([f for f in LANDING_SCHEMA.fields if f.name != "line_id"])
 
 
-def _spread(spark: SparkSession, df: DataFrame, spread: bool) -> DataFrame:
-    # A landing table is normally many files and row groups, so the scan is
-    # already wide.  A table stored as one unsplittable row group runs every
-    # later narrow step in a single task; ``spread=True`` deals it over the
-    # cluster first, which pays only when the per-row work is heavy.  On big
-    # inputs the branch is never taken.
-    if spread:
-        want = min_partitions(spark)
-        if df.rdd.getNumPartitions() < want:
-            return df.repartition(want)
-    return df
-
-
-def read_landing(
-    spark: SparkSession, path: str, schema: StructType = LANDING_SCHEMA, spread: bool = False
-) -> DataFrame:
+def read_landing(spark: SparkSession, path: str, schema: StructType = LANDING_SCHEMA) -> DataFrame:
     """Read a landing table stored as Parquet with an explicit schema."""
-    return _spread(spark, spark.read.schema(schema).parquet(path), spread)
+    return spark.read.schema(schema).parquet(path)
 
 
-def read_address_lines(spark: SparkSession, path: str, spread: bool = False) -> DataFrame:
+def read_address_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read the address landing table, which carries no ``line_id``."""
-    return read_landing(spark, path, ADDRESS_SCHEMA, spread)
+    return read_landing(spark, path, ADDRESS_SCHEMA)
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read landing table ``name`` from a folder holding ``<name>.parquet``."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if name == "address_lines":
-        return read_address_lines(spark, path, spread)
-    return read_landing(spark, path, spread=spread)
+    return read_address_lines(spark, path) if name == "address_lines" else read_landing(spark, path)

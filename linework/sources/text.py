@@ -43,20 +43,30 @@ def scan_lines_with_file(spark: SparkSession, paths: str | Sequence[str]) -> Dat
 def scan_lines_with_offset(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines keyed by their zero-based byte offset, ``(byte_offset, line)``.
 
-    Lines are split on LF only so that a CR is counted in the offset, and
-    the CR is then removed from the text.  Within each file split a running
-    sum over the scan order gives the local offset; the total of the file's
-    earlier splits is added to it.
+    The lines are those of :func:`scan_lines`.  The files are split on LF, so
+    that every CR is counted, and then at CRs inside a line.  Within each file
+    split a running sum over the scan order gives the local offset; the total
+    of the file's earlier splits is added to it.  A byte-order mark belongs to
+    the first line, at offset 0, and moves all others by its three bytes.
     """
     raw = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
         F.col("value").alias("_raw"),
         F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_size").alias("_bytes"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
     )
     sized = raw.withColumn("_size", F.octet_length("_raw") + 1)
-    out = exclusive_running_sum(sized, ["_file"], "_split", ["_pos"], "_size", "byte_offset")
-    return out.select("byte_offset", line_text("_raw").alias("line"))
+    # Spark drops the mark, so the lines of such a file are shorter than the file.
+    marked = sized.groupBy("_file").agg((F.sum("_size") < F.max("_bytes")).alias("_marked"))
+    placed = exclusive_running_sum(sized, ["_file"], "_split", ["_pos"], "_size", "_start").join(marked, "_file")
+    parts = placed.withColumn("_parts", F.split("_raw", r"\r(?!\z)", -1)).select(
+        "*", F.posexplode("_parts").alias("_i", "_part")
+    )
+    before = F.aggregate(F.slice("_parts", 1, F.col("_i")), F.lit(0), lambda a, x: a + F.octet_length(x) + 1)
+    start = F.col("_start") + before
+    offset = F.when(F.col("_marked") & (start > 0), start + 3).otherwise(start)
+    return parts.select(offset.alias("byte_offset"), line_text("_part").alias("line"))
 
 
 def scan_delimited(

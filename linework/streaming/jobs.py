@@ -7,6 +7,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,30 +28,41 @@ from linework.session import fresh_dir, ship_code
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _snapshot_writer(path: str, partition_by: str | None = None, keep=None):
+def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None, keep=None):
     """foreachBatch function publishing the batch's complete result as a new
-    committed version ``v=<batch id>`` of the result table (see
-    :mod:`linework.plans.tables`), so readers always see a whole result.
-
-    A replayed batch rewrites its own version.  Versions written earlier by
-    this same query run are removed, except the previous one, which readers
-    may still be reading.
+    committed version of the result table (see :mod:`linework.plans.tables`),
+    so readers always see a whole result.
+
+    Every attempt writes a version of its own, numbered after all others, and
+    marks it with the query's and the batch's id.  A replayed batch whose
+    version was published is skipped; one that failed midway leaves the last
+    result in place.  A query that starts anew, from an empty checkpoint, has
+    another id, and its results follow the old ones.  Versions that this run
+    made are removed, except the last two, which readers may still be reading.
     """
     made: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        mark = f"_BATCH-{query}-{batch_id}"
+        last = tables.latest_version(spark, path)
+        if last is not None and tables.path_exists(spark, f"{tables.version_dir(path, last)}/{mark}"):
+            return
         rows = batch if keep is None else keep(batch)
-        w = rows.write.mode("overwrite")
+        version = tables.unused_version(spark, path)
+        folder = tables.version_dir(path, version)
+        w = rows.write
         if partition_by:
+            # Few tasks hold each value, so each folder gets few files.
+            w = rows.repartitionByRange(partition_by, *(c for c in rows.columns if c != partition_by)).write
             w = w.partitionBy(partition_by)
-        w.parquet(f"{tables.version_dir(path, batch_id)}/data")
-        tables.publish(spark, path, batch_id)
-        for old in made[:-1]:
-            tables.remove_version(spark, path, old)
-        del made[:-1]
-        if batch_id not in made:
-            made.append(batch_id)
+        w.parquet(f"{folder}/data")
+        tables.touch(spark, f"{folder}/{mark}")
+        tables.publish(spark, path, version)
+        made.append(version)
+        while len(made) > 2:
+            tables.remove_version(spark, path, made.pop(0))
 
     return write
 
@@ -59,7 +71,7 @@ def _complete(df: DataFrame, result: str, checkpoint: str, trigger: dict | None,
               partition_by: str | None = None) -> StreamingQuery:
     return (
         df.writeStream.outputMode("complete")
-        .foreachBatch(_snapshot_writer(result, partition_by))
+        .foreachBatch(_snapshot_writer(result, checkpoint, partition_by))
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(**(trigger or DEFAULT_TRIGGER))
@@ -238,7 +250,7 @@ def minus_b_file_stream(
         line_text("line").alias("line"), (base_name("file_path") == excluded).alias("in_b")
     )
     flags = rel.groupBy("line").agg(F.max("in_b").alias("in_b"))
-    write = _snapshot_writer(result, keep=lambda b: b.where(~F.col("in_b")).select("line"))
+    write = _snapshot_writer(result, checkpoint, keep=lambda b: b.where(~F.col("in_b")).select("line"))
     return (
         flags.writeStream.outputMode("complete")
         .foreachBatch(write)

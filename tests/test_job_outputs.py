@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from linework.plans import free_text, scores
+from linework.plans import free_text, readings, relations, scores
 from linework.session import fresh_dir
 from linework.sources.landing import read_table
 
@@ -31,3 +31,11 @@ def test_exporting_job_refuses_an_existing_output_folder(spark, small):
     free_text.word_count_job(spark, small, out)
     with pytest.raises(Exception, match="already exists"):
         free_text.word_count_job(spark, small, out)
+
+
+@pytest.mark.parametrize("job", [scores.score_average_job, readings.yearly_max_reading_job, relations.select_second_field_job])
+def test_job_writes_nothing_if_its_rejects_exist(spark, small, tmp_path, job):
+    (tmp_path / "out_rejects").mkdir()
+    with pytest.raises(FileExistsError):
+        job(spark, small, f"{tmp_path}/out")
+    assert not (tmp_path / "out").exists()

@@ -149,3 +149,8 @@ def test_writers_accept_empty_input(spark):
     xml = fresh_dir(spark, "empty_xml")
     write_xml(empty, xml, order_by=["word"])
     assert read_xml(spark, xml, "word string, n bigint").count() == 0
+
+
+def test_xml_replaces_characters_that_it_cannot_hold(spark, tmp_path):
+    write_xml(spark.createDataFrame([("a\x01b\x0bc\td",)], "content string"), f"{tmp_path}/x")
+    assert read_xml(spark, f"{tmp_path}/x", "content string").first().content == "a\ufffdb\ufffdc\td"

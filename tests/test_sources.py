@@ -73,3 +73,13 @@ def test_scan_delimited_and_fixed_width_error_modes(spark):
     spec = [("yr", 1, 4, "string"), ("whole", 1, None, "int"), ("reading", 9, 2, "int")]
     got = sorted(tuple(r) for r in scan_fixed_width(spark, f, spec, on_error="drop").select("yr", "whole", "reading").collect())
     assert got == [("2014", 2014010130, 30), ("2014", 2014123105, 5), ("2015", 2015060122, 22)]
+
+
+def test_offsets_count_byte_order_marks_and_lone_carriage_returns(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes("\ufeffabc\nd\re\r\né\n\nx".encode())
+    (tmp_path / "b.txt").write_bytes(b"abc\rd\n\r\ny\r")
+    rows = {n: sorted(tuple(r) for r in scan_lines_with_offset(spark, f"{tmp_path}/{n}.txt").collect()) for n in "ab"}
+    assert rows["a"] == [(0, "abc"), (7, "d"), (9, "e"), (12, "é"), (15, ""), (16, "x")]
+    assert rows["b"] == [(0, "abc"), (4, "d"), (6, ""), (8, "y")]
+    for n in "ab":
+        assert sorted(line for _, line in rows[n]) == sorted(r.line for r in scan_lines(spark, f"{tmp_path}/{n}.txt").collect())
