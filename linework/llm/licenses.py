@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linework.session import materialize
+
 #: Short notices by SPDX identifier, one for each line.
 TEMPLATES = """
 MIT | Released under the MIT License
@@ -96,6 +98,8 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
         F.regexp_extract(path, "([^/]*)$", 1).rlike(LICENSE_FILE).alias("is_license"),
         F.when(F.col(text_col).rlike(CUE), F.filter(F.split(text_col, "\r?\n"), lambda line: line.rlike(CUE))).alias("lines"),
     )
+    # The texts are read once; what is left of them is small.
+    slim = materialize(slim, "license-lines")
     stated = slim.where("lines is not null").select("id", "folder", "is_license", F.explode("lines").alias("statement"))
     known = stated.join(score_statements(stated), "statement")
     own = _best(known, ["id"])
