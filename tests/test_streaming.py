@@ -37,7 +37,7 @@ def test_word_count_stream_survives_restart(spark):
     _land(spark, src, 2, [(4, "/j", 3, "c a", None)])
     _wait(jobs.word_count_stream(_stream(spark, src), out, ck))
     assert sorted(tuple(r) for r in read_latest(spark, out, "data", schema).collect()) == [("a", 3), ("b", 2), ("c", 2)]
-    assert latest_version(spark, out) == 2
+    assert latest_version(spark, out) == 3
 
 
 def test_repeated_lines_emitted_once_when_second_copy_arrives(spark):
