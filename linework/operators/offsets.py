@@ -23,51 +23,53 @@ from linework.functions.text import utf8_length
 BLOCK_BITS = 16
 
 
-def exclusive_running_sum(
-    df: DataFrame,
-    group_cols: list[str],
-    block_col: str,
-    order_cols: list[str],
-    value_col: str,
-    out_col: str,
+def exclusive_running_sums(
+    df: DataFrame, group_cols: list[str], block_col: str, order_cols: list[str], sums: dict[str, str]
 ) -> DataFrame:
-    """Add ``out_col``: the sum of ``value_col`` over the rows of the same
-    group that come earlier in (``block_col``, ``order_cols``) order.
+    """Add, for each ``value column: new column`` of ``sums``, the sum of the
+    value over the rows of the same group that come earlier in
+    (``block_col``, ``order_cols``) order.
 
     ``block_col`` must be a coarse, order-preserving bucket of the order
     within the group; each (group, block) is one window partition.  Rows that
     tie on every order column count each other (use a unique order).
     """
     part = group_cols + [block_col]
+    values = list(enumerate(sums))
     w_local = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    local = df.repartition(*part).withColumn("_local", F.coalesce(F.sum(value_col).over(w_local), F.lit(0)))
+    local = df.repartition(*part).withColumns(
+        {f"_local{i}": F.coalesce(F.sum(v).over(w_local), F.lit(0)) for i, v in values}
+    )
     # Block totals come from a partial aggregation of the input, which
     # shrinks each block to one row before any shuffle.
+    w_blocks = Window.partitionBy(*group_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
     bases = (
         df.groupBy(*part)
-        .agg(F.sum(value_col).alias("_block_total"))
-        .withColumn(
-            "_base",
-            F.coalesce(
-                F.sum("_block_total").over(
-                    Window.partitionBy(*group_cols).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
+        .agg(*[F.sum(v).alias(f"_total{i}") for i, v in values])
+        .select(
+            *[F.col(c).alias(f"_k{i}") for i, c in enumerate(part)],
+            *[F.sum(f"_total{i}").over(w_blocks).alias(f"_base{i}") for i, _ in values],
         )
-        .select(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(part)], "_base")
     )
     cond = None
     for i, c in enumerate(part):
         eq = F.col(c).eqNullSafe(F.col(f"_k{i}"))
         cond = eq if cond is None else cond & eq
+    placed = {sums[v]: (F.col(f"_local{i}") + F.coalesce(F.col(f"_base{i}"), F.lit(0))).cast("bigint") for i, v in values}
     return (
         local.join(bases, cond, "left")
-        .withColumn(out_col, (F.col("_local") + F.coalesce(F.col("_base"), F.lit(0))).cast("bigint"))
-        .drop("_local", "_base", *[f"_k{i}" for i in range(len(part))])
+        .withColumns(placed)
+        .drop(*[f"_{x}{i}" for x in ("local", "base") for i, _ in values], *[f"_k{i}" for i in range(len(part))])
     )
 
 
+def exclusive_running_sum(
+    df: DataFrame, group_cols: list[str], block_col: str, order_cols: list[str], value_col: str, out_col: str
+) -> DataFrame:
+    """:func:`exclusive_running_sums` of one column."""
+    return exclusive_running_sums(df, group_cols, block_col, order_cols, {value_col: out_col})
+
+
 def line_byte_offsets(
     df: DataFrame,
     file_col: str = "file_path",

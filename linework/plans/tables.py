@@ -92,6 +92,12 @@ def commit_version(spark: SparkSession, table: str, parts: dict[str, DataFrame])
     return n
 
 
+def listing(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)]
+
+
 def unused_version(spark: SparkSession, table: str) -> int:
     """A number above those of all versions, committed or not."""
     fs, root = _fs(spark, table)

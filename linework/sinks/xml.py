@@ -49,7 +49,7 @@ def write_xml(
     )
 
 
-def read_xml(spark: SparkSession, path: str, schema: StructType | str, row_tag: str = "data") -> DataFrame:
+def read_xml(spark: SparkSession, path: str | list[str], schema: StructType | str, row_tag: str = "data") -> DataFrame:
     """Read XML written by :func:`write_xml` with an explicit schema, keeping
     surrounding spaces of text values."""
     return (

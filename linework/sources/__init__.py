@@ -13,6 +13,7 @@ from linework.sources.text import (
     scan_lines,
     scan_lines_with_file,
     scan_lines_with_offset,
+    scan_numbered_lines,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "scan_lines",
     "scan_lines_with_file",
     "scan_lines_with_offset",
+    "scan_numbered_lines",
 ]

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import line_text
-from linework.operators.offsets import exclusive_running_sum
+from linework.operators.offsets import exclusive_running_sums
 from linework.operators.parse import parse_delimited, parse_fixed_width
 
 
@@ -21,6 +21,11 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
+def _decoded(name: str) -> Column:
+    """A file name of Spark's metadata, which is URL-encoded; a literal '+' stays."""
+    return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
+
+
 def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row ``line`` per line of a file, or of every file of a folder.
 
@@ -32,22 +37,21 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def scan_lines_with_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines with the base name of their file, ``(line, file_name)``."""
-    name = F.col("_metadata.file_name")
-    # The metadata name is URL-encoded; a literal '+' must survive decoding.
-    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     return spark.read.text(_paths(paths)).select(
-        F.col("value").alias("line"), decoded.alias("file_name")
+        F.col("value").alias("line"), _decoded("_metadata.file_name").alias("file_name")
     )
 
 
-def scan_lines_with_offset(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines keyed by their zero-based byte offset, ``(byte_offset, line)``.
+def scan_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines with their place, ``(file_path, line_no, byte_offset, line)``.
 
-    The lines are those of :func:`scan_lines`.  The files are split on LF, so
-    that every CR is counted, and then at CRs inside a line.  Within each file
-    split a running sum over the scan order gives the local offset; the total
-    of the file's earlier splits is added to it.  A byte-order mark belongs to
-    the first line, at offset 0, and moves all others by its three bytes.
+    The lines are those of :func:`scan_lines`, numbered from 0 in each file.
+    The files are split on LF, so that every CR is counted, and then at CRs
+    inside a line; a stretch without any LF has to fit into one row.  Within
+    each file split, running sums over the scan order give the local number
+    and offset; the totals of the file's earlier splits are added to them.  A
+    byte-order mark belongs to the first line, at offset 0, and moves all
+    others by its three bytes.
     """
     raw = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
         F.col("value").alias("_raw"),
@@ -56,17 +60,28 @@ def scan_lines_with_offset(spark: SparkSession, paths: str | Sequence[str]) -> D
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    sized = raw.withColumn("_size", F.octet_length("_raw") + 1)
+    pieces = F.split("_raw", r"\r(?!\z)", -1)
+    sized = raw.withColumns({"_size": F.octet_length("_raw") + 1, "_count": F.size(pieces)})
     # Spark drops the mark, so the lines of such a file are shorter than the file.
     marked = sized.groupBy("_file").agg((F.sum("_size") < F.max("_bytes")).alias("_marked"))
-    placed = exclusive_running_sum(sized, ["_file"], "_split", ["_pos"], "_size", "_start").join(marked, "_file")
-    parts = placed.withColumn("_parts", F.split("_raw", r"\r(?!\z)", -1)).select(
-        "*", F.posexplode("_parts").alias("_i", "_part")
-    )
+    sums = {"_size": "_start", "_count": "_first"}
+    placed = exclusive_running_sums(sized, ["_file"], "_split", ["_pos"], sums).join(marked, "_file")
+    parts = placed.withColumn("_parts", pieces).select("*", F.posexplode("_parts").alias("_i", "_part"))
     before = F.aggregate(F.slice("_parts", 1, F.col("_i")), F.lit(0), lambda a, x: a + F.octet_length(x) + 1)
     start = F.col("_start") + before
     offset = F.when(F.col("_marked") & (start > 0), start + 3).otherwise(start)
-    return parts.select(offset.alias("byte_offset"), line_text("_part").alias("line"))
+    return parts.select(
+        _decoded("_file").alias("file_path"),
+        (F.col("_first") + F.col("_i")).alias("line_no"),
+        offset.alias("byte_offset"),
+        line_text("_part").alias("line"),
+    )
+
+
+def scan_lines_with_offset(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines keyed by their zero-based byte offset, ``(byte_offset, line)``;
+    see :func:`scan_numbered_lines`."""
+    return scan_numbered_lines(spark, paths).select("byte_offset", "line")
 
 
 def scan_delimited(

@@ -11,7 +11,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -23,12 +23,19 @@ from linework.operators.text import PROVIDER_RULES
 from linework.operators.tokens import explode_tokens, word_count
 from linework.plans import tables
 from linework.plans.exports import text_to_xml
-from linework.session import fresh_dir, ship_code
+from linework.session import materialize, ship_code
+from linework.sinks.xml import read_xml
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None, keep=None):
+def _batch_mark(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name of the file that marks a result as that of one batch of one query."""
+    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"_BATCH-{query}-{batch_id}"
+
+
+def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None, keep=None, merge=None):
     """foreachBatch function publishing the batch's complete result as a new
     committed version of the result table (see :mod:`linework.plans.tables`),
     so readers always see a whole result.
@@ -39,17 +46,26 @@ def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None
     result in place.  A query that starts anew, from an empty checkpoint, has
     another id, and its results follow the old ones.  Versions that this run
     made are removed, except the last two, which readers may still be reading.
+
+    ``keep(batch)`` gives the rows to publish.  For batches that don't hold the
+    complete result, ``merge(batch, before)`` gives them from the result of
+    the query's batch before, None for its first one.
     """
     made: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-        mark = f"_BATCH-{query}-{batch_id}"
+        mark = _batch_mark(spark, checkpoint, batch_id)
         last = tables.latest_version(spark, path)
         if last is not None and tables.path_exists(spark, f"{tables.version_dir(path, last)}/{mark}"):
             return
         rows = batch if keep is None else keep(batch)
+        if merge is not None:
+            before = None
+            if batch_id:
+                require_batch(spark, path, last, _batch_mark(spark, checkpoint, batch_id - 1))
+                before = spark.read.parquet(f"{tables.version_dir(path, last)}/data")
+            rows = merge(batch, before)
         version = tables.unused_version(spark, path)
         folder = tables.version_dir(path, version)
         w = rows.write
@@ -67,6 +83,12 @@ def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None
     return write
 
 
+def require_batch(spark: SparkSession, path: str, last: int | None, mark: str) -> None:
+    """Fail unless ``last`` is the version of ``path`` that the batch before made."""
+    if last is None or not tables.path_exists(spark, f"{tables.version_dir(path, last)}/{mark}"):
+        raise RuntimeError(f"{path} doesn't hold the result of this query's batch before")
+
+
 def _complete(df: DataFrame, result: str, checkpoint: str, trigger: dict | None, name: str,
               partition_by: str | None = None) -> StreamingQuery:
     return (
@@ -315,52 +337,107 @@ def late_reading_max_stream(
     return _append(agg, out, checkpoint, trigger, "late_reading_max_stream")
 
 
+def daily_reading_max_stream(
+    stream: DataFrame, result: str, checkpoint: str, trigger: dict | None = None, days: int = 2
+) -> StreamingQuery:
+    """Running ``(day, max_reading, n)`` by the readings' own date, ``yyyyMMdd``,
+    without those that arrive late.
+
+    A reading is late if its date is more than ``days`` days before the latest
+    date of all earlier batches.  Unlike :func:`late_reading_max_stream`, whose
+    watermark moves when Spark decides, this depends on the batches alone, and
+    days that are still open are part of the result.  Only exact ``yyyyMMddTT``
+    lines of a real date count.
+    """
+    f = reading_fields(stream.where(F.col("line").isNotNull())).where(F.col("exact"))
+    day = F.substring("text", 1, 8)
+    date = lambda c: F.to_date(F.try_to_timestamp(c, F.lit("yyyyMMdd")))
+    readings = f.select(day.alias("day"), "reading").where(date(day).isNotNull())
+
+    def merge(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        # The latest date is never late, so the result before holds it.
+        latest = None if before is None else before.agg(F.max("day")).first()[0]
+        if latest is not None:
+            batch = batch.where(date(F.col("day")) >= F.date_sub(date(F.lit(latest)), days))
+        new = batch.groupBy("day").agg(F.max("reading").alias("max_reading"), F.count(F.lit(1)).alias("n"))
+        if before is None:
+            return new
+        both = before.unionByName(new).groupBy("day")
+        return both.agg(F.max("max_reading").alias("max_reading"), F.sum("n").alias("n"))
+
+    return (
+        readings.writeStream.foreachBatch(_snapshot_writer(result, checkpoint, merge=merge))
+        .option("checkpointLocation", checkpoint)
+        .queryName("daily_reading_max_stream")
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
+
+
 _POSITIONS_SCHEMA = "file_path string, line_no bigint, line_id bigint, size bigint"
+_RECORDS_SCHEMA = "batch bigint, file_path string, line_no bigint, key bigint, line string"
 
 
-def record_xml_stream(
-    stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, positions: str | None = None
-) -> StreamingQuery:
-    """Export each micro-batch of newly landed comma-separated files to XML,
-    one document folder per batch (``batch=<id>``), with the records of the
-    batch XML export.
-
-    Byte offsets need every earlier line of a file.  The sizes of the lines
-    seen so far are kept per ``(file_path, line_no)`` in an insert-only
-    table (``positions``, by default ``<out>/_positions``), one committed
-    version per batch, so a batch holding later lines of a file, or a
-    redelivery, is placed after the lines that arrived before it; of several
-    copies of a position the earliest (smallest ``line_id``) counts.  A line
-    arriving after later lines of its file were exported cannot move them:
-    exports are append-only.  A replayed batch rewrites its own folder and
-    its own positions version.
+def record_xml_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Export newly landed comma-separated files to XML, one output per
+    micro-batch, with the records of the batch XML export in any order of arrival.
+
+    A record's key is its byte offset, which needs every earlier line of its
+    file.  So a late line, or an earlier copy of a line (smaller ``line_id``),
+    moves records that were exported before: the outputs of their batches are
+    written again with the right keys.
+
+    ``out`` is a stored table (see :mod:`linework.plans.tables`).  The version
+    of a batch holds its XML (``xml-<batch>``), that of the batches it
+    corrects, the records behind them, and the sizes of its lines.
+    :func:`read_record_xml` reads the newest output of every batch.  A replayed
+    batch that was published is skipped.  Other files than the batch's are
+    left alone, but their sizes and keys are scanned.
     """
-    positions = positions or f"{out.rstrip('/')}/_positions"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Only versions of earlier batches: a replayed batch sees exactly
-        # what its first attempt saw.
-        earlier = [v for v in tables.committed_versions(spark, positions) if v < batch_id]
-        known = tables.read_versions(spark, positions, "data", _POSITIONS_SCHEMA, earlier)
+        mark = _batch_mark(spark, checkpoint, batch_id)
+        last = tables.latest_version(spark, out)
+        if last is not None and tables.path_exists(spark, f"{tables.version_dir(out, last)}/{mark}"):
+            return
+        if batch_id:
+            require_batch(spark, out, last, _batch_mark(spark, checkpoint, batch_id - 1))
+        elif last is not None:
+            raise FileExistsError(f"{out} holds the records of another query")
+        version = tables.unused_version(spark, out)
+        folder = tables.version_dir(out, version)
+
         size = F.octet_length(F.coalesce(F.col("line"), F.lit(""))) + 1
-        incoming = batch.groupBy("file_path", "line_no").agg(
-            F.min(F.struct("line_id", size.alias("size"))).alias("_p")
-        ).select("file_path", "line_no", "_p.line_id", "_p.size")
-        new = incoming.join(known.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti")
-        touched = incoming.select("file_path").distinct()
-        file_positions = known.join(touched, "file_path", "left_semi").unionByName(new)
-        # Materialized once: the running sum reads it twice.
-        staged = fresh_dir(spark, "record_positions")
-        file_positions.write.parquet(staged)
-        placed = spark.read.schema(_POSITIONS_SCHEMA).parquet(staged).withColumn(
-            "_block", F.shiftright(F.col("line_no"), 16)
-        )
-        offsets = exclusive_running_sum(placed, ["file_path"], "_block", ["line_no"], "size", "byte_offset")
-        rows = batch.join(offsets.select("file_path", "line_no", "byte_offset"), ["file_path", "line_no"])
-        text_to_xml(rows, "byte_offset", "line", f"{out}/batch={batch_id}", mode="overwrite")
-        new.write.mode("overwrite").parquet(f"{tables.version_dir(positions, batch_id)}/data")
-        tables.publish(spark, positions, batch_id)
+        first = F.min(F.struct("line_id", "size")).alias("p")
+        place = ["file_path", "line_no"]
+        lines = batch.select(*place, "line_id", size.cast("bigint").alias("size"))
+        lines = lines.groupBy(*place).agg(first).select(*place, "p.*")
+        known = tables.read_all_versions(spark, out, "positions", _POSITIONS_SCHEMA)
+        lines.write.parquet(f"{folder}/positions")
+        lines = spark.read.schema(_POSITIONS_SCHEMA).parquet(f"{folder}/positions")
+        touched = known.join(lines.select("file_path").distinct(), "file_path", "left_semi")
+        sizes = touched.unionByName(lines).groupBy(*place).agg(first).select(*place, "p.size")
+        sizes = sizes.withColumn("_block", F.shiftright("line_no", 16))
+        offsets = exclusive_running_sum(sizes, ["file_path"], "_block", ["line_no"], "size", "byte_offset")
+        offsets = materialize(offsets.select(*place, "byte_offset"), "record-offsets")
+
+        def export(records: DataFrame, number: int) -> None:
+            records.write.parquet(f"{folder}/records-{number}")
+            records = spark.read.schema(_RECORDS_SCHEMA).parquet(f"{folder}/records-{number}")
+            text_to_xml(records, "key", "line", f"{folder}/xml-{number}")
+
+        earlier = _newest_outputs(spark, out, "records")
+        new = batch.where(F.contains("line", F.lit(" "))).join(offsets, place)
+        export(new.select(F.lit(batch_id).cast("bigint").alias("batch"), *place, F.col("byte_offset").alias("key"), "line"), batch_id)
+        if earlier:
+            records = spark.read.schema(_RECORDS_SCHEMA).parquet(*earlier.values())
+            moved = records.join(offsets, place).where("key <> byte_offset").select("batch").distinct()
+            for (number,) in moved.collect():
+                old = spark.read.schema(_RECORDS_SCHEMA).parquet(earlier[number]).join(offsets, place, "left")
+                export(old.select("batch", *place, F.coalesce("byte_offset", "key").alias("key"), "line"), number)
+        tables.touch(spark, f"{folder}/{mark}")
+        tables.publish(spark, out, version)
 
     return (
         stream.writeStream.foreachBatch(write)
@@ -369,3 +446,21 @@ def record_xml_stream(
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .start()
     )
+
+
+def _newest_outputs(spark: SparkSession, out: str, kind: str) -> dict[int, str]:
+    """The newest committed folder ``<kind>-<batch>`` of every batch."""
+    found = {}
+    for version in tables.committed_versions(spark, out):
+        folder = tables.version_dir(out, version)
+        for name in tables.listing(spark, folder):
+            if name.startswith(f"{kind}-"):
+                found[int(name.removeprefix(f"{kind}-"))] = f"{folder}/{name}"
+    return found
+
+
+def read_record_xml(spark: SparkSession, out: str) -> DataFrame:
+    """``(key, content)`` of all records that :func:`record_xml_stream` exported."""
+    schema = "key bigint, content string"
+    folders = list(_newest_outputs(spark, out, "xml").values())
+    return read_xml(spark, folders, schema) if folders else spark.createDataFrame([], schema)

@@ -14,6 +14,7 @@ from linework.sources.text import (
     scan_lines,
     scan_lines_with_file,
     scan_lines_with_offset,
+    scan_numbered_lines,
 )
 
 
@@ -83,3 +84,13 @@ def test_offsets_count_byte_order_marks_and_lone_carriage_returns(spark, tmp_pat
     assert rows["b"] == [(0, "abc"), (4, "d"), (6, ""), (8, "y")]
     for n in "ab":
         assert sorted(line for _, line in rows[n]) == sorted(r.line for r in scan_lines(spark, f"{tmp_path}/{n}.txt").collect())
+
+
+def test_numbered_lines_of_files_with_all_line_ends(spark, tmp_path):
+    (tmp_path / "a b.txt").write_bytes("﻿x\r\r\né\r\n\ny".encode())
+    (tmp_path / "c.txt").write_bytes("﻿one\rtwo\r\rthree\r".encode())
+    got = sorted((r.file_path.rsplit("/")[-1], r.line_no, r.byte_offset, r.line) for r in scan_numbered_lines(spark, str(tmp_path)).collect())
+    assert got == [
+        ("a b.txt", 0, 0, "x"), ("a b.txt", 1, 5, ""), ("a b.txt", 2, 7, "é"), ("a b.txt", 3, 11, ""), ("a b.txt", 4, 12, "y"),
+        ("c.txt", 0, 0, "one"), ("c.txt", 1, 7, "two"), ("c.txt", 2, 11, ""), ("c.txt", 3, 12, "three"),
+    ]

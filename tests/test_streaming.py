@@ -84,8 +84,6 @@ def test_late_readings_beyond_the_watermark_are_dropped(spark):
 
 
 def test_record_xml_stream_places_later_lines_after_earlier_batches(spark):
-    from linework.sinks.xml import read_xml
-
     src, out, ck = fresh_dir(spark, "x_src"), fresh_dir(spark, "x_out"), fresh_dir(spark, "x_ck")
     # Comma-separated lines made up for the test; the file grows over two
     # batches, then is delivered again whole.
@@ -94,6 +92,33 @@ def test_record_xml_stream_places_later_lines_after_earlier_batches(spark):
     _land(spark, src, 2, [(5, "/r/e.csv", 0, "a b,1", 3), (6, "/r/e.csv", 1, "nospace,2", 3),
                           (7, "/r/e.csv", 2, "c,d e\r", 3), (8, "/r/e.csv", 3, ", x", 3)])
     _wait(jobs.record_xml_stream(_stream(spark, src), out, ck))
-    got = sorted(tuple(r) for r in read_xml(spark, out, "key bigint, content string").select("key", "content").collect())
+    got = sorted(tuple(r) for r in jobs.read_record_xml(spark, out).collect())
     # Offsets 0, 6, 16 (the CR counts) and 23, once per delivered copy.
     assert got == sorted([(0, "a b"), (16, "c"), (23, ""), (0, "a b"), (16, "c"), (23, "")])
+
+
+def test_record_xml_stream_corrects_keys_that_later_rows_move(spark):
+    src, out, ck = fresh_dir(spark, "k_src"), fresh_dir(spark, "k_out"), fresh_dir(spark, "k_ck")
+    # Lines made up for the test.  The first line of /r/e.csv arrives last, and
+    # an earlier copy of its second line is longer.
+    _land(spark, src, 0, [(2, "/r/e.csv", 1, "b b,1", 1), (3, "/r/e.csv", 2, "c c,2", 1), (9, "/r/f.csv", 0, "f f", 1)])
+    _wait(jobs.record_xml_stream(_stream(spark, src), out, ck))
+    assert sorted(tuple(r) for r in jobs.read_record_xml(spark, out).collect()) == [(0, "b b"), (0, "f f"), (6, "c c")]
+    _land(spark, src, 1, [(4, "/r/e.csv", 0, "x", 2)])
+    _wait(jobs.record_xml_stream(_stream(spark, src), out, ck))
+    assert sorted(tuple(r) for r in jobs.read_record_xml(spark, out).collect()) == [(0, "f f"), (2, "b b"), (8, "c c")]
+    _land(spark, src, 2, [(1, "/r/e.csv", 1, "bbb b,1", None)])
+    _wait(jobs.record_xml_stream(_stream(spark, src), out, ck))
+    got = sorted(tuple(r) for r in jobs.read_record_xml(spark, out).collect())
+    assert got == [(0, "f f"), (2, "b b"), (2, "bbb b"), (10, "c c")]
+
+
+def test_daily_reading_max_drops_what_is_late_for_earlier_batches(spark):
+    src, out, ck = fresh_dir(spark, "q_src"), fresh_dir(spark, "q_out"), fresh_dir(spark, "q_ck")
+    # Readings made up for the test.  In the first batch nothing is late.
+    _land(spark, src, 0, [(1, "/s", 0, "2026010110", 1), (2, "/s", 1, "2026010512\r", 1), (3, "/s", 2, "2026023199", 1)])
+    _wait(jobs.daily_reading_max_stream(_stream(spark, src), out, ck))
+    _land(spark, src, 1, [(4, "/s", 3, "2026010277", 2), (5, "/s", 4, "2026010320", 2), (6, "/s", 5, "2026020101", 2), (7, "/s", 6, "2026010511", 2)])
+    _wait(jobs.daily_reading_max_stream(_stream(spark, src), out, ck))
+    got = sorted(tuple(r) for r in read_latest(spark, out, "data", "day string, max_reading int, n bigint").collect())
+    assert got == [("20260101", 10, 1), ("20260103", 20, 1), ("20260105", 12, 2), ("20260201", 1, 1)]
