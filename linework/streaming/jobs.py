@@ -29,10 +29,16 @@ from linework.sinks.xml import read_xml
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _batch_mark(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
-    """Name of the file that marks a result as that of one batch of one query."""
-    query = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
-    return f"_BATCH-{query}-{batch_id}"
+def _batch_marks(checkpoint: str):
+    """A function giving the name of the file that marks a result as that of one batch of this query."""
+    query: list[str] = []
+
+    def mark(spark: SparkSession, batch_id: int) -> str:
+        if not query:  # the checkpoint is written when the query starts
+            query.append(json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"])
+        return f"_BATCH-{query[0]}-{batch_id}"
+
+    return mark
 
 
 def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None, keep=None, merge=None):
@@ -52,10 +58,11 @@ def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None
     the query's batch before, None for its first one.
     """
     made: list[int] = []
+    mark_of = _batch_marks(checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mark = _batch_mark(spark, checkpoint, batch_id)
+        mark = mark_of(spark, batch_id)
         last = tables.latest_version(spark, path)
         if last is not None and tables.path_exists(spark, f"{tables.version_dir(path, last)}/{mark}"):
             return
@@ -63,7 +70,7 @@ def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None
         if merge is not None:
             before = None
             if batch_id:
-                require_batch(spark, path, last, _batch_mark(spark, checkpoint, batch_id - 1))
+                _require_batch(spark, path, last, mark_of(spark, batch_id - 1))
                 before = spark.read.parquet(f"{tables.version_dir(path, last)}/data")
             rows = merge(batch, before)
         version = tables.unused_version(spark, path)
@@ -83,7 +90,7 @@ def _snapshot_writer(path: str, checkpoint: str, partition_by: str | None = None
     return write
 
 
-def require_batch(spark: SparkSession, path: str, last: int | None, mark: str) -> None:
+def _require_batch(spark: SparkSession, path: str, last: int | None, mark: str) -> None:
     """Fail unless ``last`` is the version of ``path`` that the batch before made."""
     if last is None or not tables.path_exists(spark, f"{tables.version_dir(path, last)}/{mark}"):
         raise RuntimeError(f"{path} doesn't hold the result of this query's batch before")
@@ -395,14 +402,16 @@ def record_xml_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     left alone, but their sizes and keys are scanned.
     """
 
+    mark_of = _batch_marks(checkpoint)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        mark = _batch_mark(spark, checkpoint, batch_id)
+        mark = mark_of(spark, batch_id)
         last = tables.latest_version(spark, out)
         if last is not None and tables.path_exists(spark, f"{tables.version_dir(out, last)}/{mark}"):
             return
         if batch_id:
-            require_batch(spark, out, last, _batch_mark(spark, checkpoint, batch_id - 1))
+            _require_batch(spark, out, last, mark_of(spark, batch_id - 1))
         elif last is not None:
             raise FileExistsError(f"{out} holds the records of another query")
         version = tables.unused_version(spark, out)
