@@ -7,6 +7,8 @@ that some item holds, and so every item window that the document repeats.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from linework.llm.batches import Rows, map_rows, with_columns
 #: Bytes other than ASCII letters and digits and parts of other characters divide words.
 _SPACED = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
+#: The same words in a text that is not in bytes.
+_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
+
 MEASURES = "n_words long, hits array<int>, n_hit long, longest_hit long, items array<string>"
 
 #: Words of items in one automaton, at most; more items are matched in further passes.
@@ -194,3 +199,30 @@ def is_contaminated(coverage_percent: int = 5, longest: int | None = None):
     """Column: whether hits cover enough of the words, or one of them is too long."""
     covered = (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= coverage_percent * F.col("n_words"))
     return covered if longest is None else covered | (F.col("longest_hit") > longest)
+
+
+def cut_passages(found: DataFrame, text_col: str = "text", coverage_percent: int = 5, longest: int = 50) -> DataFrame:
+    """Rows of :func:`find_passages`, whose columns include the text, with test passages cut out.
+
+    Where hits make up ``coverage_percent`` of the words, all of them go;
+    elsewhere only those of more than ``longest`` words.  The rest of the text
+    stays as it is, null included, and the measures go.
+    """
+    measures = [part.split()[0] for part in MEASURES.split(", ")]
+    columns = [c for c in found.columns if c not in measures]
+    place = columns.index(text_col)
+
+    def work(rows: Rows) -> Rows:
+        for *values, hits, covered in rows:
+            spans = [s for s in zip(hits[::2], hits[1::2]) if covered or s[1] - s[0] > longest]
+            if spans:
+                text, out, at = values[place], [], 0
+                words = [m.span() for m in _WORD.finditer(text)]
+                for start, end in spans:
+                    out.append(text[at : words[start][0]])
+                    at = words[end - 1][1]
+                values[place] = "".join(out) + text[at:]
+            yield tuple(values)
+
+    slim = found.select(*columns, F.coalesce("hits", F.array()).alias("_hits"), is_contaminated(coverage_percent).alias("_covered"))
+    return map_rows(slim, work, with_columns(found, columns, ""))

@@ -27,7 +27,8 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     scale = np.abs(unit).max(1) / 127
     whole = np.rint(unit / scale[:, None])
     error = np.linalg.norm(unit - whole * scale[:, None], axis=1)
-    return whole.astype(np.float32), scale, error
+    # Sums of up to 1040 products of bytes are exact in single precision.
+    return whole.astype(np.float32 if unit.shape[1] <= 1040 else np.float64), scale, error
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, threshold: float):

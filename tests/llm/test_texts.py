@@ -97,6 +97,15 @@ def test_passages_over_blocks_of_items(spark, monkeypatch):
     assert [(r.n_words, r.n_hit, r["items"]) for r in whole] == [(6, 5, ["1", "2"]), (3, 2, ["2"]), (0, 0, []), (0, 0, []), (1, 0, [])]
 
 
+def test_passages_are_cut_by_coverage_or_length(spark):
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    table = docs(spark, ["é, One - two three! end", "one two three " + "x " * 97, "clean", None, ""])
+    found = decontaminate.find_passages(table, items, ["doc_id", "text"])
+    cut = lambda **limits: [r.text for r in decontaminate.cut_passages(found, **limits).orderBy("doc_id").collect()]
+    assert cut() == ["é, ! end", "one two three " + "x " * 97, "clean", None, ""]
+    assert cut(longest=2)[1] == " " + "x " * 97
+
+
 def test_language_of_unseen_texts(spark):
     rng = random.Random(3)
     parts = {"xx": ["ka", "lo", "mi", "tu"], "yy": ["sch", "ein", "ung", "ver"]}
