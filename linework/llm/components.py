@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.session import materialize
+from linework.llm.scratch import write_temporary
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,10 +16,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ones, onto its smallest neighbour; the edges never outnumber those of
     the input, and the passes needed grow with the logarithm of the longest
     chain.  Every pass is written under the checkpoint folder, so a lost
-    executor repeats one pass at most.
+    executor repeats one pass at most; the pass before it is removed then.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    links = materialize(links, "links")
+    links, remove = write_temporary(links, "links")
     mark = _mark(links)
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -29,7 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = F.min("v").over(Window.partitionBy("u"))
         small = large.withColumn("m", least)
         links = small.select("u", F.col("m").alias("v")).union(small.select(F.col("v").alias("u"), F.col("m").alias("v")))
-        links = materialize(links.where("u <> v").distinct(), "links")
+        remove_before = remove
+        links, remove = write_temporary(links.where("u <> v").distinct(), "links")
+        remove_before()
         before, mark = mark, _mark(links)
         if mark == before:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component_id"))

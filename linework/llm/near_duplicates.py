@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from linework.llm.batches import Rows, map_groups, map_rows, tile_pairs
 from linework.llm.components import connected_components
+from linework.llm.scratch import write_temporary
 from linework.session import materialize
 
 #: Slots in a bucket key.
@@ -196,7 +197,7 @@ def near_duplicates(
     the largest set of its texts.  Rows without an id are left out.
     """
     known = docs.where(F.col(id_col).isNotNull())
-    signed = materialize(signatures(known, id_col, text_col, words, threshold), "signatures")
+    signed, remove = write_temporary(signatures(known, id_col, text_col, words, threshold), "signatures")
     with_words = signed.where("digest is not null")
     classes = with_words.groupBy("digest", "buckets", "n_shingles").agg(F.min("id").alias("id"))
 
@@ -212,7 +213,11 @@ def near_duplicates(
     firsts = firsts.select("digest", F.coalesce("component_id", "first").alias("component_id"))
     per_id = signed.select("id", "digest", "n_shingles").join(firsts, "digest", "left").groupBy("id")
     least = F.coalesce(F.min("component_id"), F.col("id")).alias("component_id")
-    return per_id.agg(F.max("n_shingles").alias("n_shingles"), least).withColumn("kept", F.expr("id = component_id"))
+    result = per_id.agg(F.max("n_shingles").alias("n_shingles"), least).withColumn("kept", F.expr("id = component_id"))
+    # The signatures are about as large as the texts; what follows needs only the groups.
+    result = materialize(result, "near-duplicates")
+    remove()
+    return result
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
@@ -221,4 +226,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) ->
     Takes the options of :func:`near_duplicates`.  Rows without an id stay.
     """
     groups = near_duplicates(docs, id_col, **options)
-    return docs.join(groups.where("not kept").select(F.col("id").alias(id_col)), id_col, "left_anti").select(docs.columns)
+    # The ids to drop grow with the documents, so they are never broadcast.
+    dropped = groups.where("not kept").select(F.col("id").alias(id_col)).hint("merge")
+    return docs.join(dropped, id_col, "left_anti").select(docs.columns)
