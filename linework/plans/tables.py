@@ -82,13 +82,12 @@ def read_versions(
 
 
 def commit_version(spark: SparkSession, table: str, parts: dict[str, DataFrame]) -> int:
-    """Write every part as the next version, then publish it."""
-    n = (latest_version(spark, table) or 0) + 1
-    d = version_dir(table, n)
+    """Write every part as the next version, then publish it.  What a failed
+    update left behind is neither read nor replaced."""
+    n = unused_version(spark, table)
     for name, df in parts.items():
-        df.write.mode("overwrite").parquet(f"{d}/{name}")
-    fs, p = _fs(spark, f"{d}/{MARKER}")
-    fs.create(p, True).close()
+        df.write.parquet(f"{version_dir(table, n)}/{name}")
+    publish(spark, table, n)
     return n
 
 
