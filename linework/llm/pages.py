@@ -30,6 +30,15 @@ EXAMPLES = """
   6 1.0   80 0.0   70 0.0   1  1
  12 0.5   40 0.0   20 0.0   1  1
   3 0.0    0 0.0    0 0.0   1  1
+  3 0.0    5 0.0    6 1.0   1  1
+  2 0.0    0 0.0    8 0.5   1  1
+  5 0.0    3 1.0   12 1.0   1  1
+  8 0.0    5 0.0    0 0.0   1  1
+  8 0.0    4 1.0    6 0.2   1  1
+  7 0.3    4 0.0    6 0.5   1  1
+  6 1.0    3 0.0   12 0.0   1  1
+  9 0.9   40 0.0    3 0.0   1  1
+  4 1.0    5 1.0    6 1.0   1  1
   1 1.0    0 0.0    1 1.0  -1  0
   1 0.0    1 1.0    1 1.0  -1  0
  12 0.0    1 1.0    8 0.0  -1  0
@@ -58,6 +67,47 @@ EXAMPLES = """
   8 0.0    5 0.0    0 0.0   0  0
   7 0.3    4 0.0    6 0.5   0  0
   2 0.0    0 0.0    3 1.0   0  0
+ 21 0.0   40 0.0    6 1.0   0  1
+ 24 0.0    3 1.0   40 0.1   0  1
+ 40 0.0   30 0.0   12 0.2   0  1
+ 45 0.0    0 0.0   60 0.1   0  1
+ 60 0.0    4 1.0    3 1.0   0  1
+ 80 0.1   70 0.0   50 0.1   0  1
+120 0.0   90 0.0   80 0.1   0  1
+120 0.0    2 1.0    1 1.0   0  1
+200 0.1    6 0.0   30 0.9   0  1
+400 0.0    0 0.0    5 1.0   0  1
+  8 0.0   50 0.0   70 0.1   0  1
+  4 0.0    5 0.0    6 0.0   0  1
+  3 0.0    4 0.0    3 0.0   0  1
+  7 0.0    6 0.0    2 0.0   0  1
+  2 0.0   60 0.0    4 0.0   0  1
+  6 0.0   70 0.0    5 1.0   0  1
+  5 0.0   45 0.1    2 1.0   0  1
+ 14 0.0   60 0.0    0 0.0   0  1
+  5 0.0   60 0.0    0 0.0   0  1
+ 10 0.0    3 0.0    5 1.0   0  1
+ 12 0.1    4 0.0   30 0.1   0  1
+ 16 0.0    2 0.0    4 0.9   0  1
+ 20 0.0    1 0.0   90 0.0   0  1
+ 28 0.1    5 0.0    2 1.0   0  1
+ 33 0.0    3 1.0    8 0.0   0  1
+ 10 0.0    2 1.0    3 0.0   0  1
+ 11 0.0    0 0.0   20 0.1   0  1
+ 17 0.0    0 0.0    3 1.0   0  1
+ 26 0.0    5 1.0    0 0.0   0  1
+  8 0.0    5 0.0   40 0.0   0  1
+  8 0.0   60 0.0    0 0.0   0  1
+  8 0.0    3 0.0    6 0.0   0  1
+  3 0.0    3 1.0   10 1.0   0  0
+  2 1.0    3 1.0   70 0.0   0  0
+  2 0.0    5 1.0   12 1.0   0  0
+ 12 0.0   60 0.0   45 0.1   0  1
+  5 0.0    3 1.0   80 0.1   0  1
+ 14 0.0   35 0.1    4 1.0   0  1
+ 90 0.9    4 1.0    3 1.0   0  0
+200 0.9   80 0.0    2 1.0   0  0
+ 60 0.8   90 0.1    0 0.0   0  0
 """
 
 BLOCK_TAGS = frozenset(

@@ -152,6 +152,17 @@ def test_main_text_of_pages(spark):
     assert len(got) == 5
 
 
+def test_paragraphs_before_links_are_main_text_without_an_article():
+    tree, linked = pages.default_tree(), "<a href=/x>one two</a>"
+    lists = f"<ul><li>{linked}<li>{linked}</ul>"
+    for words in (12, 20, 34, 38, 120, 400):
+        for after in (f"<p>{linked} " + "more " * 18, lists):
+            got = pages.main_text(f"<div><p>{'word ' * words}{after}</div>", tree).split("\n")
+            assert got[0] == " ".join(["word"] * words), (words, after)
+    short = pages.main_text(f"<p>{'word ' * 60}<p>It does.<p>{linked} {'more ' * 50}<p>So be it.{lists}", tree).split("\n")
+    assert short[1] == "It does." and short[3:] == ["So be it."]
+
+
 def test_licences_and_their_folders(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.py", "code"), (3, "a/b/COPYING", "GNU General Public License, version 3"),
