@@ -117,13 +117,22 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset("head script style template noscript title textarea select iframe svg object".split())
-OUTER_TAGS = frozenset("nav footer aside form menu dialog button".split())
-OUTER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|nav\w*|newsletter|"
-    r"notice|popup|promo\w*|related|replies|share|sharing|side-?bar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+OUTER_TAGS = frozenset("nav footer aside menu dialog button".split())
+#: Whole class names and ids of surroundings: what they are, with words for their place before and for their parts after.
+#: Names that only mention them, such as "with-sidebar" or "comments-open", tell nothing about what is inside.
+OUTER_NAME = re.compile(
+    r"(?:(?:article|blog|bottom|desktop|dropdown|entry|global|left|main|mobile|page|post|primary|right|secondary|site|sticky|top)[_-]+)*"
+    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|nav[a-z]*|newsletter|"
+    r"notice|popup|promo[a-z]*|related|replies|share|sharing|side[_-]?bar|social|sponsor[a-z]*|subscribe|widgets?)"
+    r"(?:[_-]+(?:ads?|area|articles?|banner|bar|block|body|bottom|box|buttons?|container|content|footer|form|icons?|inner|items?|left|"
+    r"links?|list|menu|message|nav|notice|overlay|popup|posts?|respond|right|section|signup|text|thread|top|widgets?|wrap|wrapper|"
+    r"[0-9][0-9a-z]*))*",
     re.IGNORECASE,
 )
 OUTER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
+ARTICLE_TAGS = frozenset(("article", "main"))
+#: Zone of an article inside surroundings, until the whole page is read.
+INNER_ARTICLE = 2
 #: Start tags that end an open paragraph, and those that end an open tag of their own kind.
 ENDS_PARAGRAPH = BLOCK_TAGS - {"body", "html", "option", "title", "button", "summary", "legend"}
 ENDS_ITSELF = frozenset("li dd dt tr td th option".split())
@@ -139,6 +148,7 @@ class BlockParser(HTMLParser):
         self.text: list[str] = []
         self.linked: list[str] = []
         self.links = 0
+        self.articles = 0
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -150,6 +160,7 @@ class BlockParser(HTMLParser):
     def _close(self, at: int) -> None:
         self._end_block()
         self.links -= sum(tag == "a" for tag, _, _ in self.open[at:])
+        self.articles -= sum(tag in ARTICLE_TAGS for tag, _, _ in self.open[at:])
         del self.open[at:]
 
     def _close_open(self, kind: str) -> None:
@@ -176,13 +187,13 @@ class BlockParser(HTMLParser):
                 self._close_open(tag)
         zone, hidden = self.open[-1][1:] if self.open else (0, False)
         named = dict(attrs)
-        words = f"{named.get('class') or ''} {named.get('id') or ''}"
-        if tag in OUTER_TAGS or named.get("role") in OUTER_ROLES or OUTER_NAMES.search(words) and tag not in ("body", "html"):
+        names = f"{named.get('class') or ''} {named.get('id') or ''}".split()
+        outer = tag in OUTER_TAGS or named.get("role") in OUTER_ROLES or any(map(OUTER_NAME.fullmatch, names)) and tag not in ("body", "html")
+        if tag in ARTICLE_TAGS and not self.articles:
+            zone = INNER_ARTICLE if outer or zone < 0 else 1
+        elif outer or tag == "header" and zone == 0 or tag == "form" and zone > 0:
             zone = -1
-        elif tag == "header" and zone == 0:
-            zone = -1
-        elif tag in ("article", "main") and zone == 0:
-            zone = 1
+        self.articles += tag in ARTICLE_TAGS
         self.open.append((tag, zone, hidden or tag in HIDDEN_TAGS or "hidden" in named))
         self.links += tag == "a"
 
@@ -208,6 +219,9 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._close(0)
+        # Articles in surroundings are comments or teasers, unless the page has no other.
+        inner = -1 if any(zone == 1 for *_, zone in self.blocks) else 1
+        self.blocks = [(*block, inner if zone == INNER_ARTICLE else zone) for *block, zone in self.blocks]
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray):

@@ -163,6 +163,23 @@ def test_paragraphs_before_links_are_main_text_without_an_article():
     assert short[1] == "It does." and short[3:] == ["So be it."]
 
 
+@pytest.mark.parametrize("around", [
+    "<div class='page with-sidebar'>{}</div>", "<article class='post comments-open'>{}</article>", "<form id=whole>{}</form>",
+    "<form><article>{}</article></form>", "<div class=widget><main>{}</main></div>", "<div id=sidebar><div><article>{}</article></div></div>",
+])
+def test_wrappers_do_not_hide_the_main_text(around):
+    text = "\n".join((" ".join(["word"] * 40), " ".join(["more"] * 30)))
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    aside = "<div class='site-footer'><p>" + "about us " * 20 + "</div>"
+    assert pages.main_text(f"<body>{around.format(body)}{aside}</body>", pages.default_tree()) == text
+
+
+def test_articles_in_surroundings_are_no_main_text_beside_another():
+    reply = "<div id=comments><article><p>" + "thanks " * 40 + "</article></div>"
+    for page in (f"<article><p>The text.</article>{reply}", f"<main><p>The text.{reply}</main>"):
+        assert pages.main_text(page, pages.default_tree()) == "The text."
+
+
 def test_licences_and_their_folders(spark):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/x.py", "code"), (3, "a/b/COPYING", "GNU General Public License, version 3"),
