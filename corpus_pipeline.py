@@ -24,6 +24,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Drop documents that are in no language: those without a letter."""
     plain, names = _plain(docs)
     profiles = language.learn_profiles(plain, names["text"], names["lang"])
+    if not profiles:  # nothing to compare with, so no text has a language
+        return plain.where(F.col(names["text"]).rlike(r"\p{L}")).toDF(*docs.columns)
     found = language.identify(plain, profiles, plain.columns, names["text"])
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(plain.columns).toDF(*docs.columns)
 

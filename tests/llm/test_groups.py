@@ -111,3 +111,10 @@ def test_pipeline_on_odd_documents(spark, tmp_path):
     spark.createDataFrame([], columns).write.parquet(f"{tmp_path}/none/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/none/benchmark.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_texts_stay_when_no_language_is_known(spark):
+    rows = [(1, "some words", None), (2, "é", None), (3, "12 !?", None), (4, None, None), (5, "", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert kept.columns == ["doc_id", "text", "lang"]
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
