@@ -27,7 +27,9 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+#: Padding only ends a string, so a value is found without the name before its equals sign.
+STRING = re.compile(r"(?=[A-Za-z0-9+/_=-]{20})[A-Za-z0-9+/_-]{14,}(?:={1,6}(?![A-Za-z0-9+/_=-]))?")
+LEAST_CHARS = 20
 
 #: Encodings by falling strictness: what their strings look like, and their alphabet.
 ENCODINGS = (
@@ -105,6 +107,8 @@ def find_spans(text: str) -> tuple[list[tuple[int, int, int, int]], int]:
     fixed = sorted((start, end) for start, _, end, _ in spans)
     at = tried = 0
     for m in STRING.finditer(text):
+        if m.end() - m.start() < LEAST_CHARS:
+            continue
         tried += 1
         while at < len(fixed) and fixed[at][1] <= m.start():
             at += 1

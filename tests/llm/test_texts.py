@@ -135,6 +135,17 @@ def test_secret_spans_and_redaction(spark):
     assert clean[0] == 'é [secret]"' and clean[2] == f"see [secret] or {plain}" and clean[5] is None and clean[7] == plain
 
 
+def test_random_values_are_found_behind_their_names(spark):
+    # Made-up keys, drawn for this test.
+    rng = random.Random(7)
+    draw = lambda n: "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=n))
+    names = ["private_key=", "AWS_SECRET_ACCESS_KEY=", "export SIGNING=", "a=b&signature_of_request="]
+    keys = [draw(64), draw(40), draw(62) + "==", draw(43) + "="]
+    table = docs(spark, [f"{name}{key} end" for name, key in zip(names, keys)])
+    clean = credentials.redact(credentials.scan_secrets(table, ["doc_id", "text"])).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == [f"{name}[secret] end" for name in names]
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body>
 <header><a href=/>Home</a></header><nav><ul><li><a href=/a>one</a><li><a href=/b>two</a></ul></nav>
 <div class="cookie-notice">We use cookies on this site to improve it for everybody who reads it.</div>
