@@ -89,13 +89,14 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     A file's own best statement counts first; ``inherited_from`` is then null.
     Otherwise it is the nearest folder above that has a licence file with a known
     statement (the file's own folder included).  Without either, ``license`` is
-    null.  Null texts state nothing and null paths inherit nothing.  Rows that
-    repeat an id get one row.
+    null.  The folder of a path without a slash is the top one, ``""``, which is
+    above all others.  Null texts state nothing, and null or empty paths inherit
+    nothing.  Rows that repeat an id get one row.
     """
-    path = F.coalesce(F.col(path_col), F.lit(""))
+    path = F.nullif(F.col(path_col), F.lit(""))
     slim = files.select(
         F.col(id_col).alias("id"), F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("folder"),
-        F.regexp_extract(path, "([^/]*)$", 1).rlike(LICENSE_FILE).alias("is_license"),
+        F.coalesce(F.regexp_extract(path, "([^/]*)$", 1).rlike(LICENSE_FILE), F.lit(False)).alias("is_license"),
         F.when(F.col(text_col).rlike(CUE), F.filter(F.split(text_col, "\r?\n"), lambda line: line.rlike(CUE))).alias("lines"),
     )
     # The texts are read once; what is left of them is small.
@@ -105,6 +106,8 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     own = _best(known, ["id"])
 
     granted = _best(known.where("is_license"), ["folder"]).withColumnRenamed("folder", "above")
+    # Every folder is below the top one: its single row goes to all tasks, not all folders to one.
+    top = F.broadcast(granted.where("above = ''").select(F.struct("above", "license", "score").alias("t")))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
     ways = slim.select("folder").where("folder <> ''").distinct().select("folder", F.explode(above).alias("above"))
@@ -112,7 +115,8 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     inherited = ways.join(granted, "above").groupBy("folder").agg(nearest)
 
     files_once = slim.groupBy("id").agg(F.min("folder").alias("folder"))
-    return files_once.join(own, "id", "left").join(inherited, "folder", "left").select(
-        "id", F.coalesce("license", "n.license").alias("license"), F.coalesce("score", "n.score").alias("score"),
-        F.when(F.col("license").isNull(), F.col("n.above")).alias("inherited_from"),
+    found = files_once.join(own, "id", "left").join(inherited, "folder", "left").join(top, F.col("folder").isNotNull(), "left")
+    return found.select(
+        "id", F.coalesce("license", "n.license", "t.license").alias("license"), F.coalesce("score", "n.score", "t.score").alias("score"),
+        F.when(F.col("license").isNull(), F.coalesce("n.above", "t.above")).alias("inherited_from"),
     )

@@ -205,6 +205,15 @@ def test_licences_and_their_folders(spark):
     }
 
 
+def test_licence_file_in_the_top_folder(spark):
+    rows = [(1, "LICENSE", "Released under the MIT License."), (2, "setup.py", "code"), (3, "src/a/b.py", "code"), (4, None, "code"),
+            (5, "lib/COPYING", "Released under the ISC License"), (6, "lib/x/c.py", None), (7, "", "code")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert {r.id: (r.license, r.inherited_from) for r in found.collect()} == {
+        1: ("MIT", None), 2: ("MIT", ""), 3: ("MIT", ""), 4: (None, None), 5: ("ISC", None), 6: ("ISC", "lib"), 7: (None, None),
+    }
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
