@@ -38,6 +38,13 @@ CC0-1.0 | Dedicated to the public domain under CC0 1.0 Universal
 Unlicense | This is free and unencumbered software released into the public domain
 """
 
+#: The GNU licences share their wording; the name and version in a statement tell which one it is.  They may stand on
+#: different lines.  Groups: version before the name, name, name again, version after it.
+_GNU_NAME = r"GNU\W{1,20}(?:(Affero|Lesser|Library)\W{1,20})?General\W{1,20}Public\W{1,20}Licen[sc]e"
+_VERSION = r"\bv(?:ersion|\.)?\W{0,40}([0-9]+(?:\.[0-9]+)?)"
+GNU = rf"(?is){_VERSION}\W{{1,20}}of\W{{1,20}}the\W{{1,20}}{_GNU_NAME}|{_GNU_NAME}(?:(?!GNU).){{0,160}}?{_VERSION}"
+GNU_LICENSE = r"^[AL]?GPL-"
+
 #: Lines that can hold a statement.
 CUE = r"(?i)licen[sc]e|\bSPDX\b|redistribution|public domain|permission is hereby|\bCC[ -]BY\b"
 #: Names of files that state the licence of their folder.
@@ -48,16 +55,26 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+(?:\.[0-9]+)?"), F.lit(0))
 
 
+def _gnu_license(statement: Column) -> Column:
+    """Identifier of the GNU licence that a statement names with its version, else null."""
+    part = lambda *groups: F.concat(*(F.regexp_extract(statement, GNU, n) for n in groups))
+    kind, version = F.lower(part(2, 3)), part(1, 4)
+    family = F.when(kind == "", "GPL-").when(kind == "affero", "AGPL-").otherwise("LGPL-")
+    return F.when(version != "", F.concat(family, version, F.when(version.contains("."), "").otherwise(".0")))
+
+
 def _counts(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.select(*keys, F.explode(_terms(F.col("statement"))).alias("term")).groupBy(*keys, "term").count()
 
 
 def score_statements(statements: DataFrame, least: float = 0.6) -> DataFrame:
-    """Best template of each distinct ``statement``: ``license`` and ``score``.
+    """Best template of each distinct ``statement``: ``license``, ``score`` and ``vague``.
 
     Terms weigh the more the fewer templates hold them; terms that no template
     holds weigh as one that a single template holds.  Of equal scores the
     first identifier by name wins.  Statements below ``least`` are left out.
+    If a GNU template is the best, the licence is the one that the statement
+    names; ``vague`` are those that don't name it with its version.
     """
     spark = statements.sparkSession
     lines = [tuple(x.strip() for x in line.split("|")) for line in TEMPLATES.strip().splitlines()]
@@ -74,13 +91,21 @@ def score_statements(statements: DataFrame, least: float = 0.6) -> DataFrame:
     size = own.groupBy("statement").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("size"))
     dots = own.join(terms, "term").groupBy("statement", "template", "license").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
     scored = dots.join(size, "statement").withColumn("score", F.round(F.col("dot") / F.col("size"), 6)).where(F.col("score") >= least)
-    return _best(scored, ["statement"])
+    best = _best(scored.withColumn("vague", F.lit(False)), ["statement"])
+    named, is_gnu = _gnu_license(F.col("statement")), F.col("license").rlike(GNU_LICENSE)
+    return best.select(
+        "statement", F.when(is_gnu, F.coalesce(named, "license")).otherwise(F.col("license")).alias("license"), "score",
+        (is_gnu & named.isNull()).alias("vague"),
+    )
 
 
 def _best(scored: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``license`` with the highest ``score`` for each of ``keys``."""
-    first = F.min(F.struct((-F.col("score")).alias("s"), "license")).alias("b")
-    return scored.groupBy(*keys).agg(first).select(*keys, F.col("b.license").alias("license"), (-F.col("b.s")).alias("score"))
+    """The ``license`` with the highest ``score`` for each of ``keys``; a vague one gives way to a GNU licence named in full."""
+    one = F.struct((-F.col("score")).alias("s"), "license", "vague")
+    named = F.min(F.when(~F.col("vague") & F.col("license").rlike(GNU_LICENSE), one)).alias("named")
+    b = F.when(F.col("first.vague"), F.coalesce("named", "first")).otherwise(F.col("first"))
+    best = scored.groupBy(*keys).agg(F.min(one).alias("first"), named).select(*keys, b.alias("b"))
+    return best.select(*keys, F.col("b.license").alias("license"), (-F.col("b.s")).alias("score"))
 
 
 def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "path", text_col: str = "text") -> DataFrame:
@@ -94,10 +119,14 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     nothing.  Rows that repeat an id get one row.
     """
     path = F.nullif(F.col(path_col), F.lit(""))
+    lines = F.filter(F.split(text_col, "\r?\n"), lambda line: line.rlike(CUE))
+    # Headers of GNU licences run over several lines.
+    wrapped = F.when(F.col(text_col).contains("GNU"), F.filter(F.regexp_extract_all(text_col, F.lit(GNU), F.lit(0)), lambda s: s.contains("\n")))
+    wrapped = F.coalesce(wrapped, F.array().cast("array<string>"))
     slim = files.select(
         F.col(id_col).alias("id"), F.regexp_extract(path, "^(.*)/[^/]*$", 1).alias("folder"),
         F.coalesce(F.regexp_extract(path, "([^/]*)$", 1).rlike(LICENSE_FILE), F.lit(False)).alias("is_license"),
-        F.when(F.col(text_col).rlike(CUE), F.filter(F.split(text_col, "\r?\n"), lambda line: line.rlike(CUE))).alias("lines"),
+        F.when(F.col(text_col).rlike(CUE), F.concat(lines, wrapped)).alias("lines"),
     )
     # The texts are read once; what is left of them is small.
     slim = materialize(slim, "license-lines")

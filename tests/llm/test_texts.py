@@ -214,6 +214,27 @@ def test_licence_file_in_the_top_folder(spark):
     }
 
 
+def test_gnu_licences_by_name_and_version(spark):
+    head = """# This program is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {}General Public License as published by
+# the Free Software Foundation; either version {} of the License, or
+# (at your option) any later version.
+#
+# See the GNU {}General Public License for more details."""
+    lesser = """modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version."""
+    texts = {
+        head.format("", 2, ""): "GPL-2.0", head.format("", 3, ""): "GPL-3.0", head.format("Lesser ", 3, "Lesser "): "LGPL-3.0",
+        head.format("Library ", 2, "Library "): "LGPL-2.0", head.format("Affero ", 3, "Affero "): "AGPL-3.0", lesser: "LGPL-2.1",
+        head.format("", 2, "").replace("\n# ", " "): "GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n     Version 2, June 1991": "GPL-2.0",
+        "under the terms of version 2 of the GNU General Public\nLicense as published by the Free Software Foundation": "GPL-2.0",
+    }
+    rows = [(i, None, text) for i, text in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, path string, text string"))
+    assert {r.id: r.license for r in found.collect()} == dict(enumerate(texts.values()))
+
+
 @pytest.fixture(scope="module")
 def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
