@@ -106,11 +106,17 @@ def _spans(rank: int, kind: Kind) -> Column:
     # Gap and match by turns make up the text; a match ends where both have.
     ends = _running(F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.length(g) + F.length(m)))
     parts = F.arrays_zip(matches.alias("match"), ends.alias("end"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
-    near = lambda s: F.lower(F.right(s["gap"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
+    start = lambda s: s["end"] - F.length(s["match"])
+    first = lambda s: F.greatest(start(s) - CONTEXT_CHARS, F.lit(0))
+    # A short gap has a match of the same kind before it; the words may stand before that one.
+    before = lambda s: F.when(F.length(s["gap"]) >= CONTEXT_CHARS, F.right(s["gap"], F.lit(CONTEXT_CHARS))).otherwise(
+        F.substring(F.col("_text"), first(s) + 1, start(s) - first(s))
+    )
+    near = lambda s: F.lower(before(s)).rlike(rf"\b(?:{kind.context})")
     score = lambda s: F.least(F.lit(1.0), F.lit(kind.score) + F.when(near(s), CONTEXT_BONUS).otherwise(0.0))
     keep = lambda s: _valid(kind.name, s["match"]) & (score(s) >= LEAST_SCORE)
     shown = lambda s: F.struct(
-        (s["end"] - F.length(s["match"])).alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
+        start(s).alias("start"), F.lit(rank).alias("rank"), F.lit(kind.name).alias("kind"),
         s["end"].alias("end"), score(s).alias("score"),
     )
     return F.transform(F.filter(parts, keep), shown)

@@ -38,6 +38,12 @@ def test_personal_data_spans(spark):
     assert found[9] == [("x@y.example", "email")] * 300
 
 
+def test_context_reaches_over_earlier_matches(spark):
+    texts = ["é ssn 078-05-1120, 219-09-9999", "ssn 078-05-1120 " + "x" * 30 + " 219-09-9999", "part 078-05-1120, 219-09-9999"]
+    found = pii.find_pii(docs(spark, texts), ["doc_id"]).orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.pii] for r in found] == [[(6, 17), (19, 30)], [(4, 15)], []]
+
+
 def test_personal_data_needs_no_python(spark):
     plan = pii.find_pii(docs(spark, ["a"]), ["doc_id"])._jdf.queryExecution().toString()
     assert not re.search("Python|Arrow|Pandas", plan)
