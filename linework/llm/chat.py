@@ -85,21 +85,30 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read the output of :func:`format_turns` back and fingerprint it.
 
     Per conversation: number of turns, hash of all roles and texts, length and
-    hash of the text that is trained on, and length of the transcript."""
+    hash of the text that is trained on, and length of the transcript.  What is
+    trained on is read from the examples, written out one by one."""
 
-    def work(rows: Rows) -> Rows:
+    def read_turns(rows: Rows) -> Rows:
         for conversation, group in groupby(rows, key=lambda r: r[0]):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            count = loss_chars = chars = 0
-            for _, _, text, start, loss_start, loss_end in group:
+            turns, count, chars = hashlib.sha256(), 0, 0
+            for _, _, text, *_ in group:
                 role, said = read_turn(text)
                 turns.update(f"{role}\n{said}\n".encode())
                 count, chars = count + 1, chars + len(text)
-                if loss_start is not None:
-                    trained = _ESCAPED.sub(r"\1", text[loss_start - start : loss_end - start])
-                    loss.update(trained.encode())
-                    loss_chars += len(trained)
-            yield conversation, count, turns.hexdigest(), loss_chars, loss.hexdigest(), chars
+            yield conversation, count, turns.hexdigest(), chars
 
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_rows(formatted, work, schema)
+    def read_replies(rows: Rows) -> Rows:
+        for conversation, group in groupby(rows, key=lambda r: r[0]):
+            loss, loss_chars = hashlib.sha256(), 0
+            for _, _, _, reply in group:
+                trained = _ESCAPED.sub(r"\1", reply)
+                loss.update(trained.encode())
+                loss_chars += len(trained)
+            yield conversation, loss_chars, loss.hexdigest()
+
+    turns = map_rows(formatted, read_turns, "conv_id long, n_turns long, turns_sha256 string, formatted_chars long")
+    losses = map_rows(example_texts(formatted), read_replies, "example_conv_id long, loss_chars long, loss_sha256 string")
+    return turns.join(losses, F.col("conv_id").eqNullSafe(F.col("example_conv_id")), "left").select(
+        "conv_id", "n_turns", "turns_sha256", F.coalesce("loss_chars", F.lit(0)).alias("loss_chars"),
+        F.coalesce("loss_sha256", F.lit(hashlib.sha256().hexdigest())).alias("loss_sha256"), "formatted_chars",
+    )

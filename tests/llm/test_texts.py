@@ -69,6 +69,15 @@ def test_every_assistant_turn_is_an_example(spark):
     digest = {r.conv_id: r for r in chat.conversation_digests(formatted).collect()}
     assert digest[1].loss_sha256 == hashlib.sha256(b"AB </turn>").hexdigest()
     assert (digest[2].n_turns, digest[2].loss_chars) == (1, 0)
+    assert digest[2].loss_sha256 == hashlib.sha256().hexdigest()
+
+
+def test_digests_read_the_written_examples(spark, monkeypatch):
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "A"), (None, 0, "assistant", "B")]
+    formatted = chat.format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    written = chat.example_texts
+    monkeypatch.setattr(chat, "example_texts", lambda turns: written(turns).where("reply <> 'A'"))
+    assert {r.conv_id: r.loss_chars for r in chat.conversation_digests(formatted).collect()} == {1: 0, None: 1}
 
 
 def brute_force_hits(words, items, window):
