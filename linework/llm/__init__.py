@@ -2,6 +2,6 @@
 
 Each module holds one operator over DataFrames: personal data, chat
 formatting, benchmark decontamination, near duplicates of texts and of
-vectors, language identification, main text of web pages, licences, secrets
-and sequence packing.  ``queries`` binds them to a folder of tables.
+vectors, language identification, main text of web pages, licences, secrets,
+sequence packing, conversation repair, resampling and fingerprints.  ``queries`` binds them to a folder of tables.
 """

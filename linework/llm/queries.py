@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.llm import credentials, decontaminate, embeddings, language, near_duplicates, packing, pages, pii
+from linework.llm import credentials, decontaminate, embeddings, language, near_duplicates, packing, pages, pii, resample
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,6 +90,12 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def drawn_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn for their likeness to the test items."""
+    docs, items = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return resample.resample(docs, items).withColumnRenamed("id", "doc_id")
+
+
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
