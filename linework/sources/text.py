@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from linework.functions.text import line_text
 from linework.operators.offsets import exclusive_running_sums
 from linework.operators.parse import parse_delimited, parse_fixed_width
+from linework.session import materialize
 
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
@@ -42,39 +43,88 @@ def scan_lines_with_file(spark: SparkSession, paths: str | Sequence[str]) -> Dat
     )
 
 
-def scan_numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines with their place, ``(file_path, line_no, byte_offset, line)``.
+#: Longest stretch without a LF, in bytes, up to which a file is divided at its LFs.
+LONGEST_STRETCH = 16 * 2**20
 
-    The lines are those of :func:`scan_lines`, numbered from 0 in each file.
-    The files are split on LF, so that every CR is counted, and then at CRs
-    inside a line; a stretch without any LF has to fit into one row.  Within
-    each file split, running sums over the scan order give the local number
-    and offset; the totals of the file's earlier splits are added to them.  A
-    byte-order mark belongs to the first line, at offset 0, and moves all
-    others by its three bytes.
-    """
-    raw = spark.read.option("lineSep", "\n").text(_paths(paths)).select(
+
+def _stretches(spark: SparkSession, paths: list[str], separator: str, longest: int | None = None) -> DataFrame:
+    """Text between two separators, with its file and the byte range it was found in.
+
+    Stretches beyond ``longest`` bytes are cut short without being held in memory."""
+    reader = spark.read.option("lineSep", separator)
+    if longest:
+        reader = reader.option("mapreduce.input.linerecordreader.line.maxlength", longest)
+    return reader.text(paths).select(
         F.col("value").alias("_raw"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_size").alias("_bytes"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_pos"),
     )
-    pieces = F.split("_raw", r"\r(?!\z)", -1)
-    sized = raw.withColumns({"_size": F.octet_length("_raw") + 1, "_count": F.size(pieces)})
-    # Spark drops the mark, so the lines of such a file are shorter than the file.
-    marked = sized.groupBy("_file").agg((F.sum("_size") < F.max("_bytes")).alias("_marked"))
-    sums = {"_size": "_start", "_count": "_first"}
-    placed = exclusive_running_sums(sized, ["_file"], "_split", ["_pos"], sums).join(marked, "_file")
-    parts = placed.withColumn("_parts", pieces).select("*", F.posexplode("_parts").alias("_i", "_part"))
-    before = F.aggregate(F.slice("_parts", 1, F.col("_i")), F.lit(0), lambda a, x: a + F.octet_length(x) + 1)
-    start = F.col("_start") + before
-    offset = F.when(F.col("_marked") & (start > 0), start + 3).otherwise(start)
-    return parts.select(
+
+
+def _survey(stretches: DataFrame, name: str) -> DataFrame:
+    """One row a file: its longest stretch, whether it begins with a byte-order mark and whether with a LF."""
+    size = F.octet_length("_raw")
+    first = F.min(F.struct("_split", "_at", F.startswith("_raw", F.lit("\n")).alias("lf")))
+    files = stretches.withColumn("_at", F.monotonically_increasing_id()).groupBy("_file").agg(
+        F.max(size).alias("_longest"),
+        # Spark drops the mark, so the stretches of such a file are shorter than the file.
+        (F.sum(size + 1) < F.max("_bytes")).alias("_marked"),
+        first["lf"].cast("int").alias("_blank"),
+    )
+    return materialize(files, name)
+
+
+def scan_numbered_lines(
+    spark: SparkSession, paths: str | Sequence[str], longest_stretch: int = LONGEST_STRETCH
+) -> DataFrame:
+    """Lines with their place, ``(file_path, line_no, byte_offset, line)``.
+
+    The lines are those of :func:`scan_lines`, numbered from 0 in each file.
+    Files are read by byte ranges, each of which finds its first line itself,
+    and divided at LFs.  Files with more than half of ``longest_stretch`` bytes
+    without a LF, such as those whose lines end in a lone CR, are divided at CRs
+    instead; only where a file has such stretches without a CR as well must
+    they fit into one row.
+
+    Within each byte range, running sums over the scan order give the local
+    number and offset; the totals of the file's earlier ranges are added to
+    them.  A byte-order mark belongs to the first line, at offset 0, and moves
+    all others by its three bytes.
+    """
+    paths = _paths(paths)
+    short = F.col("_longest") <= longest_stretch // 2
+    files = _survey(_stretches(spark, paths, "\n", longest_stretch), "text_files")
+    # A name for every longest_stretch / 2 bytes of text at most.
+    undivided = [r._file for r in files.where(~short).select("_file").collect()]
+    by_cr = []
+    if undivided:
+        others = _stretches(spark, paths, "\r", longest_stretch).where(F.col("_file").isin(undivided))
+        others = _survey(others, "text_files").where(short)
+        by_cr = [r._file for r in others.select("_file").collect()]
+        files = files.where(~F.col("_file").isin(by_cr)).withColumn("_blank", F.lit(0)).union(others)
+    else:
+        files = files.withColumn("_blank", F.lit(0))
+
+    place = ["_file", "_bytes", "_split"]
+    lines = _stretches(spark, paths, "\n").where(~F.col("_file").isin(by_cr))
+    lines = lines.select(*place, F.explode(F.split("_raw", r"\r(?!\z)", -1)).alias("_line"), F.lit(1).alias("_count"))
+    if by_cr:
+        # A LF right after a CR belongs to the end of the line before.
+        pieces = _stretches(spark, paths, "\r").where(F.col("_file").isin(by_cr))
+        pieces = pieces.select(*place, F.startswith("_raw", F.lit("\n")).alias("_lf"), F.posexplode(F.split("_raw", "\n", -1)).alias("_i", "_line"))
+        lines = lines.union(pieces.select(*place, "_line", F.when(F.col("_lf") & (F.col("_i") == 0), 0).otherwise(1)))
+    sized = lines.withColumns({"_size": F.octet_length("_line") + 1, "_pos": F.monotonically_increasing_id()})
+    sums = {"_size": "_start", "_count": "_number"}
+    placed = exclusive_running_sums(sized, ["_file"], "_split", ["_pos"], sums).join(files, "_file")
+    offset = F.when(F.col("_marked") & (F.col("_start") > 0), F.col("_start") + 3).otherwise(F.col("_start"))
+    placed = placed.withColumn("byte_offset", offset)
+    first = F.col("_start") == 0
+    return placed.where(first | ((F.col("_count") == 1) & (F.col("byte_offset") < F.col("_bytes")))).select(
         _decoded("_file").alias("file_path"),
-        (F.col("_first") + F.col("_i")).alias("line_no"),
-        offset.alias("byte_offset"),
-        line_text("_part").alias("line"),
+        F.when(first, 0).otherwise(F.col("_number") + F.col("_blank")).cast("long").alias("line_no"),
+        "byte_offset",
+        line_text("_line").alias("line"),
     )
 
 

@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from linework.session import fresh_dir
 from linework.sources.text import (
@@ -94,3 +95,52 @@ def test_numbered_lines_of_files_with_all_line_ends(spark, tmp_path):
         ("a b.txt", 0, 0, "x"), ("a b.txt", 1, 5, ""), ("a b.txt", 2, 7, "é"), ("a b.txt", 3, 11, ""), ("a b.txt", 4, 12, "y"),
         ("c.txt", 0, 0, "one"), ("c.txt", 1, 7, "two"), ("c.txt", 2, 11, ""), ("c.txt", 3, 12, "three"),
     ]
+
+
+def plain_lines(data: bytes) -> list[tuple[int, int, str]]:
+    """Number, offset and text of every line, read one after another."""
+    start = 3 if data.startswith(b"\xef\xbb\xbf") else 0
+    found = []
+    while start < len(data):
+        end = min((i for i in (data.find(b"\n", start), data.find(b"\r", start)) if i >= 0), default=len(data))
+        found.append((len(found), start if found else 0, data[start:end].decode()))
+        start = end + (2 if data[end : end + 2] == b"\r\n" else 1)
+    return found
+
+
+def test_numbered_lines_whatever_ends_them(spark, tmp_path):
+    rng = random.Random(11)
+    ends = {"cr": ["\r"], "lf": ["\n"], "mixed": ["\r", "\r", "\r", "\n", "\r\n"], "crlf": ["\r\n"]}
+    files = {}
+    for name, choices in ends.items():
+        for mark in ("", "\ufeff"):
+            for last in ("", "end", "\n", "\r\n\r\n"):
+                text = mark + rng.choice(["", "\n", "\r\n"]) + "".join(rng.choice(["", "é", "a b", "x" * 40]) + rng.choice(choices) for _ in range(400)) + last
+                files[f"{name}{len(files)}"] = text.encode()
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        # With so short a limit most files count as lacking LFs.
+        for limit in (200, 4_000, 2**20):
+            got = scan_numbered_lines(spark, str(tmp_path), limit).collect()
+            by_file = {name: sorted(tuple(r)[1:] for r in got if r.file_path.endswith(f"/{name}")) for name in files}
+            for name, data in files.items():
+                assert by_file[name] == plain_lines(data), (name, limit)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_a_large_file_of_lone_carriage_returns_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "long.txt").write_bytes(b"".join(b"line %07d\r" % i for i in range(1_000_000)))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(2**21))
+    try:
+        lines = scan_numbered_lines(spark, str(tmp_path), 2**20)
+        off = lines.where("byte_offset <> line_no * 13 or line <> concat('line ', lpad(line_no, 7, '0'))")
+        assert (lines.count(), off.count()) == (1_000_000, 0)
+        read = spark.read.option("lineSep", "\r").text(str(tmp_path)).groupBy(F.spark_partition_id()).count()
+        assert read.count() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
