@@ -23,7 +23,7 @@ from linework.operators.tokens import (
 from linework.plans.common import lines, output_dir
 from linework.plans.exports import tokens_to_binary
 from linework.session import materialize
-from linework.sinks.binary import read_binary_records
+from linework.sources.binary import read_binary_records
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "text_lines"

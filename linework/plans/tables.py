@@ -104,6 +104,16 @@ def unused_version(spark: SparkSession, table: str) -> int:
     return 1 + max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file, whatever its name."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     fs, p = _fs(spark, path)

@@ -3,13 +3,14 @@
 Records have no terminator, so the text writer (which always appends a line
 separator) cannot produce them.  The records are built as a binary column
 with Spark expressions and written by a small Python data source: each task
-streams the Arrow buffer of its records into one staged file, and the
-driver-side commit publishes all staged files at once.  A failed or aborted
-job leaves only the hidden staging folder, which the abort removes, so no
-partial output is ever visible under the target path.
+streams the Arrow buffer of its records straight into a part file of the
+output folder.  Once all are complete, the driver writes ``_SUCCESS``, which
+names them.  That one small file publishes the output, on object stores too: until it
+stands, readers see the output that was there before.
 
 Part files are named by partition index, so reading them in name order
 after a global sort yields the records in key order.
+:mod:`linework.sources.binary` reads them back.
 """
 
 from __future__ import annotations
@@ -17,105 +18,121 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
 from linework.session import ship_code
 
 FORMAT_NAME = "linework_binary_records"
+MANIFEST = "_SUCCESS"
+
+#: Names of part files: number, the run that wrote them and the attempt.
+PART = r"part-\d{5}-[0-9a-f]{32}-\d+\.bin"
 
 
 def _fs(uri: str):
+    """Arrow's file system for a path as Spark writes it, and the path in it."""
     import pyarrow.fs as pafs
 
     if uri.startswith("file:"):
         uri = "/" + uri[len("file:"):].lstrip("/")
     if uri.startswith("/"):
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
+    scheme, rest = uri.split("://", 1)
+    return pafs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{rest}")
 
 
 @dataclass
-class _Staged(WriterCommitMessage):
-    partition: int
-    path: str | None
+class _Written(WriterCommitMessage):
+    """Part files of one task, relative to the output folder."""
+
+    files: list[str]
 
 
 class _RecordWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict, overwrite: bool):
-        self.target = options["path"]
-        self.staging = options["staging"]
-        self.overwrite = overwrite
+    def __init__(self, options: dict):
+        self.path = options["path"]
+        self.run = options["run"]
+        self.new = options["new"] == "true"
 
     def write(self, iterator):
-        import numpy as np
-        import pyarrow as pa
+        import pyarrow.compute as pc
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        attempt = ctx.taskAttemptId() if ctx else 0
-        fs, base = _fs(self.staging)
-        path = f"{base}/attempt-{part:05d}-{attempt}.bin"
-        out = None
+        name = f"part-{ctx.partitionId():05d}-{self.run}-{ctx.taskAttemptId()}.bin"
+        fs, base = _fs(self.path)
+        files: list[str] = []
+        out, route = None, None
         try:
             for batch in iterator:
-                if batch.num_rows == 0:
-                    continue
-                arr = batch.column(0)
-                if arr.null_count:
+                records, routes = batch.column(0), batch.column(1)
+                if records.null_count:
                     raise ValueError("binary records cannot hold NULL")
-                width = np.int64 if pa.types.is_large_binary(arr.type) else np.int32
-                offsets = np.frombuffer(arr.buffers()[1], dtype=width)
-                lo = int(offsets[arr.offset])
-                hi = int(offsets[arr.offset + len(arr)])
-                if out is None:
-                    out = fs.open_output_stream(path)
-                out.write(arr.buffers()[2][lo:hi])
+                start = 0
+                for run in pc.run_end_encode(routes).run_ends.to_pylist() if batch.num_rows else []:
+                    if out is None or routes[start].as_py() != route:
+                        if out is not None:
+                            out.close()
+                        route = routes[start].as_py()
+                        files.append(f"{route}/{name}" if route else name)
+                        fs.create_dir(f"{base}/{route}".rstrip("/"))
+                        out = fs.open_output_stream(f"{base}/{files[-1]}")
+                    out.write(_content(records.slice(start, run - start)))
+                    start = run
         finally:
             if out is not None:
                 out.close()
-        return _Staged(part, path if out is not None else None)
+        return _Written(files)
 
     def commit(self, messages):
+        fs, base = _fs(self.path)
+        files = sorted(f for m in messages if m is not None for f in m.files)
+        # Attempts that failed or were superseded (speculation, lost executors)
+        # left files of this run behind; the rest of the folder isn't touched.
+        self._remove_parts(keep=set(files))
+        with fs.open_output_stream(f"{base}/{MANIFEST}-{self.run}") as out:
+            out.write("".join(f + "\n" for f in files).encode())
+        fs.move(f"{base}/{MANIFEST}-{self.run}", f"{base}/{MANIFEST}")
+
+    def abort(self, messages):
+        self._remove_parts(keep=set())
+        fs, base = _fs(self.path)
+        if self.new and fs.get_file_info(base).type != 0:
+            fs.delete_dir(base)
+
+    def _remove_parts(self, keep: set[str]) -> None:
         import pyarrow.fs as pafs
 
-        fs, staging = _fs(self.staging)
-        for m in messages:
-            if m is not None and m.path is not None:
-                fs.move(m.path, f"{staging}/part-{m.partition:05d}.bin")
-        # Attempts that failed or were superseded (speculation, lost
-        # executors) left their own files behind; only committed parts stay.
-        for info in fs.get_file_info(pafs.FileSelector(staging)):
-            if info.base_name.startswith("attempt-"):
+        fs, base = _fs(self.path)
+        for info in fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True)):
+            if f"-{self.run}-" in info.base_name and info.path[len(base) :].lstrip("/") not in keep:
                 fs.delete_file(info.path)
-        with fs.open_output_stream(f"{staging}/_SUCCESS"):
-            pass
-        _, target = _fs(self.target)
-        if self.overwrite and fs.get_file_info(target).type != 0:
-            # The caller asked for this output folder to be replaced.
-            fs.delete_dir(target)
-        fs.move(staging, target)
 
-    def abort(self, messages):
-        fs, staging = _fs(self.staging)
-        if fs.get_file_info(staging).type != 0:
-            fs.delete_dir(staging)
+
+def _content(records) -> memoryview:
+    """All bytes of a binary array, one record after another."""
+    import numpy as np
+    import pyarrow as pa
+
+    width = np.int64 if pa.types.is_large_binary(records.type) else np.int32
+    ends = np.frombuffer(records.buffers()[1], dtype=width)
+    return records.buffers()[2][int(ends[records.offset]) : int(ends[records.offset + len(records)])]
 
 
 class BinaryRecordsDataSource(DataSource):
-    """Python data source writing one binary ``record`` column per row."""
+    """Python data source writing binary ``record`` values into files by ``route``."""
 
     @classmethod
     def name(cls) -> str:
         return FORMAT_NAME
 
     def schema(self) -> str:
-        return "record binary"
+        return "record binary, route string"
 
     def writer(self, schema, overwrite: bool) -> _RecordWriter:
-        return _RecordWriter(self.options, overwrite)
+        return _RecordWriter(self.options)
 
 
 def record_bytes(key: Column, value: Column) -> Column:
@@ -132,68 +149,37 @@ def write_binary_records(
     mode: str = "error",
     order_by: list[str] | None = None,
     ties: bool = False,
+    route: str | None = None,
 ) -> None:
     """Write ``(key, value)`` rows as binary records under folder ``path``.
 
     With ``order_by`` the records are globally sorted; ``ties=True`` adds a
     unique tie-break so that rows sharing a hot key are spread over several
-    range partitions instead of one.
+    range partitions instead of one.  With ``route`` the records of each of
+    its values become one file, sorted by ``order_by``, in a subfolder of that name.
 
-    ``mode='error'`` refuses an existing folder; ``'overwrite'`` replaces it
-    only once the new records are completely staged.  A NULL key or value,
-    or a key containing TAB (which would make the records undecodable),
+    ``mode='error'`` refuses an existing folder; ``'overwrite'`` replaces its
+    output once the new records are complete.  The files of the output
+    before stay in the folder, and readers of ``_SUCCESS`` pass over them.  A NULL key or
+    value, or a key containing TAB (which would make the records undecodable),
     fails the write.
     """
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
-    spark = df.sparkSession
     fs, target = _fs(path)
-    if mode == "error" and fs.get_file_info(target).type != 0:
+    new = fs.get_file_info(target).type == 0
+    if mode == "error" and not new:
         raise FileExistsError(f"output folder already exists: {path}")
-    parent, _, leaf = path.rstrip("/").rpartition("/")
-    staging = f"{parent}/.{leaf}.staging-{uuid.uuid4().hex}"
-    _, staging_local = _fs(staging)
-    fs.create_dir(staging_local)
+    fs.create_dir(target)
     ship_code()
-    spark.dataSource.register(BinaryRecordsDataSource)
+    df.sparkSession.dataSource.register(BinaryRecordsDataSource)
     k, v = F.col(key), F.col(value)
     ok = k.isNotNull() & v.isNotNull() & (F.instr(k, "\t") == 0)
     checked = df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("binary record key must be non-null without TAB, value non-null"))))
-    if order_by:
+    if route:
+        checked = checked.repartition(route).sortWithinPartitions(route, *(order_by or []))
+    elif order_by:
         checked = checked.orderBy(*order_by, *([F.monotonically_increasing_id()] if ties else []))
-    records = checked.select(record_bytes(k, v).alias("record"))
-    (
-        records.write.format(FORMAT_NAME)
-        .mode("overwrite" if mode == "overwrite" else "append")
-        .option("staging", staging)
-        .save(path)
-    )
-
-
-def read_binary_records(spark: SparkSession, path: str, key: str = "word", value: str = "n") -> DataFrame:
-    """Decode binary records written by :func:`write_binary_records`.
-
-    Each part file is read whole (one task per file), decoded
-    byte-for-character as ISO-8859-1 and cut into ``[^TAB]* TAB 8-bytes``
-    records; ``_file`` and ``_pos`` give the record's part file and position
-    for order checks.  Meant for checking an export: a part file must fit in
-    a task's memory, which holds for part files cut from shuffle partitions
-    of the usual size.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*.bin").load(path)
-    recs = files.select(
-        F.col("path").alias("_file"),
-        F.posexplode(
-            F.regexp_extract_all(F.decode("content", "ISO-8859-1"), F.lit("(?s)[^\\t]*\\t.{8}"), 0)
-        ).alias("_pos", "_rec"),
-    )
-    raw = F.encode("_rec", "ISO-8859-1")
-    n = F.octet_length(raw)
-    key_bytes = F.substring(raw, 1, n - 9)
-    value_bytes = F.substring(raw, n - 7, 8)
-    return recs.select(
-        F.decode(key_bytes, "UTF-8").alias(key),
-        F.conv(F.hex(value_bytes), 16, -10).cast("bigint").alias(value),
-        "_file",
-        "_pos",
-    )
+    records = checked.select(record_bytes(k, v).alias("record"), (F.col(route) if route else F.lit("")).alias("route"))
+    run = {"run": uuid.uuid4().hex, "new": str(new).lower()}
+    records.write.format(FORMAT_NAME).mode("append").options(**run).save(path)

@@ -1,4 +1,4 @@
-"""Readers for landing tables and for raw text files."""
+"""Readers for landing tables, raw text files and (in ``binary``) binary records."""
 
 from linework.sources.landing import (
     ADDRESS_SCHEMA,

@@ -22,7 +22,7 @@ def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
-def _decoded(name: str) -> Column:
+def decoded_path(name: str) -> Column:
     """A file name of Spark's metadata, which is URL-encoded; a literal '+' stays."""
     return F.url_decode(F.replace(F.col(name), F.lit("+"), F.lit("%2B")))
 
@@ -39,7 +39,7 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 def scan_lines_with_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Lines with the base name of their file, ``(line, file_name)``."""
     return spark.read.text(_paths(paths)).select(
-        F.col("value").alias("line"), _decoded("_metadata.file_name").alias("file_name")
+        F.col("value").alias("line"), decoded_path("_metadata.file_name").alias("file_name")
     )
 
 
@@ -121,7 +121,7 @@ def scan_numbered_lines(
     placed = placed.withColumn("byte_offset", offset)
     first = F.col("_start") == 0
     return placed.where(first | ((F.col("_count") == 1) & (F.col("byte_offset") < F.col("_bytes")))).select(
-        _decoded("_file").alias("file_path"),
+        decoded_path("_file").alias("file_path"),
         F.when(first, 0).otherwise(F.col("_number") + F.col("_blank")).cast("long").alias("line_no"),
         "byte_offset",
         line_text("_line").alias("line"),
