@@ -22,6 +22,9 @@ from pyspark.sql.types import StructType
 
 MARKER = "_COMMITTED"
 
+#: Holds the number of a version that was the latest when it was published.
+LATEST = "_latest"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -48,10 +51,28 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
     return sorted(found)
 
 
+def _newest(spark: SparkSession, table: str) -> tuple[int | None, int]:
+    """Numbers of the highest committed version and of the highest at all (0 for a new table).
+
+    A small file tells where to start looking, so that the work doesn't grow
+    with the versions; without it the folder is listed."""
+    start = f"{table.rstrip('/')}/{LATEST}"
+    hint = read_text(spark, start) if path_exists(spark, start) else ""
+    if not hint.isdigit():
+        committed = committed_versions(spark, table)
+        names = listing(spark, table) if path_exists(spark, table) else []
+        return committed[-1] if committed else None, max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
+    latest = highest = int(hint)
+    while path_exists(spark, version_dir(table, highest + 1)):
+        highest += 1
+        if path_exists(spark, f"{version_dir(table, highest)}/{MARKER}"):
+            latest = highest
+    return latest, highest
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Number of the highest committed version, or None for a new table."""
-    versions = committed_versions(spark, table)
-    return versions[-1] if versions else None
+    return _newest(spark, table)[0]
 
 
 def version_dir(table: str, n: int) -> str:
@@ -99,9 +120,7 @@ def listing(spark: SparkSession, path: str) -> list[str]:
 
 def unused_version(spark: SparkSession, table: str) -> int:
     """A number above those of all versions, committed or not."""
-    fs, root = _fs(spark, table)
-    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
-    return 1 + max((int(n[2:]) for n in names if n.startswith("v=")), default=0)
+    return 1 + _newest(spark, table)[1]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -114,6 +133,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, p = _fs(spark, path)
+    stream = fs.create(p, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     fs, p = _fs(spark, path)
@@ -122,8 +149,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def publish(spark: SparkSession, table: str, n: int) -> None:
     """Make version ``n`` visible: write its marker after all its parts."""
-    fs, p = _fs(spark, f"{version_dir(table, n)}/{MARKER}")
-    fs.create(p, True).close()
+    touch(spark, f"{version_dir(table, n)}/{MARKER}")
+    write_text(spark, f"{table.rstrip('/')}/{LATEST}", str(n))
 
 
 def remove_version(spark: SparkSession, table: str, n: int) -> None:
