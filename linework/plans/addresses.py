@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.email import after_at_provider, first_dot_provider
+from linework.operators.relational import count_by_key
 from linework.plans.common import non_null_lines, output_dir, require_absent, write_rejects
 from linework.plans.exports import emails_by_provider
 from linework.sinks.text import read_text_fields
@@ -29,7 +30,7 @@ def addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(address, n)``: rows per distinct address, routable or not."""
-    return addresses(spark, tables_dir).groupBy("address").agg(F.count(F.lit(1)).alias("n"))
+    return count_by_key(addresses(spark, tables_dir), ["address"])
 
 
 def routed_counts(spark: SparkSession, tables_dir: str, rule: str = "first_dot") -> DataFrame:

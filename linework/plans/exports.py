@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.functions.text import first_field as first_field_expr
 from linework.functions.text import line_text
-from linework.operators.text import email_provider
+from linework.operators.relational import count_by_key
+from linework.operators.text import email_provider, filter_contains, first_field
 from linework.operators.tokens import token_occurrences, word_count
 from linework.sinks.binary import write_binary_records
 from linework.sinks.text import write_routed
@@ -29,8 +29,7 @@ def emails_by_provider(
     that were written.
     """
     counts = df.select(F.col(col).alias("address")).where(F.col("address").isNotNull())
-    counts = counts.groupBy("address").agg(F.count(F.lit(1)).alias("n"))
-    routed = email_provider(counts, "address", rule).select("address", "n", "provider")
+    routed = email_provider(count_by_key(counts, ["address"]), "address", rule).select("address", "n", "provider")
     write_routed(routed, path, "provider", ["address", "n"], mode=mode, order_by=["address"])
     return routed
 
@@ -39,10 +38,8 @@ def text_to_xml(df: DataFrame, offset_col: str, line_col: str, path: str, mode:
     """Export the lines of ``line_col`` that contain a space as XML records
     ``<data><key>offset</key><content>first comma field</content></data>``
     under root ``<xml>``, ascending by offset.  Returns the records."""
-    text = line_text(line_col)
-    records = df.where(text.contains(" ")).select(
-        F.col(offset_col).cast("bigint").alias("key"), first_field_expr(text, ",").alias("content")
-    )
+    lines = df.select(F.col(offset_col).cast("bigint").alias("key"), line_text(line_col).alias("content"))
+    records = first_field(filter_contains(lines, "content", " "), "content", ",")
     write_xml(records, path, "xml", "data", mode=mode, order_by=["key"], ties=True)
     return records
 

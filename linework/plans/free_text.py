@@ -8,11 +8,11 @@ lines are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linework.functions.text import token_array, utf8_length
-from linework.operators.relational import arg_max
+from linework.operators.relational import arg_max, count_by_key, sum_by_key
 from linework.operators.tokens import (
     distinct_count_by,
     distinct_words,
@@ -23,8 +23,8 @@ from linework.operators.tokens import (
 from linework.plans.common import lines, output_dir
 from linework.plans.exports import tokens_to_binary
 from linework.session import materialize
-from linework.sources.binary import read_binary_records
 from linework.sinks.text import read_text_fields, write_text
+from linework.sources.binary import read_binary_records
 
 TABLE = "text_lines"
 
@@ -290,3 +290,32 @@ def token_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = text.agg(F.count_distinct("file_path").alias("_files"))
     weight = F.col("n") * F.log(F.col("_files") / F.col("_f"))
     return counts.join(holding, "word").join(F.broadcast(files)).select("file_path", "word", weight.alias("weight"))
+
+
+def token_weights_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(file_path, rank, word, weight)``: the ``k`` keywords of each file.
+
+    They are the tokens of the highest :func:`token_weights`, compared to six
+    decimals, ties by token.  Each task keeps ``k`` rows a file before the rows of a file
+    meet, so a large file sends few.
+    """
+    order = Window.partitionBy("file_path").orderBy(F.round("weight", 6).desc(), "word")
+    ranked = token_weights(spark, tables_dir).withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("file_path", "rank", "word", "weight")
+
+
+def word_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(word, next_word, n, lift)``: how often two tokens follow each other in a line.
+
+    ``lift`` is ``n`` over what chance would give for tokens that start and end
+    pairs as often as these two.
+    """
+    tokens = _text(spark, tables_dir).select(token_array("line").alias("t")).where(F.size("t") > 1)
+    places = F.explode(F.sequence(F.lit(0), F.size("t") - 2)).alias("i")
+    pairs = tokens.select("t", places).select(F.get("t", F.col("i")).alias("word"), F.get("t", F.col("i") + 1).alias("next_word"))
+    counts = materialize(count_by_key(pairs, ["word", "next_word"]), "word-pairs")
+    first, last = sum_by_key(counts, ["word"], "n", "_a"), sum_by_key(counts, ["next_word"], "n", "_b")
+    total = counts.agg(F.sum("n").alias("_all"))
+    lift = F.col("n").cast("double") * F.col("_all") / (F.col("_a").cast("double") * F.col("_b"))
+    joined = counts.join(first, "word").join(last, "next_word").join(F.broadcast(total))  # one row
+    return joined.select("word", "next_word", "n", lift.alias("lift"))

@@ -308,3 +308,24 @@ FROM p WHERE box <> '' AND len(host) >= 2 AND NOT list_contains(host, '') GROUP
 
 TOKEN_WEIGHTS_SQL = f"""WITH {_TOKENS}, c AS (SELECT file_path, word, count(*) AS n FROM tok GROUP BY ALL)
 SELECT file_path, word, n * ln((SELECT count(DISTINCT file_path) FROM text_lines) / count(*) OVER (PARTITION BY word)) AS weight FROM c"""
+
+TOP_10_TOKEN_WEIGHTS_SQL = f"""WITH w AS ({TOKEN_WEIGHTS_SQL})
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY round(weight, 6) DESC, word) AS INTEGER) AS rank, word, weight
+FROM w QUALIFY rank <= 10"""
+
+TOKEN_PAIRS_SQL = r"""WITH t AS (SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS t FROM text_lines),
+p AS (SELECT unnest(t[:len(t) - 1]) AS word, unnest(t[2:]) AS next_word FROM t WHERE len(t) > 1),
+c AS (SELECT word, next_word, count(*) AS n FROM p GROUP BY ALL)
+SELECT word, next_word, n, n::DOUBLE * (sum(n) OVER ())::DOUBLE
+  / ((sum(n) OVER (PARTITION BY word))::DOUBLE * (sum(n) OVER (PARTITION BY next_word))::DOUBLE) AS lift FROM c"""
+
+HOT_SPELLS_SQL = f"""WITH t AS (
+  SELECT regexp_replace(file_path, '/[^/]*$', '') AS station, {_TEXT} AS text FROM reading_lines),
+v AS (SELECT station, CAST(try_strptime(left(text, 8), '%Y%m%d') AS DATE) AS date, CAST(right(text, 2) AS INTEGER) AS x
+      FROM t WHERE regexp_full_match(text, '[0-9]{{10}}')),
+d AS (SELECT station, date, max(x) AS peak FROM v WHERE date IS NOT NULL GROUP BY station, date HAVING max(x) >= 30),
+r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station ORDER BY date) AS INTEGER) AS run FROM d)
+SELECT station, min(date) AS first_day, max(date) AS last_day, CAST(count(*) AS INTEGER) AS days, max(peak) AS peak
+FROM r GROUP BY station, run"""
+
+FILE_OVERLAP_SQL = f"""SELECT array_to_string(files, '/') AS files, count(*) AS lines FROM ({LINE_FILES_SQL}) GROUP BY 1"""

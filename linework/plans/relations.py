@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.numbers import strict_int
 from linework.functions.text import base_name, nth_tab_field, tab_field_count_at_least
-from linework.operators.relational import repeated_rows
+from linework.operators.relational import count_by_key, repeated_rows
 from linework.operators.sets import minus_by_source, source_flags
 from linework.plans.common import non_null_lines, output_dir, require_absent, write_rejects
 from linework.sinks.text import read_text_fields, write_text
@@ -86,7 +86,7 @@ def select_second_field_job(spark: SparkSession, tables_dir: str, out_dir: str |
 
 def second_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(field, n)``: rows per value of the second TAB field."""
-    return _second_field(spark, tables_dir).where("_ok").groupBy("field").agg(F.count(F.lit(1)).alias("n"))
+    return count_by_key(_second_field(spark, tables_dir).where("_ok"), ["field"])
 
 
 def line_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,3 +182,24 @@ def join_files_job(
     write_text(joined, out, ["id", "a_value", "b_value"], order_by=["id", "a_value", "b_value"])
     write_rejects(rows.where(~F.col("_ok")).select("line_id", "line"), out + "_rejects", "join files")
     return read_text_fields(spark, out, "id string, a_value string, b_value string")
+
+
+def file_overlap_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """``(files, lines)``: how many lines belong to exactly which files.
+
+    ``files`` holds the base names joined by ``/``.  The lines themselves are
+    written with their files, sorted by them, for :func:`common_lines`.
+    """
+    out = output_dir(spark, out_dir, "file_overlap")
+    sets = line_sources(spark, tables_dir).select("line", F.array_join("files", "/").alias("files"))
+    sets.repartitionByRange("files", "line").sortWithinPartitions("files", "line").write.parquet(out)
+    return count_by_key(spark.read.schema(sets.schema).parquet(out), ["files"], "lines")
+
+
+def common_lines(spark: SparkSession, overlap_dir: str, files: list[str]) -> DataFrame:
+    """The lines that all of ``files`` hold, from what :func:`file_overlap_job` wrote.
+
+    The sets to read are picked by name, so row groups without any are passed over."""
+    stored = spark.read.schema("line string, files string").parquet(overlap_dir)
+    sets = [r.files for r in stored.select("files").distinct().collect() if set(files) <= set(r.files.split("/"))]
+    return stored.where(F.col("files").isin(sets)).select("line")

@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from linework.operators.relational import group_average, group_max, project_distinct, repeated_rows
+from linework.operators.relational import count_by_key, group_average, group_max, project_distinct, repeated_rows, sum_by_key
 from linework.operators.sets import intersect, minus, minus_by_source, union_distinct
+from linework.operators.text import filter_contains, first_field
 from linework.operators.tokens import distinct_words, word_count
 from linework.plans.exports import text_to_xml
 from linework.session import fresh_dir
@@ -95,3 +96,19 @@ def test_comma_lines_to_xml_with_byte_offsets(spark):
     text_to_xml(offsets, "byte_offset", "line", out)
     got = sorted(tuple(r) for r in read_xml(spark, out, "key bigint, content string").collect())
     assert got == [(0, "a b"), (16, "c"), (22, ""), (26, "p<q & é")]
+
+
+def test_literal_filter_and_first_field(spark):
+    df = spark.createDataFrame([("a.b, c",), ("axb",), (",x",), ("",), (None,)], "line string")
+    assert [r.line for r in filter_contains(df, "line", ".").collect()] == ["a.b, c"]
+    assert filter_contains(df, "line", "").count() == 4  # all but null
+    assert [r.line for r in first_field(df, "line").collect()] == ["a.b", "axb", "", "", None]
+    assert [r.f for r in first_field(df, "line", "b", out="f").collect()] == ["a.", "ax", ",x", "", None]
+
+
+def test_counts_and_sums_by_key(spark):
+    big = 2**31 - 1
+    df = spark.createDataFrame([("a", big), ("a", big), ("a", None), ("b", None), (None, -5)], "k string, v int")
+    assert sorted(map(tuple, count_by_key(df, ["k"]).collect()), key=str) == [("a", 3), ("b", 1), (None, 1)]
+    assert sorted(map(tuple, sum_by_key(df, ["k"], "v").collect()), key=str) == [("a", 2 * big), ("b", None), (None, -5)]
+    assert [tuple(r) for r in count_by_key(df, [], "rows").collect()] == [(5,)]

@@ -39,3 +39,12 @@ def test_job_writes_nothing_if_its_rejects_exist(spark, small, tmp_path, job):
     with pytest.raises(FileExistsError):
         job(spark, small, f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
+
+
+def test_lines_common_to_chosen_files(spark, small):
+    out = fresh_dir(spark, "overlap")
+    relations.file_overlap_job(spark, small, out)
+    for files in (["A.txt", "B.txt"], ["C.txt"], ["A.txt", "B.txt", "b.txt"], ["none.txt"]):
+        rows = relations.line_sources(spark, small).collect()
+        want = sorted(r.line for r in rows if set(files) <= set(r.files))
+        assert sorted(r.line for r in relations.common_lines(spark, out, files).collect()) == want

@@ -56,3 +56,9 @@ def test_lazy_jobs_stay_in_the_jvm_without_cross_joins(spark, small):
         plan = fn(spark, small)._jdf.queryExecution().executedPlan().toString()
         for banned in ("Python", "ArrowEval", "MapInArrow", "CartesianProduct", "BroadcastNestedLoopJoin"):
             assert banned not in plan, (dotted, banned)
+
+
+def test_keywords_are_limited_before_the_rows_of_a_file_meet(spark, small):
+    plan = free_text.token_weights_top(spark, small)._jdf.queryExecution().sparkPlan().toString()
+    limits = [line.strip() for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert len(limits) == 2 and any("Partial" in line for line in limits)
