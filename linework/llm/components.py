@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.scratch import write_temporary
@@ -23,11 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     mark = _mark(links)
     while True:
         both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = F.least(F.col("u"), F.min("v").over(Window.partitionBy("u")))
-        large = both.withColumn("m", least).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        large = large.where("u <> v").distinct()
-        least = F.min("v").over(Window.partitionBy("u"))
-        small = large.withColumn("m", least)
+        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.least("u", "m").alias("v"))
+        small = _with_least(large.where("u <> v").distinct())
         links = small.select("u", F.col("m").alias("v")).union(small.select(F.col("v").alias("u"), F.col("m").alias("v")))
         remove_before = remove
         links, remove = write_temporary(links.where("u <> v").distinct(), "links")
@@ -37,6 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.select(F.col("u").alias("id"), F.col("v").alias("component_id"))
 
 
+def _with_least(links: DataFrame) -> DataFrame:
+    """Add ``m``, the smallest neighbour of ``u``.
+
+    It is found inside the tasks first and joined back, so that Spark can deal
+    the neighbours of one hub to several tasks."""
+    return links.join(links.groupBy("u").agg(F.min("v").alias("m")), "u")
+
+
 def _mark(links: DataFrame) -> tuple:
     """Number and hash sum of the edges: equal if a pass changed nothing."""
     total = F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))

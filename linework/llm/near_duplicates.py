@@ -22,7 +22,7 @@ import hashlib
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.batches import Rows, map_groups, map_rows, tile_pairs
@@ -114,9 +114,8 @@ def signer(slots: int, seed: int = 7):
 def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
     """Per row: ``id``, ``n_shingles``, ``digest`` of the set, ``buckets`` and ``shingles``.
 
-    ``shingles`` holds 32 bits of each hash, enough to compare two sets;
-    ``digest`` and ``buckets`` come from all 64.  A text without words has
-    no digest and no buckets.
+    ``shingles`` holds the hashes, 64 bits each.  A text without words has no
+    digest and no buckets.
     """
     bands = bands_for(threshold)
 
@@ -130,7 +129,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, threshol
                 continue
             keys = (_mixed(sign(h)) * weights).reshape(bands, -1).sum(1, dtype=np.uint64)
             digest = hashlib.blake2b(h.tobytes(), digest_size=16).digest()
-            yield key, len(h), digest, _mixed(keys).tobytes(), (h & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()
+            yield key, len(h), digest, _mixed(keys).tobytes(), h.tobytes()
 
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     return map_rows(slim, work, "id long, n_shingles long, digest binary, buckets binary, shingles binary")
@@ -142,9 +141,8 @@ def _candidate_groups(classes: DataFrame, bands: int) -> DataFrame:
     members = classes.select("id", "buckets", spots).select(
         "id", F.xxhash64("band", F.expr("substring(buckets, band * 8 + 1, 8)")).alias("bucket")
     )
-    running = Window.partitionBy("bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stars = members.select(F.col("id").alias("a"), F.min("id").over(running).alias("b"))
-    return connected_components(stars)
+    first = members.groupBy("bucket").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return connected_components(members.join(first, "bucket").select(F.col("id").alias("a"), "b"))
 
 
 def _linked(threshold: float):
@@ -156,7 +154,7 @@ def _linked(threshold: float):
         ids = [r[0] for r in rows]
         sizes = np.array([r[1] for r in rows])
         buckets = np.stack([np.frombuffer(r[2], np.int64) for r in rows])
-        sets = [np.unique(np.frombuffer(r[3], np.uint32)) for r in rows]
+        sets = [np.frombuffer(r[3], np.uint64) for r in rows]
         label = np.arange(len(rows))
         # Texts whose shingles are common in the group link most others at once.
         values, where, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
