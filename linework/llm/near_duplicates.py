@@ -22,7 +22,7 @@ import hashlib
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.batches import Rows, map_groups, map_rows, tile_pairs
@@ -94,6 +94,39 @@ def shingle_hasher(words: int):
     return hashes
 
 
+def _top_bits(n: int) -> int:
+    """How many leading bits of ``n`` sorted hashes are stored as counts, some 4 to 8 hashes each."""
+    return max(1, n.bit_length() - 3)
+
+
+def packed_set(hashes: np.ndarray) -> bytes:
+    """Sorted distinct hashes in little over four bytes each.
+
+    The leading bits follow from how many hashes share them; the next 32 are
+    written out.  So two sets of a million hashes have 0.002 in common by
+    chance, smaller ones fewer.
+    """
+    top = _top_bits(len(hashes))
+    counts = np.bincount((hashes >> np.uint64(64 - top)).astype(np.int64), minlength=1 << top)
+    return counts.astype(np.uint8).tobytes() + ((hashes << np.uint64(top)) >> np.uint64(32)).astype(np.uint32).tobytes()
+
+
+def unpacked_set(packed: bytes, n: int) -> np.ndarray:
+    """The ``n`` hashes of :func:`packed_set`; the bits that it left out are 0."""
+    top = _top_bits(n)
+    leading = np.repeat(np.arange(1 << top, dtype=np.uint64), np.frombuffer(packed, np.uint8, 1 << top))
+    rest = np.frombuffer(packed, np.uint32, offset=1 << top).astype(np.uint64)
+    return (leading << np.uint64(64 - top)) | (rest << np.uint64(32 - top))
+
+
+def shared(a: np.ndarray, b: np.ndarray) -> int:
+    """How many hashes two unpacked sets have in common, by the bits that both hold."""
+    top = _top_bits(min(len(a), len(b)))
+    if top != _top_bits(max(len(a), len(b))):
+        a, b = (np.unique(x >> np.uint64(32 - top)) for x in (a, b))
+    return len(np.intersect1d(a, b, assume_unique=True))
+
+
 def signer(slots: int, seed: int = 7):
     """A function from sorted shingle hashes to ``slots`` MinHash values."""
     edges = (np.arange(slots + 1, dtype=object) * (1 << 64) // slots)[:-1].astype(np.uint64)
@@ -114,8 +147,8 @@ def signer(slots: int, seed: int = 7):
 def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, threshold: float) -> DataFrame:
     """Per row: ``id``, ``n_shingles``, ``digest`` of the set, ``buckets`` and ``shingles``.
 
-    ``shingles`` holds the hashes, 64 bits each.  A text without words has no
-    digest and no buckets.
+    ``shingles`` is the :func:`packed_set`; ``digest`` and ``buckets`` come from
+    whole hashes.  A text without words has no digest and no buckets.
     """
     bands = bands_for(threshold)
 
@@ -129,7 +162,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, words: int, threshol
                 continue
             keys = (_mixed(sign(h)) * weights).reshape(bands, -1).sum(1, dtype=np.uint64)
             digest = hashlib.blake2b(h.tobytes(), digest_size=16).digest()
-            yield key, len(h), digest, _mixed(keys).tobytes(), h.tobytes()
+            yield key, len(h), digest, _mixed(keys).tobytes(), packed_set(h)
 
     slim = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     return map_rows(slim, work, "id long, n_shingles long, digest binary, buckets binary, shingles binary")
@@ -141,8 +174,9 @@ def _candidate_groups(classes: DataFrame, bands: int) -> DataFrame:
     members = classes.select("id", "buckets", spots).select(
         "id", F.xxhash64("band", F.expr("substring(buckets, band * 8 + 1, 8)")).alias("bucket")
     )
-    first = members.groupBy("bucket").agg(F.min("id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return connected_components(members.join(first, "bucket").select(F.col("id").alias("a"), "b"))
+    running = Window.partitionBy("bucket").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stars = members.select(F.col("id").alias("a"), F.min("id").over(running).alias("b"))
+    return connected_components(stars)
 
 
 def _linked(threshold: float):
@@ -154,10 +188,10 @@ def _linked(threshold: float):
         ids = [r[0] for r in rows]
         sizes = np.array([r[1] for r in rows])
         buckets = np.stack([np.frombuffer(r[2], np.int64) for r in rows])
-        sets = [np.frombuffer(r[3], np.uint64) for r in rows]
+        sets = [unpacked_set(r[3], r[1]) for r in rows]
         label = np.arange(len(rows))
         # Texts whose shingles are common in the group link most others at once.
-        values, where, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        values, where, count = np.unique(np.concatenate([s >> np.uint64(32) for s in sets]), return_inverse=True, return_counts=True)
         starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
         central = np.add.reduceat(count[where].astype(float), starts) / np.array([len(s) for s in sets])
         del values, where, count
@@ -170,8 +204,8 @@ def _linked(threshold: float):
             near = near[(buckets[near] == buckets[i]).any(1)]
             for j in near:
                 if label[i] != label[j]:
-                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    both = shared(sets[i], sets[j])
+                    if 100 * both >= percent * (sizes[i] + sizes[j] - both):
                         low, high = sorted((label[i], label[j]))
                         label[label == high] = low
         for i, root in enumerate(label):

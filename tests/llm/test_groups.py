@@ -34,6 +34,18 @@ def test_components_of_chains_and_stars(spark):
     assert components.connected_components(spark.createDataFrame([], "a long, b long")).collect() == []
 
 
+def test_packed_sets_share_what_the_hashes_share():
+    rng = np.random.default_rng(5)
+    draw = lambda n: rng.integers(0, 2**64, n, dtype=np.uint64)
+    for common, more in ((1, 0), (0, 3), (5, 0), (7, 1), (300, 40), (900, 200), (400_000, 150_000)):
+        both = draw(common)
+        a, b = np.unique(np.append(both, draw(more))), np.unique(np.append(both, draw(2 * more)))
+        if len(a):
+            packed = [near_duplicates.packed_set(x) for x in (a, b)]
+            assert len(packed[0]) <= 4.3 * len(a) + 2
+            assert near_duplicates.shared(*(near_duplicates.unpacked_set(p, len(x)) for p, x in zip(packed, (a, b)))) == common
+
+
 def edited_texts():
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefgh", k=5))
