@@ -23,6 +23,7 @@ from linework.operators.tokens import (
 from linework.plans.common import lines, output_dir
 from linework.plans.exports import tokens_to_binary
 from linework.session import materialize
+from linework.sinks.ordered import read_between, write_ordered
 from linework.sinks.text import read_text_fields, write_text
 from linework.sources.binary import read_binary_records
 
@@ -50,6 +51,18 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return read_text_fields(spark, out, "word string, n bigint")
 
 
+def words_between(
+    spark: SparkSession, tables_dir: str, first: str = "a", last: str = "c", out_dir: str | None = None
+) -> DataFrame:
+    """``(word, n)`` of the tokens from ``first`` to ``last``, looked up in the sorted counts of all tokens.
+
+    Only part files that can hold such tokens are read.
+    """
+    out = output_dir(spark, out_dir, "ordered_word_counts")
+    write_ordered(word_counts(spark, tables_dir), out, "word")
+    return read_between(spark, out, "word", first, last)
+
+
 def distinct_words_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each distinct token once, one per line, in token order."""
     out = output_dir(spark, out_dir, "distinct_words")

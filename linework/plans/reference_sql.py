@@ -25,6 +25,8 @@ _COUNTS = _TOKENS + ", counts AS (SELECT word, count(*) AS n FROM tok GROUP BY w
 
 TOKEN_COUNTS_SQL = f"WITH {_COUNTS} SELECT word, n FROM counts"
 
+TOKEN_COUNTS_A_TO_C_SQL = f"WITH {_COUNTS} SELECT word, n FROM counts WHERE word BETWEEN 'a' AND 'c'"
+
 DISTINCT_TOKENS_SQL = f"WITH {_TOKENS} SELECT DISTINCT word FROM tok"
 
 TOKEN_OCCURRENCES_SQL = f"WITH {_TOKENS} SELECT word, CAST(0 AS BIGINT) AS n FROM tok"
@@ -175,6 +177,11 @@ _SECOND = f"""{_RELATIONS}, sf AS (
   SELECT *, strpos(rtrim(text, chr(9)), chr(9)) > 0 AS ok,
          split_part(rtrim(text, chr(9)), chr(9), 2) AS field FROM rel)"""
 
+LATEST_DAY_NEW_LINES_SQL = f"""WITH {_RELATIONS}, days AS (
+  SELECT text AS line, CAST(landed_at AS DATE) IS NOT DISTINCT FROM (SELECT max(CAST(landed_at AS DATE)) FROM relation_lines) AS latest
+  FROM rel)
+SELECT line FROM days GROUP BY line HAVING bool_and(latest)"""
+
 DISTINCT_LINES_SQL = f"WITH {_RELATIONS} SELECT DISTINCT text AS line FROM rel"
 
 REPEATED_LINES_SQL = f"WITH {_RELATIONS} SELECT text AS line FROM rel GROUP BY text HAVING count(*) >= 2"

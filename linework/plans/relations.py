@@ -18,7 +18,9 @@ from linework.functions.numbers import strict_int
 from linework.functions.text import base_name, nth_tab_field, tab_field_count_at_least
 from linework.operators.relational import count_by_key, repeated_rows
 from linework.operators.sets import minus_by_source, source_flags
-from linework.plans.common import non_null_lines, output_dir, require_absent, write_rejects
+from linework.plans.common import lines, non_null_lines, output_dir, require_absent, write_rejects
+from linework.plans.stored_lines import StoredLines
+from linework.session import fresh_dir
 from linework.sinks.text import read_text_fields, write_text
 
 TABLE = "relation_lines"
@@ -47,6 +49,19 @@ def union_files_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return _write_lines(spark, distinct, out)
 
 
+def new_lines_of_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that first came on the latest arrival date, compared with a stored set of all earlier ones.
+
+    Rows of unknown arrival count as earlier.
+    """
+    rows = lines(spark, tables_dir, TABLE).withColumn("day", F.to_date("landed_at"))
+    latest = rows.agg(F.max("day")).first()[0]
+    path = fresh_dir(spark, "stored_lines")
+    stored = StoredLines(spark, path.rpartition("/")[2].replace("-", "_"), path)
+    stored.add(rows.where(~F.col("day").eqNullSafe(F.lit(latest))))
+    return stored.missing(rows.where(F.col("day") == F.lit(latest)))
+
+
 def repeated_lines_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lines occurring in at least two rows anywhere in the folder, even
     twice in one file (a repeat count, not a per-file intersection)."""

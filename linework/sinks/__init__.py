@@ -1,17 +1,21 @@
-"""Writers: sorted text, routed (partitioned) text, XML and binary records.
+"""Writers: sorted text, routed (partitioned) text, XML, binary records
+and sorted Parquet.
 
 Every writer takes a save mode: ``'error'`` (the default) refuses to write
 when the output folder exists, ``'overwrite'`` replaces it.
 """
 
+from linework.sinks.ordered import read_between, write_ordered
 from linework.sinks.text import read_text_fields, write_routed, write_text
 from linework.sinks.xml import read_xml, write_xml
 from linework.sinks.binary import write_binary_records
 
 __all__ = [
+    "read_between",
     "read_text_fields",
     "read_xml",
     "write_binary_records",
+    "write_ordered",
     "write_routed",
     "write_text",
     "write_xml",

@@ -8,13 +8,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from linework.functions.text import base_name, line_text
 from linework.operators.offsets import exclusive_running_sum
@@ -23,19 +20,23 @@ from linework.operators.text import PROVIDER_RULES
 from linework.operators.tokens import explode_tokens, word_count
 from linework.plans import tables
 from linework.plans.exports import text_to_xml
-from linework.session import materialize, ship_code
+from linework.session import materialize
 from linework.sinks.xml import read_xml
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
 def _batch_marks(checkpoint: str):
     """A function giving the name of the file that marks a result as that of one batch of this query."""
     query: list[str] = []
 
     def mark(spark: SparkSession, batch_id: int) -> str:
         if not query:  # the checkpoint is written when the query starts
-            query.append(json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"])
+            query.append(_query_id(spark, checkpoint))
         return f"_BATCH-{query[0]}-{batch_id}"
 
     return mark
@@ -158,116 +159,52 @@ def address_counts_stream(
     return _complete(agg, result, checkpoint, trigger, f"address_counts_stream_{rule}", partition_by="provider")
 
 
-def _local_distinct(col: str):
-    """Per-task combiner: each value once per task, so a line repeated
-    throughout a micro-batch adds one row per task to the shuffle."""
+def _lines_reaching(
+    stream: DataFrame, copies: int, out: str, checkpoint: str, trigger: dict | None, name: str
+) -> StreamingQuery:
+    """Append to ``out`` each line once, in the batch where it has come ``copies`` (1 or 2) times.
 
-    def run(batches: Iterator):
-        import pyarrow as pa
-        import pyarrow.compute as pc
+    Spark's state holds, per line, the number of its rows and the least, greatest
+    and total time of their batches.  Those tell whether all rows, or all but one,
+    came in the latest batch, so whether it is the one to report the line.  Repeats
+    within a task are combined before the shuffle.  Batch times must not go back.
+
+    Each batch is a folder of its own, ``batch=<query>-<number>``, which a
+    replay writes again.
+    """
+    lines = stream.where(F.col("line").isNotNull()).select(
+        line_text("line").alias("line"), F.unix_micros(F.current_timestamp()).cast("decimal(20,0)").alias("t")
+    )
+    seen = lines.groupBy("line").agg(
+        F.count(F.lit(1)).alias("n"), F.min("t").alias("first"), F.max("t").alias("last"), F.sum("t").alias("total")
+    )
+    before = F.col("n") * F.col("last") - F.col("total")  # 0 if all rows are new
+    reached = (F.col("n") >= copies) & (before == (F.col("last") - F.col("first") if copies == 2 else 0))
+    query: list[str] = []
 
-        parts: list = []
-        size, limit = 0, 1_000_000
-        for b in batches:
-            if not b.num_rows:
-                continue
-            u = pc.unique(b.column(0))
-            parts.append(u)
-            size += len(u)
-            if size > limit:
-                # Compact: memory follows the distinct values of the task;
-                # the limit doubles with them, so compaction stays linear.
-                parts = [pc.unique(pa.concat_arrays(parts))]
-                size = len(parts[0])
-                limit = max(limit, 2 * size)
-        if parts:
-            seen = pc.unique(pa.concat_arrays(parts))
-            yield pa.RecordBatch.from_arrays([seen.cast(pa.string())], names=[col])
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not query:  # the checkpoint is written when the query starts
+            query.append(_query_id(batch.sparkSession, checkpoint))
+        batch.select("line").write.mode("overwrite").parquet(f"{out.rstrip('/')}/batch={query[0]}-{batch_id}")
 
-    return run
+    return (
+        seen.where(reached).writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
+    )
 
 
 def distinct_lines_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each distinct relation line once, in the batch where it first
-    arrives.  Each task drops its own repeats before the shuffle to the
-    deduplication state."""
-    ship_code()
-    lines = stream.where(F.col("line").isNotNull()).select(line_text("line").alias("line"))
-    local = lines.mapInArrow(_local_distinct("line"), "line string")
-    return _append(local.dropDuplicates(["line"]), out, checkpoint, trigger, "distinct_lines_stream")
-
-
-def _local_counts(col: str, chunk: int = 200_000):
-    """Per-task combiner: count repeats of each value within the task's
-    Arrow batches, so only one row per value and task reaches the state
-    store.  Chunks of values are counted as they come; partial counts are
-    merged when they outgrow a limit that doubles with the distinct values,
-    so memory follows the distinct values and the work stays linear."""
-
-    def run(batches: Iterator):
-        import pandas as pd
-        import pyarrow as pa
-
-        partial: list = []
-        pending: list = []
-        rows, size, limit = 0, 0, 1_000_000
-
-        def count(arrays):
-            return pa.chunked_array(arrays).to_pandas().value_counts(dropna=True)
-
-        for b in batches:
-            if b.num_rows:
-                pending.append(b.column(0))
-                rows += b.num_rows
-            if rows >= chunk:
-                vc = count(pending)
-                partial.append(vc)
-                size += len(vc)
-                pending, rows = [], 0
-                if size > limit:
-                    merged = pd.concat(partial).groupby(level=0).sum()
-                    partial, size = [merged], len(merged)
-                    limit = max(limit, 2 * size)
-        if pending:
-            partial.append(count(pending))
-        if partial:
-            counts = pd.concat(partial).groupby(level=0).sum()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(counts.index), type=pa.string()), pa.array(counts.to_numpy(), type=pa.int64())],
-                names=[col, "k"],
-            )
-
-    return run
-
-
-def _second_occurrence(key, frames: Iterator[pd.DataFrame], state):
-    seen = state.get[0] if state.exists else 0
-    total = seen
-    for pdf in frames:
-        total += int(pdf["k"].sum())
-    if seen < 2 <= total:
-        yield pd.DataFrame({"line": [key[0]]})
-    if total != seen:
-        state.update((min(total, 2),))
+    """Append each distinct relation line once, in the batch where it first arrives."""
+    return _lines_reaching(stream, 1, out, checkpoint, trigger, "distinct_lines_stream")
 
 
 def repeated_lines_stream(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each relation line once, in the batch where its count reaches 2.
-
-    Each task first counts its own repeats (a combiner), so a hot line adds
-    one row per task to its group; the per-line state is a count capped at 2.
-    """
-    ship_code()
-    lines = stream.where(F.col("line").isNotNull()).select(line_text("line").alias("line"))
-    combined = lines.mapInArrow(_local_counts("line"), "line string, k bigint")
-    emitted = combined.groupBy("line").applyInPandasWithState(
-        _second_occurrence,
-        outputStructType="line string",
-        stateStructType="seen bigint",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return _append(emitted, out, checkpoint, trigger, "repeated_lines_stream")
+    """Append each relation line once, in the batch where its count reaches 2."""
+    return _lines_reaching(stream, 2, out, checkpoint, trigger, "repeated_lines_stream")
 
 
 def minus_b_file_stream(

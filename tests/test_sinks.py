@@ -12,6 +12,7 @@ from linework.operators.tokens import token_occurrences, word_count
 from linework.session import fresh_dir
 from linework.sinks.binary import _RecordWriter, _Written, write_binary_records
 from linework.sources.binary import read_binary_records, record_files
+from linework.sinks.ordered import read_between, write_ordered
 from linework.sinks.text import read_text_fields, write_routed, write_text
 from linework.sinks.xml import read_xml, write_xml
 
@@ -213,3 +214,19 @@ def test_writers_accept_empty_input(spark):
 def test_xml_replaces_characters_that_it_cannot_hold(spark, tmp_path):
     write_xml(spark.createDataFrame([("a\x01b\x0bc\td",)], "content string"), f"{tmp_path}/x")
     assert read_xml(spark, f"{tmp_path}/x", "content string").first().content == "a\ufffdb\ufffdc\td"
+
+
+def test_look_up_in_a_sorted_output_reads_one_part(spark):
+    out = fresh_dir(spark, "ordered")
+    rows = spark.range(40_000).selectExpr("lpad(id, 6, '0') word", "id n").unionByName(spark.createDataFrame([(None, -1)], "word string, n bigint"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # rows this few would share one part
+    try:
+        write_ordered(rows, out, "word")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(spark.read.parquet(out).inputFiles()) >= 8
+    found = read_between(spark, out, "word", "020000", "020000")
+    assert len(found.inputFiles()) == 1
+    assert [tuple(r) for r in found.collect()] == [("020000", 20_000)]
+    assert read_between(spark, out, "word", "000000", "999999").count() == 40_000
+    assert read_between(spark, out, "word", "x", "y").collect() == []
