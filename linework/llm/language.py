@@ -15,38 +15,59 @@ from pyspark.sql import functions as F
 
 from linework.llm.batches import Rows, map_rows, with_columns
 
-#: Letters are dealt to so many codes; code 0 is everything between words.
-CODES = 64
 UNKNOWN = "und"
 
 
-def trigram_coder():
-    """A function from a text to the codes of its trigrams, and whether it has a letter."""
-    table = np.full(0x110000, 255, np.uint8)  # 255: not looked up yet
+class Profiler:
+    """Turns texts into the sums of their trigrams' vectors.
 
-    def codes(text: str) -> tuple[np.ndarray, bool]:
+    A letter's vector is drawn from its code point, so all tasks agree on it.
+    Upper and lower case are one letter, and everything between words is one gap.
+    """
+
+    def __init__(self, dimensions: int, seed: int = 11):
+        self.dimensions, self.seed = dimensions, seed
+        self.rows = np.full(0x110000, -1, np.int32)  # row of each code point, -1: not met yet
+        self.letters: dict[int, int] = {}
+        # A letter's vector as the first, second and third of a trigram.
+        self.places = np.empty((3, 0, dimensions), np.int8)
+        self._add([ord(" ")])
+
+    def _add(self, points) -> None:
+        new = []
+        for point in points:
+            low = chr(point).lower()[0]
+            letter = ord(low) if low.isalpha() else ord(" ")
+            if letter not in self.letters:
+                self.letters[letter] = len(self.letters)
+                new.append(np.random.default_rng((self.seed, letter)).choice(np.array([-1, 1], np.int8), self.dimensions))
+            self.rows[point] = self.letters[letter]
+        if new:
+            own = np.array(new)
+            self.places = np.concatenate((self.places, [np.roll(own, 2, 1), np.roll(own, 1, 1), own]), 1)
+
+    def vector(self, text: str) -> np.ndarray | None:
+        """The text's vector; None without a letter."""
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-        letters = table[points]
-        if (letters == 255).any():
-            for p in np.unique(points[letters == 255]):
-                low = chr(p).lower()[0]
-                table[p] = 1 + (ord(low) * 2654435761 >> 7) % (CODES - 1) if low.isalpha() else 0
-            letters = table[points]
-        known = bool(letters.any())
+        letters = self.rows[points]
+        if (letters < 0).any():
+            self._add(np.unique(points[letters < 0]).tolist())
+            letters = self.rows[points]
+        if not letters.any():
+            return None
         # One gap between words, and one at each end.
         padded = np.concatenate(([0], letters, [0]))
-        padded = padded[np.append(True, (padded[1:] != 0) | (padded[:-1] != 0))].astype(np.int32)
-        return (padded[:-2] * CODES + padded[1:-1]) * CODES + padded[2:], known
-
-    return codes
-
-
-def trigram_vectors(dimensions: int, seed: int = 11) -> np.ndarray:
-    """The bound vector of every trigram, as signed bytes."""
-    letters = np.random.default_rng(seed).choice(np.array([-1, 1], np.int8), (CODES, dimensions))
-    first, second = np.roll(letters, 2, 1), np.roll(letters, 1, 1)
-    pairs = (first[:, None] * second[None]).reshape(-1, 1, dimensions)
-    return (pairs * letters[None]).reshape(-1, dimensions)
+        padded = padded[np.append(True, (padded[1:] != 0) | (padded[:-1] != 0))].astype(np.int64)
+        size = len(self.letters)
+        codes, times = np.unique((padded[:-2] * size + padded[1:-1]) * size + padded[2:], return_counts=True)
+        total = np.zeros(self.dimensions)
+        for at in range(0, len(codes), 4096):
+            part = codes[at : at + 4096]
+            bound = self.places[0][part // size**2]
+            bound *= self.places[1][part // size % size]
+            bound *= self.places[2][part % size]
+            total += times[at : at + 4096].astype(np.float32) @ bound.astype(np.float32)
+        return total
 
 
 def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, dimensions: int = 512) -> dict[str, list[float]]:
@@ -57,18 +78,13 @@ def learn_profiles(docs: DataFrame, text_col: str, lang_col: str, dimensions: in
     """
 
     def work(rows: Rows) -> Rows:
-        codes, counts = trigram_coder(), {}
+        profiler, totals = Profiler(dimensions), {}
         for text, lang in rows:
-            found, known = codes(text)
-            if known:
-                total = counts.setdefault(lang, np.zeros(CODES**3))
-                values, times = np.unique(found, return_counts=True)
-                total[values] += times
-        if counts:
-            vectors = trigram_vectors(dimensions)
-        for lang, total in counts.items():
-            seen = np.flatnonzero(total)
-            yield lang, (total[seen] @ vectors[seen]).tolist()
+            own = profiler.vector(text)
+            if own is not None:
+                totals[lang] = totals.get(lang, 0) + own
+        for lang, total in totals.items():
+            yield lang, total.tolist()
 
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     parts = map_rows(labelled.select(text_col, lang_col), work, "lang string, profile array<double>")
@@ -97,16 +113,13 @@ def classifier(langs: list[str], profiles: list[list[float]]):
     """Work for rows whose last value is the text: the other values, language and score."""
 
     def work(rows: Rows) -> Rows:
-        codes = trigram_coder()
-        known = np.array(profiles, np.float32)
-        vectors = trigram_vectors(known.shape[1]) if langs else None
+        known = np.array(profiles)
+        profiler = Profiler(known.shape[1] if langs else 1)
         for *others, text in rows:
-            found, has_letter = codes(text or "")
-            if not has_letter or not langs:
+            own = profiler.vector(text or "")
+            if own is None or not langs:
                 yield *others, UNKNOWN, 0.0
                 continue
-            values, times = np.unique(found, return_counts=True)
-            own = times.astype(np.float32) @ vectors[values].astype(np.float32)
             cosines = known @ own / (np.linalg.norm(own) or 1)
             best = int(cosines.argmax())
             yield *others, langs[best], float(min(1.0, max(0.0, cosines[best])))
