@@ -9,6 +9,7 @@ tree, grown from a small labelled table, says which blocks are main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -121,18 +122,20 @@ OUTER_TAGS = frozenset("nav footer aside menu dialog button".split())
 #: Whole class names and ids of surroundings: what they are, with words for their place before and for their parts after.
 #: Names that only mention them, such as "with-sidebar" or "comments-open", tell nothing about what is inside.
 OUTER_NAME = re.compile(
-    r"(?:(?:article|blog|bottom|desktop|dropdown|entry|global|left|main|mobile|page|post|primary|right|secondary|site|sticky|top)[_-]+)*"
-    r"(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|nav[a-z]*|newsletter|"
+    r"(?:(?:article|blog|bottom|desktop|dropdown|entry|global|google|left|main|mobile|page|post|primary|right|secondary|site|sticky|top)[_-]+)*"
+    r"(?:ads?|advert[a-z]*|alerts?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|menu|nav[a-z]*|newsletter|"
     r"notice|popup|promo[a-z]*|related|replies|share|sharing|side[_-]?bar|social|sponsor[a-z]*|subscribe|widgets?)"
     r"(?:[_-]+(?:ads?|area|articles?|banner|bar|block|body|bottom|box|buttons?|container|content|footer|form|icons?|inner|items?|left|"
-    r"links?|list|menu|message|nav|notice|overlay|popup|posts?|respond|right|section|signup|text|thread|top|widgets?|wrap|wrapper|"
+    r"links?|list|menu|message|nav|notice|overlay|popup|posts?|respond|right|section|signup|slot|space|text|thread|top|unit|widgets?|wrap|wrapper|"
     r"[0-9][0-9a-z]*))*",
     re.IGNORECASE,
 )
 OUTER_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert".split())
+#: Lines that claim a copyright, which stand below the main text.
+COPYRIGHT = re.compile(r"(?:©|\(c\)|copyright)(?:\W|\(c\)|copyright)*[12][0-9]{3}\b|©|.{0,200}\ball rights reserved\W*$", re.IGNORECASE)
 ARTICLE_TAGS = frozenset(("article", "main"))
-#: Zone of an article inside surroundings, until the whole page is read.
-INNER_ARTICLE = 2
+#: Zones of an article inside surroundings and of a form outside an article, until the whole page is read.
+INNER_ARTICLE, FORM = 2, 3
 #: Start tags that end an open paragraph, and those that end an open tag of their own kind.
 ENDS_PARAGRAPH = BLOCK_TAGS - {"body", "html", "option", "title", "button", "summary", "legend"}
 ENDS_ITSELF = frozenset("li dd dt tr td th option".split())
@@ -147,24 +150,26 @@ class BlockParser(HTMLParser):
         self.open: list[tuple[str, int, bool]] = []  # tag, zone, hidden
         self.text: list[str] = []
         self.linked: list[str] = []
-        self.links = 0
-        self.articles = 0
+        self.count: Counter[str] = Counter()  # open tags by name
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             zone = self.open[-1][1] if self.open else 0
+            if zone in (0, FORM) and COPYRIGHT.match(text):
+                zone = -1
             self.blocks.append((text, len(text.split()), len("".join(self.linked).split()), zone))
         self.text, self.linked = [], []
 
     def _close(self, at: int) -> None:
         self._end_block()
-        self.links -= sum(tag == "a" for tag, _, _ in self.open[at:])
-        self.articles -= sum(tag in ARTICLE_TAGS for tag, _, _ in self.open[at:])
+        self.count.subtract(tag for tag, _, _ in self.open[at:])
         del self.open[at:]
 
     def _close_open(self, kind: str) -> None:
         """Close the innermost open ``kind``, unless another block is open inside it."""
+        if not self.count[kind]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             tag = self.open[at][0]
             if tag == kind:
@@ -189,31 +194,34 @@ class BlockParser(HTMLParser):
         named = dict(attrs)
         names = f"{named.get('class') or ''} {named.get('id') or ''}".split()
         outer = tag in OUTER_TAGS or named.get("role") in OUTER_ROLES or any(map(OUTER_NAME.fullmatch, names)) and tag not in ("body", "html")
-        if tag in ARTICLE_TAGS and not self.articles:
+        if tag in ARTICLE_TAGS and not any(self.count[t] for t in ARTICLE_TAGS):
             zone = INNER_ARTICLE if outer or zone < 0 else 1
-        elif outer or tag == "header" and zone == 0 or tag == "form" and zone > 0:
+        elif outer or tag == "header" and zone in (0, FORM) or tag == "form" and zone in (1, INNER_ARTICLE):
             zone = -1
-        self.articles += tag in ARTICLE_TAGS
+        elif tag == "form" and zone == 0:
+            zone = FORM
+        self.count[tag] += 1
         self.open.append((tag, zone, hidden or tag in HIDDEN_TAGS or "hidden" in named))
-        self.links += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.count[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
                 if tag in BLOCK_TAGS:
                     self._close(at)
                 else:
-                    self.links -= tag == "a"
+                    self.count[tag] -= 1
                     del self.open[at]
                 return
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
             self.text.append(data)
-            if self.links > 0:
+            if self.count["a"]:
                 self.linked.append(data + " ")
 
     def close(self) -> None:
@@ -221,7 +229,13 @@ class BlockParser(HTMLParser):
         self._close(0)
         # Articles in surroundings are comments or teasers, unless the page has no other.
         inner = -1 if any(zone == 1 for *_, zone in self.blocks) else 1
-        self.blocks = [(*block, inner if zone == INNER_ARTICLE else zone) for *block, zone in self.blocks]
+        # A form is one of the surroundings, unless it is put around most of the page's text.
+        words = Counter()
+        for _, n, _, zone in self.blocks:
+            words[zone] += n
+        form = 0 if words[FORM] > words[0] + words[1] + words[INNER_ARTICLE] else -1
+        final = {INNER_ARTICLE: inner, FORM: form}
+        self.blocks = [(*block, final.get(zone, zone)) for *block, zone in self.blocks]
 
 
 def grow_tree(x: np.ndarray, y: np.ndarray):
