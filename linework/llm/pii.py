@@ -28,6 +28,21 @@ class Kind:
     context: str
 
 
+#: Characters of a bank account number by country, as registered for ISO 13616.
+IBAN_LENGTHS = """
+15 NO | 16 BE | 18 DK FI FK FO GL NL SD | 19 MK SI | 20 AT BA EE KZ LT LU MN XK | 21 CH HR LI LV
+22 BG BH CR DE GB GE IE ME RS VA | 23 AE GI IL IQ OM SO TL | 24 AD CZ ES MD PK RO SA SE SK TN VG | 25 LY PT ST
+26 IS TR | 27 BI DJ FR GR IT MC SM | 28 AL AZ BY CY DO GT HN HU LB NI PL SV | 29 BR EG PS QA UA
+30 JO KW MU YE | 31 MT SC | 32 LC | 33 RU
+"""
+
+
+def _iban_pattern() -> str:
+    groups = [part.split() for part in IBAN_LENGTHS.replace("\n", "|").split("|") if part.strip()]
+    ways = (rf"(?:{'|'.join(lands)})[0-9]{{2}}(?: ?[A-Z0-9]){{{int(length) - 4}}}" for length, *lands in groups)
+    return rf"\b(?:{'|'.join(ways)})\b"
+
+
 # Patterns start where a run of their characters starts, or where the span
 # before ended, and never give characters back.  So a long run that is no
 # match is read once, not once from each of its characters.
@@ -36,11 +51,13 @@ KINDS = (
     Kind("ip", r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++", 0.6, "ip|host|address|server"),
     Kind("card", r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){13,18}+(?![ -]?[0-9])", 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, "phone|tel|call|mobile"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", 0.8, "iban|account|bank"),
+    Kind("iban", _iban_pattern(), 0.8, "iban|account|bank"),
     Kind("ssn", r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])", 0.3, "ssn|social security|tax id"),
 )
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.3
+#: Matches whose places are summed up at once.
+BLOCK = 256
 LEAST_SCORE = 0.5
 
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -74,13 +91,47 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
-def _running(lengths: Column) -> Column:
-    """Sums of the first 1, 2, ... values of an array."""
+def _let(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once even if it is used for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums(lengths: Column) -> Column:
+    """Sums of the first 1, 2, ... values of a short array; each step copies the sums before."""
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("ends"))
     add = lambda a, x: F.struct((a["at"] + x).alias("at"), F.concat(a["ends"], F.array(a["at"] + x)).alias("ends"))
     return F.aggregate(lengths, start, add, lambda a: a["ends"])
 
 
+def _running(lengths: Column) -> Column:
+    """Sums of the first 1, 2, ... values of an array, by blocks, so that long ones take time in proportion."""
+
+    def whole(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1)), F.lit(BLOCK))
+        return _let(F.transform(starts, lambda at: _sums(F.slice(values, at, F.lit(BLOCK)))), joined)
+
+    def joined(blocks: Column) -> Column:
+        ends = _sums(F.transform(blocks, lambda b: F.coalesce(F.get(b, F.size(b) - 1), F.lit(0))))
+        before = lambda all_ends: F.transform(blocks, lambda b, i: _let(
+            F.coalesce(F.get(all_ends, i - 1), F.lit(0)), lambda base: F.transform(b, lambda x: x + base)))
+        return F.flatten(_let(ends, before))
+
+    return _let(lengths, whole)
+
+
+def _before(gaps: Column, matches: Column) -> Column:
+    """The ``CONTEXT_CHARS`` characters before each match.
+
+    Gap and match by turns make up the text.  No match has under 5 characters, so
+    the eight pairs before hold the whole context.
+    """
+    tail = lambda text: F.right(text, F.lit(CONTEXT_CHARS))
+    pairs = F.zip_with(gaps, matches, lambda g, m: tail(F.concat(tail(g), m)))
+    near = lambda known: F.transform(gaps, lambda g, i: tail(F.concat(
+        F.array_join(F.slice(known, F.greatest(i - 7, F.lit(1)), F.least(i, F.lit(8))), ""), tail(g))))
+    return _let(pairs, near)
+
+
 def find_pii(docs: DataFrame, columns: list[str], text_col: str = "text") -> DataFrame:
     """Personal data in every whole text of ``docs``.
 
@@ -102,17 +153,12 @@ def find_pii(docs: DataFrame, columns: list[str], text_col: str = "text") -> Dat
 
 
 def _spans(rank: int, kind: Kind) -> Column:
-    matches, gaps = F.col(f"_{kind.name}"), F.col(f"_{kind.name}_gaps")
-    # Gap and match by turns make up the text; a match ends where both have.
-    ends = _running(F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda g, m: F.length(g) + F.length(m)))
-    parts = F.arrays_zip(matches.alias("match"), ends.alias("end"), F.slice(gaps, 1, F.size(matches)).alias("gap"))
+    matches = F.col(f"_{kind.name}")
+    gaps = F.slice(f"_{kind.name}_gaps", 1, F.size(matches))  # without what follows the last match
+    ends = _running(F.zip_with(gaps, matches, lambda g, m: F.length(g) + F.length(m)))
+    parts = F.arrays_zip(matches.alias("match"), ends.alias("end"), _before(gaps, matches).alias("before"))
     start = lambda s: s["end"] - F.length(s["match"])
-    first = lambda s: F.greatest(start(s) - CONTEXT_CHARS, F.lit(0))
-    # A short gap has a match of the same kind before it; the words may stand before that one.
-    before = lambda s: F.when(F.length(s["gap"]) >= CONTEXT_CHARS, F.right(s["gap"], F.lit(CONTEXT_CHARS))).otherwise(
-        F.substring(F.col("_text"), first(s) + 1, start(s) - first(s))
-    )
-    near = lambda s: F.lower(before(s)).rlike(rf"\b(?:{kind.context})")
+    near = lambda s: F.lower(s["before"]).rlike(rf"\b(?:{kind.context})")
     score = lambda s: F.least(F.lit(1.0), F.lit(kind.score) + F.when(near(s), CONTEXT_BONUS).otherwise(0.0))
     keep = lambda s: _valid(kind.name, s["match"]) & (score(s) >= LEAST_SCORE)
     shown = lambda s: F.struct(
