@@ -130,3 +130,21 @@ def test_texts_stay_when_no_language_is_known(spark):
     kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert kept.columns == ["doc_id", "text", "lang"]
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
+def test_missing_languages_are_filled_in(spark):
+    rng = random.Random(4)
+    parts = {"xx": ["ka", "lo", "mi"], "yy": ["sch", "ein", "ung"]}
+    text = lambda lang: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(30))
+    rows = [(i, text(x), x if i < 20 else None) for i, x in enumerate(["xx", "yy"] * 12)]
+    named = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert [r.lang for r in named.orderBy("doc_id").collect()] == ["xx", "yy"] * 12
+
+
+def test_long_test_passages_are_cut_from_long_documents(spark, tmp_path):
+    passage = " ".join(f"q{i}" for i in range(60))
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rest = " own" * 2000
+    rows = [(1, passage + rest), (2, passage), (3, "clean"), (4, None)]
+    kept = corpus_pipeline.without_benchmarks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert [tuple(r) for r in kept.orderBy("doc_id").collect()] == [(1, rest), (3, "clean"), (4, None)]

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -278,3 +279,76 @@ def test_packing_is_whole_and_without_gaps(spark, tokenizer_path):
         assert [o for o, _ in parts] == [sum(n for _, n in parts[:i]) for i in range(len(parts))]
         assert sum(n for _, n in parts) <= 64
     assert len(sequences) <= 1.1 * sum(lengths.values()) / 64 + 8
+
+
+@pytest.mark.parametrize("outer", [
+    "<form><p>{}<input name=mail></form>", "<div class=ad-slot>{}</div>", "<div class=google-ad><p>{}</div>",
+    "<div class=alert>{}</div>", "<div>Copyright 2024 {}</div>", "<div>&copy; {}</div>", "<p>{}. All rights reserved.</p>",
+])
+def test_surroundings_go_without_an_article(outer):
+    text = "\n".join((" ".join(["word"] * 60), " ".join(["more"] * 50)))
+    body = "".join(f"<p>{line}</p>" for line in text.split("\n"))
+    assert pages.main_text(f"<body><div>{body}</div>{outer.format('some words ' * 12)}</body>", pages.default_tree()) == text
+
+
+def test_many_unclosed_tags_take_time_in_proportion():
+    began = time.process_time()
+    assert pages.main_text("<p>" + "<span>word</i> " * 20_000, pages.default_tree()).count("word") == 20_000
+    assert time.process_time() - began < 2
+
+
+def test_letters_have_vectors_of_their_own():
+    profiler = language.Profiler(512)
+    letters = "abcdefghijklmnopqrstuvwxyzабвгдежзиклмнопрстуфхцчшщъыьэюя"
+    vectors = np.array([profiler.vector(x) for x in letters])
+    assert (np.abs(vectors @ vectors.T - 512 * np.eye(len(letters))) < 200).all()
+    assert (language.Profiler(512).vector("Za!") == language.Profiler(512).vector(" zA")).all()
+    assert profiler.vector("12 !") is None
+
+
+def plain_spans(text):
+    """Addresses, hosts and phone numbers by a plain scan of one text."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(?:\.[0-9]+){3}",
+        "card": r"[0-9](?:[ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def luhn(digits):
+        doubled = (int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits)))
+        return sum(x - 9 * (x > 9) for x in doubled) % 10 == 0
+
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            valid = {
+                "email": True, "ip": kind == "ip" and all(int(x) < 256 for x in m[0].split(".")),
+                "card": 14 <= len(digits) <= 19 and luhn(digits), "phone": 10 <= len(digits) <= 15,
+            }
+            if valid[kind]:
+                yield m.start(), m.end(), kind
+
+
+def test_personal_data_equals_a_plain_scan(spark):
+    # Made-up texts of fragments that meet in odd ways.
+    rng = random.Random(9)
+    parts = ["a.b@c.de", "@", ".", " ", "-", "+1 ", "10.0.0.7", "256.1.1.1", "4111 1111 1111 1111", "4111-1111", "(555) 010 9999", "é", "x", "7", "\n"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(600)]
+    for r in pii.find_pii(docs(spark, texts), ["doc_id"]).collect():
+        got = sorted((s.start, s.end, s.kind) for s in r.pii if s.rank < 4)
+        assert got == sorted(plain_spans(texts[r.doc_id])), texts[r.doc_id]
+
+
+def test_many_matches_in_one_text(spark):
+    text = "ip " + " ".join(f"10.{i % 256}.{i // 256}.7" for i in range(30_000))
+    found = pii.find_pii(docs(spark, [text]), ["doc_id"]).first().pii
+    assert [text[s.start : s.end] for s in found] == text.split(" ")[1:]
+    assert [s.score > 0.6 for s in found[:4]] == [True] * 4 and found[9].score == 0.6
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers.
+    text = "IBAN BE68 5390 0754 7034 BIC ABCD, DE89370400440532013000 X"
+    found = pii.find_pii(docs(spark, [text]), ["doc_id"]).first().pii
+    assert [text[s.start : s.end] for s in found] == ["BE68 5390 0754 7034", "DE89370400440532013000"]
