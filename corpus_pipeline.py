@@ -21,13 +21,14 @@ def _plain(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a letter."""
+    """Name the language of documents that don't state it; drop those that are in none, having no letter."""
     plain, names = _plain(docs)
     profiles = language.learn_profiles(plain, names["text"], names["lang"])
     if not profiles:  # nothing to compare with, so no text has a language
         return plain.where(F.col(names["text"]).rlike(r"\p{L}")).toDF(*docs.columns)
     found = language.identify(plain, profiles, plain.columns, names["text"])
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(plain.columns).toDF(*docs.columns)
+    found = found.where(F.col("lang_pred") != language.UNKNOWN)
+    return found.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")).select(plain.columns).toDF(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,11 +37,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which test items make up a twentieth or more."""
+    """Drop documents of which test items make up a twentieth or more, and cut long passages of them from the others."""
     plain, names = _plain(docs)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     found = decontaminate.find_passages(plain, items, plain.columns, names["text"])
-    return found.where(~decontaminate.is_contaminated()).select(plain.columns).toDF(*docs.columns)
+    return decontaminate.cut_passages(found.where(~decontaminate.is_contaminated()), names["text"]).toDF(*docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
