@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from linework.llm.batches import Rows, map_rows, with_columns
 
 UNKNOWN = "und"
+#: Characters of a text that are looked at together.
+PIECE = 1 << 16
 
 
 class Profiler:
@@ -47,26 +49,33 @@ class Profiler:
             self.places = np.concatenate((self.places, [np.roll(own, 2, 1), np.roll(own, 1, 1), own]), 1)
 
     def vector(self, text: str) -> np.ndarray | None:
-        """The text's vector; None without a letter."""
-        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
-        letters = self.rows[points]
-        if (letters < 0).any():
-            self._add(np.unique(points[letters < 0]).tolist())
+        """The text's vector; None without a letter.  Long texts are read in pieces, to bound memory."""
+        total, known = np.zeros(self.dimensions), False
+        last = np.zeros(1, np.int64)  # one gap between words, and one at each end
+        for at in range(0, len(text) + 1, PIECE):
+            piece = text[at : at + PIECE] + (" " if at + PIECE > len(text) else "")
+            points = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), "<u4")
             letters = self.rows[points]
-        if not letters.any():
-            return None
-        # One gap between words, and one at each end.
-        padded = np.concatenate(([0], letters, [0]))
-        padded = padded[np.append(True, (padded[1:] != 0) | (padded[:-1] != 0))].astype(np.int64)
-        size = len(self.letters)
-        codes, times = np.unique((padded[:-2] * size + padded[1:-1]) * size + padded[2:], return_counts=True)
-        total = np.zeros(self.dimensions)
-        for at in range(0, len(codes), 4096):
-            part = codes[at : at + 4096]
+            if (letters < 0).any():
+                self._add(np.unique(points[letters < 0]).tolist())
+                letters = self.rows[points]
+            known = known or bool(letters.any())
+            run = np.concatenate((last, letters))
+            run = run[np.append(True, (run[1:] != 0) | (run[:-1] != 0))]
+            last = run[-2:]
+            total += self._sum(run)
+        return total if known else None
+
+    def _sum(self, run: np.ndarray) -> np.ndarray:
+        """Sum of the vectors of all trigrams in a run of letters."""
+        size, total = len(self.letters), np.zeros(self.dimensions)
+        codes, times = np.unique((run[:-2] * size + run[1:-1]) * size + run[2:], return_counts=True)
+        for at in range(0, len(codes), 1024):
+            part = codes[at : at + 1024]
             bound = self.places[0][part // size**2]
             bound *= self.places[1][part // size % size]
             bound *= self.places[2][part % size]
-            total += times[at : at + 4096].astype(np.float32) @ bound.astype(np.float32)
+            total += times[at : at + 1024].astype(np.float32) @ bound.astype(np.float32)
         return total
 
 

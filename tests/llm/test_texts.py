@@ -306,6 +306,14 @@ def test_letters_have_vectors_of_their_own():
     assert profiler.vector("12 !") is None
 
 
+def test_long_texts_are_profiled_in_pieces(monkeypatch):
+    text = "some words,  and - more é"
+    whole = language.Profiler(64).vector(text)
+    for size in range(1, 30):
+        monkeypatch.setattr(language, "PIECE", size)
+        assert (language.Profiler(64).vector(text) == whole).all(), size
+
+
 def plain_spans(text):
     """Addresses, hosts and phone numbers by a plain scan of one text."""
     patterns = {
