@@ -29,7 +29,7 @@ class _Encoder(dict):
     seen before are looked up; the table is emptied when it is full.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 250_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         tokenizer = Tokenizer.from_file(path)
