@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from linework.functions.text import base_name, line_text
 from linework.operators.offsets import exclusive_running_sum
 from linework.operators.parse import reading_fields, score_fields
+from linework.operators.relational import count_by_key, sum_by_key
 from linework.operators.text import PROVIDER_RULES
 from linework.operators.tokens import explode_tokens, word_count
 from linework.plans import tables
@@ -137,14 +138,34 @@ def token_first_seen(stream: DataFrame, result: str, checkpoint: str, trigger: d
 
 def hourly_word_counts_stream(stream: DataFrame, result: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """``(window_start, word, n)`` per one-hour arrival window.  Rows of
-    unknown arrival belong to no window; no row is dropped as late."""
-    tokens = explode_tokens(stream.where(F.col("landed_at").isNotNull()), "line", keep=["landed_at"])
-    agg = (
-        tokens.groupBy(F.window("landed_at", "1 hour").alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), "word", "n")
+    unknown arrival belong to no window; no row is dropped as late.
+
+    The counts live in the result table alone, not in Spark's state as well.
+    A batch is added to the windows that it can touch, from its first to its
+    last one; the counts of all others are copied without a shuffle.
+    """
+    timed = stream.where(F.col("landed_at").isNotNull()).select("line", "landed_at")
+    key = ["window_start", "word"]
+
+    def merge(batch: DataFrame, before: DataFrame | None) -> DataFrame:
+        timed = batch.select(F.window("landed_at", "1 hour")["start"].alias("window_start"), "line")
+        new = count_by_key(explode_tokens(timed, "line", keep=["window_start"]), key)
+        if before is None:
+            return new
+        first, last = timed.agg(F.min("window_start").cast("string"), F.max("window_start").cast("string")).first()
+        if first is None:
+            return before
+        kind = before.schema["window_start"].dataType
+        touched = F.col("window_start").between(F.lit(first).cast(kind), F.lit(last).cast(kind))
+        return before.where(~touched).unionByName(sum_by_key(before.where(touched).unionByName(new), key, "n", out="n"))
+
+    return (
+        timed.writeStream.foreachBatch(_snapshot_writer(result, checkpoint, merge=merge))
+        .option("checkpointLocation", checkpoint)
+        .queryName("hourly_word_counts_stream")
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+        .start()
     )
-    return _complete(agg, result, checkpoint, trigger, "hourly_word_counts_stream")
 
 
 def address_counts_stream(

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from linework.plans.tables import latest_version, read_latest
+from linework.plans.tables import latest_version, path_exists, read_latest
 from linework.session import fresh_dir
 from linework.sources.landing import LANDING_SCHEMA
 from linework.streaming import jobs
@@ -122,3 +122,17 @@ def test_daily_reading_max_drops_what_is_late_for_earlier_batches(spark):
     _wait(jobs.daily_reading_max_stream(_stream(spark, src), out, ck))
     got = sorted(tuple(r) for r in read_latest(spark, out, "data", "day string, max_reading int, n bigint").collect())
     assert got == [("20260101", 10, 1), ("20260103", 20, 1), ("20260105", 12, 2), ("20260201", 1, 1)]
+
+
+def test_hourly_counts_are_kept_in_the_result_alone(spark):
+    src, out, ck = fresh_dir(spark, "h_src"), fresh_dir(spark, "h_out"), fresh_dir(spark, "h_ck")
+    _land(spark, src, 0, [(1, "/j", 0, "a b", 1), (2, "/j", 1, "a", 3), (3, "/j", 2, "a", 5)])
+    _land(spark, src, 1, [(4, "/j", 3, "a a c", 3), (5, "/j", 4, "a", None)])
+    _wait(jobs.hourly_word_counts_stream(_stream(spark, src), out, ck))
+    _land(spark, src, 2, [(6, "/j", 5, "late", 1), (7, "/j", 6, "b", 2)])
+    _wait(jobs.hourly_word_counts_stream(_stream(spark, src), out, ck))
+    found = read_latest(spark, out, "data", "window_start timestamp_ntz, word string, n bigint").collect()
+    assert sorted((r.window_start.hour, r.word, r.n) for r in found) == [
+        (1, "a", 1), (1, "b", 1), (1, "late", 1), (2, "b", 1), (3, "a", 3), (3, "c", 1), (5, "a", 1)
+    ]
+    assert not path_exists(spark, f"{ck}/state")
