@@ -55,6 +55,7 @@ class _RecordWriter(DataSourceArrowWriter):
         self.path = options["path"]
         self.run = options["run"]
         self.new = options["new"] == "true"
+        self.folders = options.get("folders", "true") == "true"
 
     def write(self, iterator):
         import pyarrow.compute as pc
@@ -76,8 +77,9 @@ class _RecordWriter(DataSourceArrowWriter):
                         if out is not None:
                             out.close()
                         route = routes[start].as_py()
-                        files.append(f"{route}/{name}" if route else name)
-                        fs.create_dir(f"{base}/{route}".rstrip("/"))
+                        files.append(f"{route}{'/' if self.folders else '-'}{name}" if route else name)
+                        if self.folders:
+                            fs.create_dir(f"{base}/{route}".rstrip("/"))
                         out = fs.open_output_stream(f"{base}/{files[-1]}")
                     out.write(_content(records.slice(start, run - start)))
                     start = run
@@ -150,13 +152,16 @@ def write_binary_records(
     order_by: list[str] | None = None,
     ties: bool = False,
     route: str | None = None,
+    folders: bool = True,
 ) -> None:
     """Write ``(key, value)`` rows as binary records under folder ``path``.
 
     With ``order_by`` the records are globally sorted; ``ties=True`` adds a
     unique tie-break so that rows sharing a hot key are spread over several
     range partitions instead of one.  With ``route`` the records of each of
-    its values become one file, sorted by ``order_by``, in a subfolder of that name.
+    its values become one file, sorted by ``order_by``, in a subfolder of that name;
+    with ``folders=False`` in ``path`` itself, its name beginning with the value, which is
+    faster to read where there are many.
 
     ``mode='error'`` refuses an existing folder; ``'overwrite'`` replaces its
     output once the new records are complete.  The files of the output
@@ -164,6 +169,23 @@ def write_binary_records(
     value, or a key containing TAB (which would make the records undecodable),
     fails the write.
     """
+    k, v = F.col(key), F.col(value)
+    ok = k.isNotNull() & v.isNotNull() & (F.instr(k, "\t") == 0)
+    checked = df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("binary record key must be non-null without TAB, value non-null"))))
+    write_bytes(checked, path, record_bytes(k, v), mode, order_by, ties, route, folders)
+
+
+def write_bytes(
+    df: DataFrame,
+    path: str,
+    content: Column,
+    mode: str = "error",
+    order_by: list[str] | None = None,
+    ties: bool = False,
+    route: str | None = None,
+    folders: bool = True,
+) -> None:
+    """Write the bytes of ``content``, one row's after another's; the rest is as in :func:`write_binary_records`."""
     if mode not in ("error", "overwrite"):
         raise ValueError("mode must be 'error' or 'overwrite'")
     fs, target = _fs(path)
@@ -173,13 +195,10 @@ def write_binary_records(
     fs.create_dir(target)
     ship_code()
     df.sparkSession.dataSource.register(BinaryRecordsDataSource)
-    k, v = F.col(key), F.col(value)
-    ok = k.isNotNull() & v.isNotNull() & (F.instr(k, "\t") == 0)
-    checked = df.where(F.when(ok, F.lit(True)).otherwise(F.raise_error(F.lit("binary record key must be non-null without TAB, value non-null"))))
     if route:
-        checked = checked.repartition(route).sortWithinPartitions(route, *(order_by or []))
+        df = df.repartition(route).sortWithinPartitions(route, *(order_by or []))
     elif order_by:
-        checked = checked.orderBy(*order_by, *([F.monotonically_increasing_id()] if ties else []))
-    records = checked.select(record_bytes(k, v).alias("record"), (F.col(route) if route else F.lit("")).alias("route"))
-    run = {"run": uuid.uuid4().hex, "new": str(new).lower()}
+        df = df.orderBy(*order_by, *([F.monotonically_increasing_id()] if ties else []))
+    records = df.select(content.alias("record"), (F.col(route) if route else F.lit("")).alias("route"))
+    run = {"run": uuid.uuid4().hex, "new": str(new).lower(), "folders": str(folders).lower()}
     records.write.format(FORMAT_NAME).mode("append").options(**run).save(path)
