@@ -124,6 +124,13 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(p).getLength()
 
 
+def folder_size(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Number and bytes of all files in a folder and those below it."""
+    fs, p = _fs(spark, path)
+    summary = fs.getContentSummary(p)
+    return summary.getFileCount(), summary.getLength()
+
+
 def unused_version(spark: SparkSession, table: str) -> int:
     """A number above those of all versions, committed or not."""
     return 1 + _newest(spark, table)[1]

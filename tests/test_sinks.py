@@ -165,13 +165,15 @@ def test_one_large_binary_file_is_read_by_several_tasks(spark, tmp_path):
         (tmp_path / name).write_bytes(data)
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        for size in ("137", "5000", "128m"):
+        for size, sizes in (("137", [0]), ("5000", [0, 1_000]), ("128m", [0, 2**20])):
             spark.conf.set("spark.sql.files.maxPartitionBytes", size)
-            got = read_binary_records(spark, str(tmp_path)).collect()
-            assert sorted((r.file_path.rsplit("/", 1)[1], *tuple(r)[1:]) for r in got) == sorted(want)
+            for whole in sizes:
+                got = read_binary_records(spark, str(tmp_path), whole=whole).collect()
+                assert sorted((r.file_path.rsplit("/", 1)[1], *tuple(r)[1:]) for r in got) == sorted(want)
         (tmp_path / "cut.bin").write_bytes(b"a\t1234567")
-        with pytest.raises(Exception, match="ends within a record"):
-            read_binary_records(spark, str(tmp_path)).collect()
+        for whole in (0, 2**20):
+            with pytest.raises(Exception, match="ends within a record"):
+                read_binary_records(spark, str(tmp_path), whole=whole).collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
 
@@ -184,6 +186,16 @@ def test_binary_records_in_one_file_for_each_route(spark, tmp_path):
     assert got == [("f=1", 0, "b", 1), ("f=1", 10, "x", 2), ("f=2", 0, "a", 3)]
 
 
+def test_many_small_binary_files_are_read_in_one_pass(spark, tmp_path):
+    df = spark.range(60).selectExpr("concat('w', id) AS word", "id AS n", "concat('f=', id % 40) AS route")
+    write_binary_records(df, f"{tmp_path}/out", order_by=["n"], route="route", folders=False)
+    assert len([f for f in os.listdir(f"{tmp_path}/out") if f.startswith("f=")]) == 40
+    found = read_binary_records(spark, f"{tmp_path}/out")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    got = sorted((r.n, r.word, r.byte_offset, r.file_path.split("/")[-1].split("-")[0]) for r in found.collect())
+    assert got == [(i, f"w{i}", 0 if i < 40 else len(f"w{i - 40}") + 9, f"f={i % 40}") for i in range(60)]
+
+
 def test_text_fields_read_back_when_the_key_holds_the_separator(spark):
     out = fresh_dir(spark, "tabkey")
     rows = [("a\tb", 2), ("", 1), ("x", 10)]
