@@ -63,6 +63,17 @@ def top_words(counts: DataFrame, k: int = 100, word: str = "word", count: str =
     return top.select(rank.cast("int").alias("rank"), word, count)
 
 
+def distinct_tokens_by(df: DataFrame, by: Sequence[str], col: str = "line", word: str = "word") -> DataFrame:
+    """Each token once per ``by`` group, ``(*by, word)``.
+
+    A task keeps almost every token of its lines in memory, since few repeat
+    within a group.  So the lines are first dealt into parts of even, moderate
+    size, however large the stretches of input that they are read in.
+    """
+    lines = df.select(*by, col).where(F.col(col).isNotNull()).hint("rebalance")
+    return explode_tokens(lines, col, word, keep=by).distinct()
+
+
 def distinct_count_by(
     df: DataFrame, by: Sequence[str], col: str = "line", out: str = "distinct_words"
 ) -> DataFrame:
@@ -72,5 +83,5 @@ def distinct_count_by(
     group), both with partial aggregation, instead of collecting a set per
     group: a huge group is spread over many tasks.
     """
-    pairs = explode_tokens(df, col, keep=by).distinct()
+    pairs = distinct_tokens_by(df, by, col)
     return pairs.groupBy(*by).agg(F.count(F.lit(1)).alias(out))
