@@ -15,6 +15,7 @@ from linework.functions.text import token_array, utf8_length
 from linework.operators.relational import arg_max, count_by_key, sum_by_key
 from linework.operators.tokens import (
     distinct_count_by,
+    distinct_tokens_by,
     distinct_words,
     explode_tokens,
     top_words as rank_top_words,
@@ -101,7 +102,7 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(word, files)``: number of distinct files containing each token."""
-    pairs = explode_tokens(_text(spark, tables_dir), "line", keep=["file_path"]).distinct()
+    pairs = distinct_tokens_by(_text(spark, tables_dir), ["file_path"])
     return pairs.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
 
 

@@ -62,3 +62,9 @@ def test_keywords_are_limited_before_the_rows_of_a_file_meet(spark, small):
     plan = free_text.token_weights_top(spark, small)._jdf.queryExecution().sparkPlan().toString()
     limits = [line.strip() for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert len(limits) == 2 and any("Partial" in line for line in limits)
+
+
+def test_distinct_tokens_are_taken_from_parts_of_even_size(spark, small):
+    for query in (free_text.word_document_frequency, free_text.distinct_words_per_file):
+        plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert "RebalancePartitions" in plan.split("Generate explode")[1]
