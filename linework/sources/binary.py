@@ -153,21 +153,56 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(pa.repeat(unquote(file), 1), found)
 
 
+def _key_ends(data: np.ndarray) -> np.ndarray:
+    """Places of the TABs that end a key, in whole records; other TABs are bytes of a value."""
+    tabs = np.flatnonzero(data == 9)
+    ends = np.ones(len(tabs), bool)
+    # A TAB more than 8 bytes after the one before ends a key in any case.
+    last, before = 0, None
+    for i in (np.flatnonzero(np.diff(tabs) <= VALUE) + 1).tolist():
+        if i - 1 != before:
+            last = tabs[i - 1]
+        if tabs[i] - last > VALUE:
+            last = tabs[i]
+        else:
+            ends[i] = False
+        before = i
+    return tabs[ends]
+
+
+def _whole_file(name: str, data: np.ndarray) -> pa.RecordBatch:
+    """The records of a file that isn't empty."""
+    ends = _key_ends(data)
+    if not len(ends) or ends[-1] + 1 + VALUE != len(data):
+        raise ValueError(f"{name} ends within a record")
+    starts = np.concatenate(([0], ends[:-1] + 1 + VALUE))
+    rest = ends[:, None] + np.arange(1 + VALUE)  # the TAB and the value
+    in_key = np.ones(len(data), bool)
+    in_key[rest] = False
+    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(ends), pa.py_buffer(offsets), pa.py_buffer(data[in_key]))
+    try:
+        words.validate(full=True)
+    except pa.ArrowInvalid:
+        words = pa.array([key.decode(errors="replace") for key in words.cast(pa.binary()).to_pylist()], pa.string())
+    numbers = np.ascontiguousarray(data[rest[:, 1:]]).view(">i8").ravel().astype(np.int64)
+    return pa.RecordBatch.from_pydict({"file": pa.repeat(name, len(ends)), "byte_offset": pa.array(starts, pa.int64()), "word": words, "n": pa.array(numbers)})
+
+
 def _whole_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records of small files."""
+    found: list[pa.RecordBatch] = []
+    rows = 0
     for batch in batches:
-        found: list[tuple[int, bytes, bytes]] = []
-        files: list[str] = []
         for file, content in zip(batch["file"].to_pylist(), batch["content"]):
-            data, before = content.as_py(), len(found)
-            if _take(data, 0, found) < len(data):
-                raise ValueError(f"{file} ends within a record")
-            files += [unquote(file)] * (len(found) - before)
-            if len(found) >= 50_000:
-                yield _batch(pa.array(files), found)
-                found, files = [], []
-        if found:
-            yield _batch(pa.array(files), found)
+            if len(content.as_buffer()):
+                found.append(_whole_file(unquote(file), np.frombuffer(content.as_buffer(), np.uint8)))
+                rows += found[-1].num_rows
+            if rows >= 50_000:
+                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+                found, rows = [], 0
+    if found:
+        yield from pa.Table.from_batches(found).combine_chunks().to_batches()
 
 
 def read_binary_records(spark: SparkSession, path: str, key: str = "word", value: str = "n", whole: int = WHOLE) -> DataFrame:
