@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from linework.plans import tables
 from linework.session import ship_code
 from linework.sinks.binary import MANIFEST, PART
-from linework.sources.text import decoded_path
+from linework.sources.text import TASK_BYTES, decoded_path
 
 VALUE = 8
 MARK = b"\xef\xbb\xbf"
@@ -34,9 +34,6 @@ MARK = b"\xef\xbb\xbf"
 #: Files of up to this many bytes are read whole.  A task reads few of them at a time.
 WHOLE = 2**20
 
-#: Bytes of small files for each task, about.  Spark itself gives a task 32 of them, however small.
-TASK_BYTES = 32 * 2**20
-
 #: Files that Spark lists without a job of its own, at most.
 FEW_FILES = 32
 

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from linework.functions.text import line_text
 from linework.operators.offsets import exclusive_running_sums
 from linework.operators.parse import parse_delimited, parse_fixed_width
+from linework.plans import tables
 from linework.session import materialize
 
+#: Bytes of small files for each task, about.  Spark itself gives a task 32 of them, however small.
+TASK_BYTES = 32 * 2**20
+
 
 def _paths(paths: str | Sequence[str]) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -31,9 +35,15 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row ``line`` per line of a file, or of every file of a folder.
 
     LF, CRLF and a lone CR all end a line, blank lines are kept, and files
-    whose names start with ``_`` or ``.`` are skipped.
+    whose names start with ``_`` or ``.`` are skipped.  Many small files are
+    read by few tasks, unless ``paths`` holds a pattern.
     """
-    return spark.read.text(_paths(paths)).select(F.col("value").alias("line"))
+    paths = _paths(paths)
+    lines = spark.read.text(paths).select(F.col("value").alias("line"))
+    if not all(tables.path_exists(spark, path) for path in paths):
+        return lines
+    size = sum(tables.folder_bytes(spark, path) for path in paths)
+    return lines.coalesce(max(8 * spark.sparkContext.defaultParallelism, size // TASK_BYTES))
 
 
 def scan_lines_with_file(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -35,6 +35,17 @@ def test_scan_lines_handles_bom_cr_crlf_and_blank_lines(spark):
     assert got == ["a b", "c", "d", "", "e"]
 
 
+def test_many_small_files_are_read_by_few_tasks(spark):
+    d = fresh_dir(spark, "small")
+    most = 8 * spark.sparkContext.defaultParallelism
+    for i in range(33 * most):
+        _write(d, f"{i}.txt", f"{i}\n".encode())
+    for paths in (d, f"{d}/*"):  # a pattern gives the same lines
+        lines = scan_lines(spark, paths)
+        assert sorted(int(r.line) for r in lines.collect()) == list(range(33 * most))
+    assert scan_lines(spark, d).rdd.getNumPartitions() <= most
+
+
 def test_scan_lines_with_file_decodes_names(spark):
     d = _write(fresh_dir(spark, "names"), "a b+c%d.txt", b"x\n")
     _write(d, "B.txt", b"y\n")
